@@ -87,10 +87,11 @@ def dual_measure(lines: DataFrame, goods: DataFrame) -> DataFrame:
     convert = (F.col("_gt").isin(*DUAL_MEASURE_TYPES) & bit_set("_prop", GOODS_DUAL_MEASURE)
                & (F.col("weight") >= F.lit(0.1).cast(QTY)) & (F.col("weight") <= F.lit(30).cast(QTY))
                & (F.col("qty") == F.floor(F.col("qty"))) & F.col("original_qty").isNull())
-    convert = F.coalesce(convert, F.lit(False))
-    return (x.withColumn("original_qty", F.when(convert, F.col("qty")).otherwise(F.col("original_qty")))
-             .withColumn("qty", F.when(convert, F.col("weight")).otherwise(F.col("qty")).cast(QTY))
-             .drop("_gt", "_prop"))
+    x = x.withColumn("_convert", F.coalesce(convert, F.lit(False)))
+    return (x.withColumn("original_qty", F.when(F.col("_convert"), F.col("qty"))
+                         .otherwise(F.col("original_qty")).cast(QTY))
+             .withColumn("qty", F.when(F.col("_convert"), F.col("weight")).otherwise(F.col("qty")).cast(QTY))
+             .drop("_gt", "_prop", "_convert"))
 
 
 def valid_lines(receipts: DataFrame, lines: DataFrame) -> DataFrame:
