@@ -24,7 +24,6 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotbook.functions.codes import CLEARABLE_RECORD, code
 from lotbook.functions.money import MONEY, QTY, UNIT_COST, r2, r4, value
@@ -73,8 +72,7 @@ def _classify(d: DataFrame) -> DataFrame:
         .otherwise(F.lit("mixed")).alias("_class"))
 
 
-SLICE_SCHEMA = StructType.fromDDL(
-    "demand_id bigint, lot_id bigint, qty decimal(14,3), pos decimal(24,3)")
+SLICE_SCHEMA = "demand_id bigint, lot_id bigint, qty decimal(14,3), pos decimal(24,3)"
 
 
 def _on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

@@ -6,17 +6,16 @@ column's type; tables a folder lacks load as empty frames of this shape.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 _Q, _M, _P, _T, _R = ("decimal(14,3)", "decimal(14,2)", "decimal(14,4)",
                       "decimal(8,5)", "decimal(8,4)")
 
 
-def _ddl(*cols: str) -> StructType:
-    return StructType.fromDDL(", ".join(cols))
+def _ddl(*cols: str) -> str:
+    return ", ".join(cols)
 
 
-SCHEMAS: dict[str, StructType] = {
+# Table name -> schema in DDL form (usable before any session exists).
+SCHEMAS: dict[str, str] = {
     "stores": _ddl("store_no string", "store_name string", "store_type int",
                    "business_type string", "tag int", "opened_date date"),
     "goods": _ddl("goods_id bigint", "goods_no string", "description string",
