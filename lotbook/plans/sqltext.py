@@ -10,8 +10,10 @@ from __future__ import annotations
 
 def div_round(num: str, num_scale: int, den: str, den_scale: int, out_scale: int) -> str:
     """round(num / den, out_scale) exactly; ``*_scale`` are the operands' decimal places."""
-    n = f"(CAST(round(({num}) * {10 ** num_scale}) AS HUGEINT) * {10 ** (den_scale + out_scale)})"
-    d = f"(CAST(round(({den}) * {10 ** den_scale}) AS HUGEINT) * {10 ** num_scale})"
+    n = (f"(CAST(round(CAST(({num}) AS DECIMAL(38,{num_scale})) * {10 ** num_scale}) AS HUGEINT)"
+         f" * {10 ** (den_scale + out_scale)})")
+    d = (f"(CAST(round(CAST(({den}) AS DECIMAL(38,{den_scale})) * {10 ** den_scale}) AS HUGEINT)"
+         f" * {10 ** num_scale})")
     units = f"(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))))"
     unit = "1" if out_scale == 0 else f"CAST(0.{'0' * (out_scale - 1)}1 AS DECIMAL(18,{out_scale}))"
     return f"(CASE WHEN ({den}) = 0 THEN NULL ELSE CAST({units} AS DECIMAL(18,0)) * {unit} END)"
