@@ -301,3 +301,135 @@ def late_receipts(receipts: DataFrame) -> DataFrame:
     return r.filter(F.col("_arrived") > F.col("trade_date")).select(
         "receipt_id", code("store_no").alias("store_no"), "trade_date",
         F.datediff("_arrived", "trade_date").alias("delay_days"))
+
+
+# ---------------------------------------------------------------- intake runs
+
+def intake_selection(receipts: DataFrame, book_date: Column) -> DataFrame:
+    """Receipts an intake takes on ``book_date``: never processed, completed sale or return
+    sale, traded within the two-month look-back. Each once, codes trimmed."""
+    return (distinct_receipts(receipts)
+            .filter(F.col("processed_date").isNull() & F.col("trade_type").isin(*SALE_TRADE_TYPES)
+                    & (F.col("trade_status") == COMPLETED) & in_look_back(F.col("trade_date"), book_date))
+            .select("receipt_id", "trade_date", code("store_no").alias("store_no"),
+                    code("pos_no").alias("pos_no"), "serial", "card_no", "sent_at"))
+
+
+def intake_lines(selected: DataFrame, lines: DataFrame, goods: DataFrame, store_goods: DataFrame,
+                 vendor_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(stock lines, concession lines) of the selected receipts, weights fixed.
+
+    ``selected`` carries the receipt columns the demand needs; ``lines`` must
+    already hold each line once.
+    """
+    x = lines.drop("sent_at", "processed_date").join(selected, "receipt_id", "inner")
+    x = dual_measure(x, goods)
+    concessions, stock = split_concessions(x, store_goods, vendor_terms)
+    return stock, concessions
+
+
+DEMAND_COLUMNS = ["receipt_id", "item", "book_date", "store_no", "goods_id", "move_type", "qty",
+                  "amount", "paper_no"]
+
+
+def queue_demand(stock_lines: DataFrame) -> DataFrame:
+    """Sale and return demand of stock lines, booked on their ``book_date`` column."""
+    return route_demand(stock_lines).select(*DEMAND_COLUMNS)
+
+
+class IntakeCheckError(RuntimeError):
+    """Sold bundles without a live component stop an intake run before it writes anything."""
+
+
+def intake_run(receipts: DataFrame, lines: DataFrame, goods: DataFrame, store_goods: DataFrame,
+               vendor_terms: DataFrame, goods_parts: DataFrame, day,
+               stamped: DataFrame | None = None) -> dict[str, DataFrame]:
+    """One business day's POS intake as frames: demand, cost lines, violations, stamps.
+
+    ``stamped`` holds (receipt_id, processed_date) stamps written by earlier
+    runs; receipts stamped on another day are not taken again, while those
+    stamped on ``day`` itself are, so rerunning a day reproduces it.
+    Returned frames:
+
+    - ``demand``: sale and return demand of the stock lines, booked on ``day``;
+    - ``cost_lines``: concession lines costed by commission (sort 1) and
+      marker lines of sold bundles (sort 0), dated ``day``;
+    - ``violations``: sold bundle lines whose bundle has no live component;
+    - ``receipt_stamps`` and ``line_stamps``: ``day`` on every receipt the
+      run selected and on all of its lines, even lines it rejected.
+    """
+    d = _day(day)
+    if stamped is not None:
+        earlier = stamped.filter(F.col("processed_date") != d).select("receipt_id")
+        receipts = receipts.join(earlier, "receipt_id", "left_anti")
+    sel = intake_selection(receipts, d).withColumn("book_date", d)
+    ln = distinct_lines(lines)
+    stock, conc = intake_lines(sel.drop("sent_at"), ln, goods, store_goods, vendor_terms)
+    valid = ln.drop("sent_at", "processed_date").join(sel.select("receipt_id"), "receipt_id", "inner")
+    markers = bundle_marker_lines(valid, goods, goods_parts)
+    costed = concession_cost_lines(conc)
+    cost_lines = costed.unionByName(markers, allowMissingColumns=True).withColumn("biz_date", d)
+    _, without = live_bundles(goods, goods_parts)
+    violations = valid.join(without, "goods_id", "left_semi").select("receipt_id", "item", "goods_id")
+    picked = distinct_receipts(receipts).filter(
+        F.col("processed_date").isNull() & in_look_back(F.col("trade_date"), d)).select("receipt_id")
+    return {
+        "demand": queue_demand(stock),
+        "cost_lines": cost_lines,
+        "violations": violations,
+        "receipt_stamps": picked.withColumn("processed_date", d),
+        "line_stamps": ln.join(picked, "receipt_id", "left_semi").select(
+            "receipt_id", "item", d.alias("processed_date")),
+    }
+
+
+def write_intake_run(run: dict[str, DataFrame], out_dir: str, strict: bool = True) -> None:
+    """Write an intake run under ``out_dir``, replacing only that day's partitions.
+
+    With ``strict`` a sold bundle without a live component raises
+    :class:`IntakeCheckError` and nothing is written. Each table is written
+    with dynamic partition overwrite on its date, so a rerun of a day
+    replaces what the day wrote before and never appends twice.
+    """
+    if strict and run["violations"].limit(1).count():
+        sample = [tuple(r) for r in run["violations"].limit(5).collect()]
+        raise IntakeCheckError(f"sold bundles without a live component, e.g. {sample}")
+    targets = {"demand": "book_date", "cost_lines": "biz_date",
+               "receipt_stamps": "processed_date", "line_stamps": "processed_date"}
+    for name, part in targets.items():
+        (run[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(f"{out_dir.rstrip('/')}/{name}"))
+
+
+# ---------------------------------------------------------------- raw ingest
+
+INGEST_COLUMNS = ["receipt_id", "item", "trade_date", "store_no", "pos_no", "goods_id", "qty",
+                  "amount", "discount"]
+
+
+def receipt_ingest(receipts: DataFrame, lines: DataFrame, goods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean lines, quarantined lines) from raw receipt headers and lines.
+
+    Each line once, with the receipt's trade day, store and POS. A line whose
+    receipt is missing or whose goods id is unknown goes to quarantine with
+    its reasons instead.
+    """
+    r = distinct_receipts(receipts).select(
+        "receipt_id", "trade_date", code("store_no").alias("store_no"), code("pos_no").alias("pos_no"),
+        F.lit(True).alias("_has_receipt"))
+    g = goods.select("goods_id", F.lit(True).alias("_known_goods")).dropDuplicates(["goods_id"])
+    x = distinct_lines(lines).join(r, "receipt_id", "left").join(g, "goods_id", "left")
+    ok = F.col("_has_receipt").isNotNull() & F.col("_known_goods").isNotNull()
+    clean = x.filter(ok).select(*INGEST_COLUMNS)
+    reason = F.concat_ws("; ", F.when(F.col("_has_receipt").isNull(), F.lit("unknown receipt")),
+                         F.when(F.col("_known_goods").isNull(), F.lit("unknown goods")))
+    bad = x.filter(~ok).select("receipt_id", "item", "goods_id", "qty", "amount", "discount",
+                               "sent_at", reason.alias("reason"))
+    return clean, bad
+
+
+def write_receipt_ingest(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
+    """Replace the clean lines (partitioned by trade day) and the quarantine under ``out_dir``."""
+    root = out_dir.rstrip("/")
+    clean.write.mode("overwrite").partitionBy("trade_date").parquet(f"{root}/lines")
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
