@@ -158,7 +158,11 @@ def lot_allocate(demand: DataFrame, lots: DataFrame, partitions: int | None = No
     Demands are served in id order; each takes what the lots of its group
     still hold, in rank order. Unmet need is a last slice with a null lot.
     """
-    d = open_sales(demand)
+    return allocate_needs(open_sales(demand), lots, partitions)
+
+
+def allocate_needs(d: DataFrame, lots: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Slices of any needs (demand_id, store_no, goods_id, bin_no, need) served from ranked lots."""
     cls = _classify(d)
     d = d.join(cls, ["store_no", "goods_id"], "inner")
     lots = available_lots(lots).join(cls, ["store_no", "goods_id"], "inner")
