@@ -152,11 +152,16 @@ def posting_rules() -> list[tuple[Column, Column]]:
     ]
 
 
-def expand(rows: DataFrame, rules: list[tuple[Column, Column]], keep: list[str]) -> DataFrame:
-    """Each row's entries under the rules it matches, one output row per entry."""
+def expand(rows: DataFrame, rules: list[tuple[Column, Column]], keep: list[str],
+           overrides: tuple[str, ...] = ("contract_no", "vendor_id")) -> DataFrame:
+    """Each row's entries under the rules it matches, one output row per entry.
+
+    ``overrides`` are the key columns an entry carries itself (a true-up
+    posts at the provisional contract and vendor); they replace the row's.
+    """
     arr = F.array(*[F.when(F.coalesce(c, F.lit(False)), e) for c, e in rules])
     x = rows.select(*keep, F.explode(arr).alias("_e")).filter(F.col("_e").isNotNull())
-    return x.select(*[c for c in keep if c not in ("contract_no", "vendor_id")], "_e.*")
+    return x.select(*[c for c in keep if c not in overrides], "_e.*")
 
 
 def fold(entries: DataFrame, key: list[str] = ENTRY_KEY) -> DataFrame:
@@ -312,24 +317,31 @@ def rebate_entries(rebates: DataFrame, goods: DataFrame, contracts: DataFrame, s
 
 # ---------------------------------------------------------------- opening and closing
 
-def day_flows(entries: DataFrame) -> DataFrame:
+# Which entry types move stock in and out, by slot. Sales ("sold") take the
+# quantity from slot 1 and the amounts from slot 2.
+STORE_FLOW = {"in1": ("04", "06", "07"), "in2": ("04",), "out1": ("05",), "out2": ("05", "06"),
+              "sold": ("02", "03")}
+
+
+def day_flows(entries: DataFrame, key: list[str] = K, sides: dict = STORE_FLOW) -> DataFrame:
     """Per day and key: in minus out of quantity, amount and financial amount.
 
-    In = 04.1 + 04.2 + 06.1 + 07.1; out = 05.1 + 05.2 + 06.2 and sales and
-    true-ups (02, 03), whose quantity is in slot 1 and amounts in slot 2.
+    Stores: in = 04.1 + 04.2 + 06.1 + 07.1; out = 05.1 + 05.2 + 06.2 and sales
+    and true-ups (02, 03), whose quantity is in slot 1 and amounts in slot 2.
     """
     t = F.col("entry_type")
 
     def field(f):
-        slot1_in = F.when(t.isin("04", "06", "07"), F.col(f"{f}1")).otherwise(0)
-        slot2_in = F.when(t == "04", F.col(f"{f}2")).otherwise(0)
-        slot1_out = F.when(t == "05", F.col(f"{f}1")).otherwise(0)
-        slot2_out = F.when(t.isin("05", "06"), F.col(f"{f}2")).otherwise(0)
-        sold = F.when(t.isin("02", "03"), F.col(f"{f}1" if f == "qty" else f"{f}2")).otherwise(0)
+        slot1_in = F.when(t.isin(*sides["in1"]), F.col(f"{f}1")).otherwise(0)
+        slot2_in = F.when(t.isin(*sides["in2"]), F.col(f"{f}2")).otherwise(0)
+        slot1_out = F.when(t.isin(*sides["out1"]), F.col(f"{f}1")).otherwise(0)
+        slot2_out = F.when(t.isin(*sides["out2"]), F.col(f"{f}2")).otherwise(0)
+        sold = F.when(t.isin(*sides["sold"]), F.col(f"{f}1" if f == "qty" else f"{f}2")).otherwise(0)
         return slot1_in + slot2_in - slot1_out - slot2_out - sold
 
-    flow = entries.filter(t.isin("02", "03", "04", "05", "06", "07"))
-    return flow.groupBy("biz_date", *K).agg(
+    types = set().union(*sides.values())
+    flow = entries.filter(t.isin(*sorted(types)))
+    return flow.groupBy("biz_date", *key).agg(
         F.sum(field("qty")).cast(QTY).alias("d_qty"), F.sum(field("amount")).cast("decimal(18,2)").alias("d_amount"),
         F.sum(field("net")).cast("decimal(18,2)").alias("d_net"),
         F.sum(field("fin_amount")).cast("decimal(18,2)").alias("d_fin_amount"),
@@ -337,7 +349,8 @@ def day_flows(entries: DataFrame) -> DataFrame:
         L.group_mode())
 
 
-def _balance_entry(df: DataFrame, entry_type: str, slot: int, qty, amount, net_, fin_amount, fin_net) -> DataFrame:
+def _balance_entry(df: DataFrame, entry_type: str, slot: int, qty, amount, net_, fin_amount, fin_net,
+                   key: list[str] = K) -> DataFrame:
     vals = {"qty": qty, "amount": amount, "net": net_, "fin_amount": fin_amount, "fin_net": fin_net}
     cols = []
     for s in (1, 2):
@@ -345,11 +358,11 @@ def _balance_entry(df: DataFrame, entry_type: str, slot: int, qty, amount, net_,
             dtype = QTY if f == "qty" else MONEY
             c = vals[f] if s == slot else _zero(dtype)
             cols.append(c.cast(dtype).alias(f"{f}{s}"))
-    return df.select("biz_date", *K, F.lit(entry_type).alias("entry_type"), F.lit(None).cast(MONEY).alias(
+    return df.select("biz_date", *key, F.lit(entry_type).alias("entry_type"), F.lit(None).cast(MONEY).alias(
         "sale_price"), "mode", *cols)
 
 
-def opening_and_rollforward(flows: DataFrame, first_day, last_day) -> DataFrame:
+def opening_and_rollforward(flows: DataFrame, first_day, last_day, key: list[str] = K) -> DataFrame:
     """Opening (01.1), closing (01.2) and system adjustment (07.2) of every key and day in range.
 
     The closing quantity, amount and financial amount of a day is the sum of
@@ -361,38 +374,38 @@ def opening_and_rollforward(flows: DataFrame, first_day, last_day) -> DataFrame:
     first, last = L.as_date(first_day), L.as_date(last_day)
     f = flows.filter(F.col("biz_date") <= F.lit(last))
     if first == last:
-        return _balances(_one_day(f, first))
+        return _balances(_one_day(f, first, key), key)
     # Flows before the range only matter through their totals: fold them into one row per key.
-    before = (f.filter(F.col("biz_date") < F.lit(first)).groupBy(*K)
+    before = (f.filter(F.col("biz_date") < F.lit(first)).groupBy(*key)
               .agg(*[F.sum(c).alias(c) for c in ("d_qty", "d_amount", "d_net", "d_fin_amount", "d_fin_net")],
                    L.group_mode())
               .withColumn("biz_date", F.lit(first - dt.timedelta(days=1))))
     inside = f.filter(F.col("biz_date") >= F.lit(first))
     # Every key carries on to every later day of the range, from its first flow on.
-    seen = (before.select(*K, "mode", "biz_date").unionByName(inside.select(*K, "mode", "biz_date"))
-            .groupBy(*K).agg(F.min("mode").alias("mode"), F.min("biz_date").alias("_from")))
-    grid = seen.select(*K, "mode", F.explode(F.sequence(F.greatest(F.col("_from"), F.lit(first)),
+    seen = (before.select(*key, "mode", "biz_date").unionByName(inside.select(*key, "mode", "biz_date"))
+            .groupBy(*key).agg(F.min("mode").alias("mode"), F.min("biz_date").alias("_from")))
+    grid = seen.select(*key, "mode", F.explode(F.sequence(F.greatest(F.col("_from"), F.lit(first)),
                                                         F.lit(last))).alias("biz_date"))
-    ins = inside.drop("mode").select(*[F.col(c).alias(f"_i_{c}") if c in ["biz_date", *K] else F.col(c)
+    ins = inside.drop("mode").select(*[F.col(c).alias(f"_i_{c}") if c in ["biz_date", *key] else F.col(c)
                                        for c in inside.drop("mode").columns])
     on = None
-    for c in ["biz_date", *K]:
+    for c in ["biz_date", *key]:
         e = F.col(c).eqNullSafe(F.col(f"_i_{c}"))
         on = e if on is None else on & e
-    g = grid.join(ins, on, "left").drop(*[f"_i_{c}" for c in ["biz_date", *K]])
+    g = grid.join(ins, on, "left").drop(*[f"_i_{c}" for c in ["biz_date", *key]])
     g = g.unionByName(before, allowMissingColumns=True)
     g = g.fillna(0, subset=["d_qty", "d_amount", "d_net", "d_fin_amount", "d_fin_net"])
-    w = Window.partitionBy(*K).orderBy("biz_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*key).orderBy("biz_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     g = g.withColumns({"c_qty": F.sum("d_qty").over(w), "c_amount": F.sum("d_amount").over(w),
                        "c_fin_amount": F.sum("d_fin_amount").over(w)})
-    prev = Window.partitionBy(*K).orderBy("biz_date")
+    prev = Window.partitionBy(*key).orderBy("biz_date")
     g = g.withColumns({"o_qty": F.coalesce(F.lag("c_qty").over(prev), F.lit(0)),
                        "o_amount": F.coalesce(F.lag("c_amount").over(prev), F.lit(0)),
                        "o_fin_amount": F.coalesce(F.lag("c_fin_amount").over(prev), F.lit(0))})
-    return _balances(g.filter(F.col("biz_date") >= F.lit(first)))
+    return _balances(g.filter(F.col("biz_date") >= F.lit(first)), key)
 
 
-def _one_day(f: DataFrame, day: dt.date) -> DataFrame:
+def _one_day(f: DataFrame, day: dt.date, key: list[str] = K) -> DataFrame:
     """Opening and closing of one day in a single aggregation per key: no window, no day grid."""
     d = F.lit(day)
     before, today = F.col("biz_date") < d, F.col("biz_date") == d
@@ -401,13 +414,13 @@ def _one_day(f: DataFrame, day: dt.date) -> DataFrame:
         aggs.append(F.coalesce(F.sum(F.when(before, F.col(f"d_{c}"))), F.lit(0)).alias(f"o_{c}"))
     for c in ("qty", "amount", "net", "fin_amount", "fin_net"):
         aggs.append(F.coalesce(F.sum(F.when(today, F.col(f"d_{c}"))), F.lit(0)).alias(f"d_{c}"))
-    g = f.groupBy(*K).agg(*aggs)
+    g = f.groupBy(*key).agg(*aggs)
     return g.withColumns({"biz_date": d, "c_qty": F.col("o_qty") + F.col("d_qty"),
                           "c_amount": F.col("o_amount") + F.col("d_amount"),
                           "c_fin_amount": F.col("o_fin_amount") + F.col("d_fin_amount")})
 
 
-def _balances(g: DataFrame) -> DataFrame:
+def _balances(g: DataFrame, key: list[str] = K) -> DataFrame:
     """01.1, 01.2 and 07.2 entries from per-day opening (o_), flow (d_) and closing (c_) columns."""
     tax = F.col("tax")
     g = g.withColumns({"o_net": net(F.col("o_amount"), tax), "o_fin_net": net(F.col("o_fin_amount"), tax),
@@ -415,24 +428,25 @@ def _balances(g: DataFrame) -> DataFrame:
     nonzero_open = (F.col("o_qty") != 0) | (F.col("o_amount") != 0) | (F.col("o_fin_amount") != 0)
     nonzero_close = (F.col("c_qty") != 0) | (F.col("c_amount") != 0) | (F.col("c_fin_amount") != 0)
     opening = _balance_entry(g.filter(nonzero_open), "01", 1, F.col("o_qty"), F.col("o_amount"), F.col("o_net"),
-                             F.col("o_fin_amount"), F.col("o_fin_net"))
+                             F.col("o_fin_amount"), F.col("o_fin_net"), key=key)
     closing = _balance_entry(g.filter(nonzero_close), "01", 2, F.col("c_qty"), F.col("c_amount"), F.col("c_net"),
-                             F.col("c_fin_amount"), F.col("c_fin_net"))
+                             F.col("c_fin_amount"), F.col("c_fin_net"), key=key)
     gap_net = F.col("c_net") - (F.col("o_net") + F.col("d_net"))
     gap_fin = F.col("c_fin_net") - (F.col("o_fin_net") + F.col("d_fin_net"))
     adjust = _balance_entry(g.filter((gap_net != 0) | (gap_fin != 0)), "07", 2, _zero(QTY), _zero(),
-                            gap_net, _zero(), gap_fin)
+                            gap_net, _zero(), gap_fin, key=key)
     return opening.unionByName(closing).unionByName(adjust)
 
 
-def reconcile_closing(opening_entries: DataFrame, flows: DataFrame, stock: DataFrame, day) -> DataFrame:
+def reconcile_closing(opening_entries: DataFrame, flows: DataFrame, stock: DataFrame, day,
+                      key: list[str] = K, match: list[str] | None = None) -> DataFrame:
     """Closing from lot valuation (0 where none); the gap to opening + in - out goes to 07.2.
 
     Flows and stock are matched on the key without vendor, since a key has
     one vendor (checked by the store-close validation).
     """
     d = L.as_date(day)
-    k4 = ["store_no", "contract_no", "goods_id", "tax"]
+    k4 = match or ["store_no", "contract_no", "goods_id", "tax"]
     o = opening_entries.filter((F.col("entry_type") == "01") & (F.col("biz_date") == F.lit(d))).groupBy(*k4).agg(
         F.min("vendor_id").alias("_ov"), F.sum("qty1").alias("o_qty"), F.sum("amount1").alias("o_amount"),
         F.sum("net1").alias("o_net"), F.sum("fin_amount1").alias("o_fin_amount"), F.sum("fin_net1").alias("o_fin_net"),
@@ -451,13 +465,13 @@ def reconcile_closing(opening_entries: DataFrame, flows: DataFrame, stock: DataF
     c["fin_net"] = net(c["fin_amount"], F.col("tax"))
     raw = {f: F.coalesce(F.col(f"o_{f}"), zero) + F.coalesce(F.col(f"d_{f}"), zero) for f in SLOT}
     closing = _balance_entry(x.filter((c["qty"] != 0) | (c["amount"] != 0) | (c["fin_amount"] != 0)),
-                             "01", 2, c["qty"], c["amount"], c["net"], c["fin_amount"], c["fin_net"])
+                             "01", 2, c["qty"], c["amount"], c["net"], c["fin_amount"], c["fin_net"], key=key)
     gaps = {f: c[f] - raw[f] for f in SLOT}
     any_gap = None
     for g in gaps.values():
         any_gap = (g != 0) if any_gap is None else any_gap | (g != 0)
     adjust = _balance_entry(x.filter(any_gap), "07", 2, gaps["qty"], gaps["amount"], gaps["net"],
-                            gaps["fin_amount"], gaps["fin_net"])
+                            gaps["fin_amount"], gaps["fin_net"], key=key)
     return closing.unionByName(adjust)
 
 
