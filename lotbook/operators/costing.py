@@ -465,3 +465,129 @@ def cost_returns(demand: DataFrame, lots: DataFrame, defaults: DataFrame) -> Dat
         F.when(new, F.lit(None)).otherwise(F.col("_p2")).cast(UNIT_COST).alias("price2"),
         F.lit(None).cast("decimal(12,6)").alias("ratio"), F.lit(False).alias("provisional"),
         F.when(new & (F.col("demand_id") == F.col("_first")), F.lit(0)).otherwise(F.lit(1)).alias("kind"))
+
+
+# ---------------------------------------------------------------- true-ups, assembly, bundles
+
+def true_up_demand(demand: DataFrame) -> DataFrame:
+    """Demand re-costing an earlier oversell: a sale naming its provisional lot, still open."""
+    return (demand.filter((F.col("move_type") == "3") & F.col("lot_id").isNotNull() & (F.col("lot_id") != 1)
+                          & (F.col("open_qty") < 0))
+            .withColumns({"store_no": code("store_no"), "bin_no": code("bin_no"),
+                          "need": (-F.col("open_qty")).cast(QTY)}))
+
+
+def provisional_true_up(demand: DataFrame, lots: DataFrame, vendor_terms: DataFrame, contracts: DataFrame,
+                        partitions: int | None = None) -> DataFrame:
+    """Slices of true-up demand on real lots (kind 3), with the provisional terms beside the real ones.
+
+    Real lots are drawn like a sale's; what they cannot cover stays pending on
+    the provisional lot. An agency (mode 6) lot on the provisional contract
+    keeps the provisional price.
+    """
+    d = true_up_demand(demand)
+    slices = A.allocate_needs(d.select("demand_id", "store_no", "goods_id", "bin_no", "need"), lots, partitions)
+    real = slices.filter(F.col("lot_id").isNotNull())
+    old = lots.select(F.col("lot_id").alias("prov_lot_id"), F.col("vendor_id").alias("prov_vendor_id"),
+                      code("contract_no").alias("prov_contract_no"), F.col("price").alias("prov_price"),
+                      F.col("price2").alias("prov_price2"), code("bin_no").alias("prov_bin_no")
+                      ).dropDuplicates(["prov_lot_id"])
+    x = (real.join(d.select("demand_id", "store_no", "goods_id", F.col("lot_id").alias("prov_lot_id")), "demand_id")
+         .join(old, "prov_lot_id", "left").join(_lot_terms(lots, vendor_terms, contracts), "lot_id", "left"))
+    keep_old = (F.col("_lm") == "6") & F.col("_lc").eqNullSafe(F.col("prov_contract_no"))
+    return x.select(
+        "demand_id", "seq", "store_no", "goods_id", "lot_id", "prov_lot_id", "qty",
+        F.col("_lv").alias("vendor_id"), F.col("_lc").alias("contract_no"), F.col("_lm").alias("mode"),
+        F.col("_lt").cast(TAX).alias("tax"),
+        F.when(keep_old, F.col("prov_price")).otherwise(F.col("_lp")).cast(UNIT_COST).alias("price"),
+        F.col("_lp2").cast(UNIT_COST).alias("price2"), F.col("_lb").alias("bin_no"),
+        "prov_vendor_id", "prov_contract_no", "prov_price", "prov_price2", "prov_bin_no")
+
+
+def true_up_movements(slices: DataFrame, movements: DataFrame | None, day, as_of) -> DataFrame:
+    """Kind-3 sale movements of true-up slices: real terms, with the provisional terms beside them."""
+    start = max_id(movements, "movement_id") if movements is not None else F.lit(0)
+    m = slices.select(
+        F.lit(as_date(day)).alias("biz_date"), "demand_id", "seq", F.lit(3).alias("kind"), F.lit("3").alias("move_type"),
+        "store_no", "goods_id", "lot_id", "vendor_id", "contract_no", "mode", "tax",
+        (-F.col("qty")).cast(QTY).alias("qty"), F.lit(0).cast(MONEY).alias("amount"), "price", "price2",
+        "prov_vendor_id", "prov_contract_no", "prov_price", "prov_price2", F.lit(None).cast("string").alias("route"),
+        "bin_no", "prov_bin_no", F.lit(as_of).cast("timestamp").alias("created_at"))
+    return dense_ids(m, [F.col("demand_id"), F.col("seq")], start, "movement_id").select(*MOVEMENT_COLUMNS)
+
+
+def true_up_deltas(slices: DataFrame) -> DataFrame:
+    """Real lots give up what they cover; provisional lots shrink by it (pending down, quantity up)."""
+    real = slices.groupBy("store_no", "lot_id").agg(
+        (-F.sum("qty")).cast(QTY).alias("d_available"), F.lit(0).cast(QTY).alias("d_pending"),
+        F.lit(0).cast(QTY).alias("d_lot_qty"), F.lit(0).cast(MONEY).alias("d_amount"))
+    prov = slices.groupBy("store_no", F.col("prov_lot_id").alias("lot_id")).agg(
+        F.lit(0).cast(QTY).alias("d_available"), (-F.sum("qty")).cast(QTY).alias("d_pending"),
+        F.sum("qty").cast(QTY).alias("d_lot_qty"), F.sum(r2(F.col("qty") * F.col("prov_price"))).cast(MONEY)
+        .alias("d_amount"))
+    return real.unionByName(prov)
+
+
+def assembly_requests(demand: DataFrame, lots: DataFrame, goods_parts: DataFrame,
+                      partitions: int | None = None) -> DataFrame:
+    """Open sale demand of assembled goods beyond their stock: (demand_id, store_no, goods_id, make_qty)."""
+    made = (goods_parts.filter((F.col("part_kind") == "assembly") & (F.col("tag") == 0))
+            .select("goods_id").distinct())
+    d = (demand.filter((F.col("move_type") == "3") & F.col("lot_id").isNull() & (F.col("open_qty") < 0))
+         .join(made, "goods_id", "left_semi").withColumn("store_no", code("store_no"))
+         .withColumn("need", (-F.col("open_qty")).cast(QTY)))
+    run = prefix_sums(d.select("demand_id", "store_no", "goods_id", "need"), ["store_no", "goods_id"],
+                      [F.col("demand_id")], {"running": F.col("need")}, partitions)
+    stock = (lots.filter(F.col("available") > 0).withColumn("store_no", code("store_no"))
+             .groupBy("store_no", "goods_id").agg(F.sum("available").alias("stock")))
+    x = run.join(stock, ["store_no", "goods_id"], "left")
+    make = F.least(F.col("need"), F.greatest(F.lit(0), F.col("running") - F.coalesce(F.col("stock"), F.lit(0))))
+    return x.select("demand_id", "store_no", "goods_id", make.cast(QTY).alias("make_qty")).filter(
+        F.col("make_qty") > 0)
+
+
+def bom_assemble(requests: DataFrame, goods_parts: DataFrame, lots: DataFrame, day,
+                 partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(component slices, assembled lots): one level of assembly before selling.
+
+    Each request needs make x part qty of every live component; components
+    are drawn from their lots like a sale, and a new lot of the assembled
+    goods holds make_qty at the components' total cost per unit. Component
+    need the lots cannot cover is returned as a slice without a lot, at no cost.
+    """
+    parts = (goods_parts.filter((F.col("part_kind") == "assembly") & (F.col("tag") == 0))
+             .select("goods_id", F.col("part_id").alias("component_id"), F.col("part_qty").cast(QTY).alias("part_qty"))
+             .dropDuplicates(["goods_id", "component_id"]))
+    r = requests.join(parts, "goods_id", "inner")
+    rank = F.dense_rank().over(Window.partitionBy("demand_id").orderBy("component_id"))
+    needs = r.withColumn("need_id", F.col("demand_id") * 1000 + rank).select(
+        F.col("need_id").alias("demand_id"), "store_no", F.col("component_id").alias("goods_id"),
+        F.lit(None).cast("string").alias("bin_no"), (F.col("make_qty") * F.col("part_qty")).cast(QTY).alias("need"),
+        F.col("demand_id").alias("request_id"))
+    slices = A.allocate_needs(needs.drop("request_id"), lots, partitions)
+    price = lots.select("lot_id", F.col("price").alias("_lp")).dropDuplicates(["lot_id"])
+    s = (slices.join(needs.select(F.col("demand_id"), "request_id", F.col("goods_id").alias("component_id")),
+                     "demand_id").join(price, "lot_id", "left")
+         .withColumn("cost", F.coalesce(r2(F.col("qty") * F.col("_lp")), F.lit(0).cast(MONEY))))
+    total = s.groupBy("request_id").agg(F.sum("cost").alias("_cost"))
+    made = requests.join(total, requests.demand_id == total.request_id, "left")
+    lots_out = dense_ids(made, [F.col("demand_id")], max_id(lots, "lot_id"), "lot_id", partitions).select(
+        "lot_id", "store_no", "goods_id", F.col("demand_id").alias("request_id"),
+        F.lit("5").alias("move_type"), F.col("make_qty").alias("lot_qty"), F.col("make_qty").alias("available"),
+        r4(div(F.coalesce(F.col("_cost"), F.lit(0)), F.col("make_qty"))).alias("price"),
+        F.coalesce(F.col("_cost"), F.lit(0)).cast(MONEY).alias("amount"), F.lit(as_date(day)).alias("lot_date"))
+    return s.select("request_id", "component_id", "seq", "lot_id", "qty", "cost"), lots_out
+
+
+def bundle_cost_rollup(cost_lines: DataFrame) -> DataFrame:
+    """The cost of each sold bundle on its marker line: the sum of its components' cost lines
+    (the other lines of the same receipt item)."""
+    marker = (F.col("sort") == 0) & (F.col("mode") == "5")
+    parts = cost_lines.filter(~marker).groupBy("receipt_id", "item").agg(
+        F.sum("cost").cast(MONEY).alias("cost"), F.sum(F.coalesce("cost2", "cost")).cast(MONEY).alias("cost2"),
+        F.count(F.lit(1)).alias("component_lines"))
+    m = cost_lines.filter(marker).select("receipt_id", "item", "sort").dropDuplicates(["receipt_id", "item", "sort"])
+    return m.join(parts, ["receipt_id", "item"], "left").select(
+        "receipt_id", "item", "sort", F.coalesce("cost", F.lit(0).cast(MONEY)).alias("cost"),
+        F.coalesce("cost2", F.lit(0).cast(MONEY)).alias("cost2"),
+        F.coalesce("component_lines", F.lit(0)).alias("component_lines"))

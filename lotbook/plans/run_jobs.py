@@ -27,11 +27,17 @@ def _defaults(t: Tables, with_demand: bool = True) -> DataFrame:
     return C.default_cost(t.store_goods, t.vendor_terms, t.contracts, t.goods, last, keys)
 
 
-def sale_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF) -> dict[str, DataFrame]:
-    """Every output of one sale costing run, as frames."""
+def sale_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF, lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every output of one sale costing run, as frames.
+
+    ``lines`` gives each POS demand's receipt line (see
+    :func:`lotbook.operators.costing.demand_lines`, which decodes paper numbers
+    and is used when it is not given).
+    """
     ensure_checkpoint_dir(t.spark)
     defaults = _defaults(t)
-    lines = C.demand_lines(t.demand, t.receipts, t.receipt_lines)
+    if lines is None:
+        lines = C.demand_lines(t.demand, t.receipts, t.receipt_lines)
     costed = C.cost_sales(t.demand, t.lots, t.vendor_terms, t.contracts, defaults, t.goods, t.stores,
                           lines.select("demand_id", "discount")).checkpoint()
     placed = C.provisional_lots(costed, t.lots)
@@ -55,9 +61,11 @@ def sale_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF) -> dict[str, DataFrame]:
     }
 
 
-def return_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF) -> dict[str, DataFrame]:
+def return_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF, lines: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every output of one return costing run, as frames."""
     ensure_checkpoint_dir(t.spark)
+    if lines is None:
+        lines = C.demand_lines(t.demand, t.receipts, t.receipt_lines)
     slices = C.cost_returns(t.demand, t.lots, _defaults(t)).checkpoint()
     opened = C.new_lots(slices, day, move_type="10")
     deltas = C.lot_deltas(slices, direction=1)
@@ -65,8 +73,7 @@ def return_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF) -> dict[str, DataFrame]:
     return {
         "slices": slices,
         "movements": C.movement_journal(slices, t.movements, day, as_of, move_type="10", sign=1),
-        "cost_lines": C.sale_cost_lines(slices, C.demand_lines(t.demand, t.receipts, t.receipt_lines),
-                                        t.cost_lines, day, sign=-1),
+        "cost_lines": C.sale_cost_lines(slices, lines, t.cost_lines, day, sign=-1),
         "new_lots": opened,
         "lots": lots_after,
         "lot_log": C.lot_audit_log(slices, t.get("lot_log"), day, move_type="10", direction=1),
@@ -156,3 +163,29 @@ def zero_qty_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales with an amount but no quantity, at default terms."""
     t = Tables(spark, tables_dir)
     return C.zero_qty_sales(t.demand, _defaults(t))
+
+
+def true_up_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF) -> dict[str, DataFrame]:
+    """Every output of re-costing provisional oversell lots from real stock."""
+    ensure_checkpoint_dir(t.spark)
+    slices = C.provisional_true_up(t.demand, t.lots, t.vendor_terms, t.contracts).checkpoint()
+    deltas = C.true_up_deltas(slices)
+    return {"slices": slices, "movements": C.true_up_movements(slices, t.movements, day, as_of),
+            "lot_deltas": deltas, "lots": C.lot_balances(t.lots, deltas, t.lots.limit(0))}
+
+
+def provisional_true_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kind-3 movements re-costing provisional lots from real lots, both prices kept."""
+    return true_up_run(Tables(spark, tables_dir))["movements"]
+
+
+def bom_assemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots of assembled goods made from their components for demand beyond stock."""
+    t = Tables(spark, tables_dir)
+    req = C.assembly_requests(t.demand, t.lots, t.goods_parts)
+    return C.bom_assemble(req, t.goods_parts, t.lots, RUN_DAY)[1]
+
+
+def bundle_cost_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bundle marker lines with the summed cost of their components."""
+    return C.bundle_cost_rollup(Tables(spark, tables_dir).cost_lines)

@@ -51,3 +51,20 @@ class Tables:
             else:
                 raise FileNotFoundError(self.path(name))
         return self._cache[name]
+
+
+class Overlay(Tables):
+    """A folder of tables with some tables replaced by given frames (a micro-batch's demand,
+    the lots as the previous batch left them)."""
+
+    def __init__(self, base: Tables, **frames: DataFrame):
+        super().__init__(base.spark, base.root)
+        self._frames = frames
+
+    def has(self, name: str) -> bool:
+        return name in self._frames or super().has(name)
+
+    def get(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
+        return super().get(name)
