@@ -411,8 +411,9 @@ def stock_account_refresh(lots_after: DataFrame, sold: DataFrame) -> DataFrame:
 def zero_qty_sales(demand: DataFrame, defaults: DataFrame) -> DataFrame:
     """Open sales with an amount but no quantity, costed at default terms: cost 0, or in agency
     mode the amount less the commission (a default price in (0, 1) is the ratio)."""
-    d = demand.filter((F.col("move_type") == "3") & (F.col("open_qty") == 0) & (F.col("open_amount") != 0)
-                      & F.col("lot_id").isNull()).withColumn("store_no", code("store_no"))
+    d = (demand.filter((F.col("move_type") == "3") & (F.col("open_qty") == 0) & (F.col("open_amount") != 0)
+                       & F.col("lot_id").isNull())
+         .select("demand_id", code("store_no").alias("store_no"), "goods_id", "open_amount"))
     x = d.join(defaults, ["store_no", "goods_id"], "left")
     agency = (F.col("mode") == "6") & (F.col("price") > 0) & (F.col("price") < 1)
     cost = F.when(agency, r2(-F.col("open_amount") * (F.lit(1) - F.col("price")))).otherwise(F.lit(0))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.codes import DC_STORE_TYPE, STORE_CLOSED, bit_set, code
@@ -231,11 +231,10 @@ def ledger_sales_true_up(moves: DataFrame) -> DataFrame:
         _sum_or_zero(net(value(m, F.col("price")), F.col("tax")), MONEY).alias("cost_net"),
         _sum_or_zero(value(m, fin_price), MONEY).alias("fin_cost_amount"),
         _sum_or_zero(net(value(m, fin_price), F.col("tax")), MONEY).alias("fin_cost_net"))
-    from pyspark.sql import Window
     w = Window.partitionBy("store_no", "contract_no", "goods_id", "tax")
     zero = ((F.sum("sale_amount").over(w) == 0) & (F.sum("cost_amount").over(w) == 0)
             & (F.sum("fin_cost_amount").over(w) == 0))
-    return out.filter(~zero)
+    return out.withColumn("_nets_zero", zero).filter(~F.col("_nets_zero")).drop("_nets_zero")
 
 
 def delivery_reclassify(movements: DataFrame, demand: DataFrame) -> DataFrame:
