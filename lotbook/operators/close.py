@@ -254,7 +254,7 @@ def concession_entries(cost_lines: DataFrame, receipts: DataFrame, settlements:
     """
     from lotbook.operators.intake import distinct_receipts
     d = L.as_date(day)
-    r = distinct_receipts(receipts).filter(F.col("processed_date") == F.lit(d)).select(
+    r = distinct_receipts(receipts, F.col("processed_date") == F.lit(d)).select(
         "receipt_id", code("store_no").alias("store_no"))
     cl = (cost_lines.filter(F.col("mode").isin("2", "3")).drop("store_no")
           .withColumn("contract_no", code("contract_no")).join(r, "receipt_id", "inner"))
@@ -551,8 +551,7 @@ def _in_range(c: Column, first: dt.date, last: dt.date) -> Column:
 def range_receipt_counts(receipts: DataFrame, lines: DataFrame, first, last) -> DataFrame:
     """Distinct (POS, serial) receipts per processing day, store and goods among completed sales."""
     from lotbook.operators.intake import distinct_lines, distinct_receipts
-    r = distinct_receipts(receipts).filter(
-        _in_range(F.col("processed_date"), first, last) & (F.col("trade_type") == 0)
+    r = distinct_receipts(receipts, _in_range(F.col("processed_date"), first, last) & (F.col("trade_type") == 0)
         & (F.col("trade_status") == 2)).select("receipt_id", F.col("processed_date").alias("biz_date"),
                                                code("store_no").alias("store_no"), "pos_no", "serial")
     x = distinct_lines(lines).select("receipt_id", "goods_id").join(r, "receipt_id", "inner")

@@ -23,8 +23,14 @@ CONCESSION_MODES = ("2", "3")
 LOOK_BACK_MONTHS = 2
 
 
-def distinct_receipts(receipts: DataFrame) -> DataFrame:
-    """Receipt headers once each: a header sent twice arrives as an identical row."""
+def distinct_receipts(receipts: DataFrame, where: Column | None = None) -> DataFrame:
+    """Receipt headers once each: a header sent twice arrives as an identical row.
+
+    ``where`` filters before de-duplicating, which keeps the filter at the
+    scan (repeated headers are identical, so filtering first changes nothing).
+    """
+    if where is not None:
+        receipts = receipts.filter(where)
     return receipts.repartition("receipt_id").dropDuplicates(["receipt_id"])
 
 
@@ -35,8 +41,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def completed_sales(receipts: DataFrame) -> DataFrame:
     """Completed sale and return-sale receipts, each once."""
-    return distinct_receipts(receipts).filter(
-        F.col("trade_type").isin(*SALE_TRADE_TYPES) & (F.col("trade_status") == COMPLETED))
+    return distinct_receipts(receipts, F.col("trade_type").isin(*SALE_TRADE_TYPES) & (F.col("trade_status") == COMPLETED))
 
 
 def _day(day) -> Column:
@@ -371,8 +376,7 @@ def intake_run(receipts: DataFrame, lines: DataFrame, goods: DataFrame, store_go
     cost_lines = costed.unionByName(markers, allowMissingColumns=True).withColumn("biz_date", d)
     _, without = live_bundles(goods, goods_parts)
     violations = valid.join(without, "goods_id", "left_semi").select("receipt_id", "item", "goods_id")
-    picked = distinct_receipts(receipts).filter(
-        F.col("processed_date").isNull() & in_look_back(F.col("trade_date"), d)).select("receipt_id")
+    picked = distinct_receipts(receipts, F.col("processed_date").isNull() & in_look_back(F.col("trade_date"), d)).select("receipt_id")
     return {
         "demand": queue_demand(stock),
         "cost_lines": cost_lines,

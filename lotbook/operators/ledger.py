@@ -298,8 +298,7 @@ def stock_valuation(lots: DataFrame, stores: DataFrame, vendor_terms: DataFrame,
 def receipt_counts(receipts: DataFrame, lines: DataFrame, day) -> DataFrame:
     """Distinct (POS, serial) receipts per store and goods among the day's completed sales."""
     from lotbook.operators.intake import distinct_lines, distinct_receipts
-    r = distinct_receipts(receipts).filter(
-        (F.col("processed_date") == F.lit(as_date(day))) & (F.col("trade_type") == 0)
+    r = distinct_receipts(receipts, (F.col("processed_date") == F.lit(as_date(day))) & (F.col("trade_type") == 0)
         & (F.col("trade_status") == 2)).select("receipt_id", code("store_no").alias("store_no"),
                                                "pos_no", "serial")
     x = distinct_lines(lines).select("receipt_id", "goods_id").join(r, "receipt_id", "inner")
@@ -314,8 +313,7 @@ def not_marker() -> Column:
 def ledger_group_sales(cost_lines: DataFrame, receipts: DataFrame, day) -> DataFrame:
     """Group-purchase sales per key and sale price, till and back office apart."""
     from lotbook.operators.intake import distinct_receipts
-    r = distinct_receipts(receipts).filter(
-        (F.col("trade_type") == 0) & (F.col("trade_status") == 2) & bit_set("tag", 2)).select(
+    r = distinct_receipts(receipts, (F.col("trade_type") == 0) & (F.col("trade_status") == 2) & bit_set("tag", 2)).select(
         "receipt_id", code("store_no").alias("store_no"), code("pos_no").alias("pos_no"))
     cl = (cost_lines.filter((F.col("biz_date") == F.lit(as_date(day))) & not_marker())
           .drop("store_no").withColumn("contract_no", code("contract_no")))

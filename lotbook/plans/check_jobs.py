@@ -28,7 +28,7 @@ def check_store_close(spark: SparkSession, tables_dir: str, day=CLOSE_DAY) -> Da
     d = L.as_date(day)
     moves = C.prepare_movements(t.movements, t.demand, t.stores, F.col("biz_date") == F.lit(d))
     entries = C.movement_entries(moves)
-    r = distinct_receipts(t.receipts).filter(F.col("processed_date") == F.lit(d)).select("receipt_id")
+    r = distinct_receipts(t.receipts, F.col("processed_date") == F.lit(d)).select("receipt_id")
     conc = (t.cost_lines.filter(F.col("mode").isin("2", "3")).join(r, "receipt_id", "left_semi")
             .join(distinct_receipts(t.receipts).select("receipt_id", F.rtrim("store_no").alias("store_no")),
                   "receipt_id"))
