@@ -234,7 +234,8 @@ def cost_sales(demand: DataFrame, lots: DataFrame, vendor_terms: DataFrame, cont
     price = F.when((mode == "6") & ratio.isNotNull(), agency_cost).otherwise(base).cast(UNIT_COST)
     split_child = goods.filter(bit_set("tag", GOODS_SPLIT_CHILD)).select("goods_id", F.lit(True).alias("_split"))
     dcs = dc_sites(stores, live_only=False).withColumn("_dc_site", F.lit(True))
-    x = x.join(F.broadcast(split_child), "goods_id", "left").join(F.broadcast(dcs), "store_no", "left")
+    # Both sides grow with the masters: adaptive execution broadcasts them when they are small.
+    x = x.join(split_child, "goods_id", "left").join(dcs, "store_no", "left")
     return x.select(
         "demand_id", "seq", "store_no", "goods_id", "bin_no", "lot_id", "qty", "amount", "discount",
         F.when(real, F.col("_lv")).otherwise(F.col("_dv")).alias("vendor_id"),
