@@ -38,10 +38,22 @@ def mode_class(mode: Column) -> Column:
             .when(mode == "6", F.lit(2)).otherwise(F.lit(3)))
 
 
-def rank_order() -> list[Column]:
-    """Default lot priority: mode class, cheapest, oldest, then the lot id as text."""
-    return [mode_class(F.col("mode")), F.col("price"),
-            F.coalesce(F.col("produce_date"), F.col("lot_date")), F.col("lot_id").cast("string")]
+DEFAULT_PRIORITY = "123"
+
+
+def rank_order(priority: str = DEFAULT_PRIORITY) -> list[Column]:
+    """Lot priority as a permutation of three keys, then the lot id as text.
+
+    '1' is the trade mode class (outright, consignment, agency, the rest),
+    '2' the lowest unit cost and '3' the oldest lot (production day, else lot
+    day). Anything but a permutation of '123' means the default '123', so by
+    default the cheapest lot within a mode goes first, not the oldest.
+    """
+    keys = {"1": mode_class(F.col("mode")), "2": F.col("price"),
+            "3": F.coalesce(F.col("produce_date"), F.col("lot_date"))}
+    if sorted(priority or "") != ["1", "2", "3"]:
+        priority = DEFAULT_PRIORITY
+    return [keys[k] for k in priority] + [F.col("lot_id").cast("string")]
 
 
 def available_lots(lots: DataFrame) -> DataFrame:
@@ -49,9 +61,9 @@ def available_lots(lots: DataFrame) -> DataFrame:
         {"store_no": code("store_no"), "bin_no": code("bin_no")})
 
 
-def lot_priority(lots: DataFrame, partitions: int | None = None) -> DataFrame:
+def lot_priority(lots: DataFrame, partitions: int | None = None, priority: str = DEFAULT_PRIORITY) -> DataFrame:
     """Each lot with stock, ranked 1, 2, ... within its store and goods."""
-    ranked = prefix_sums(available_lots(lots), ["store_no", "goods_id"], rank_order(),
+    ranked = prefix_sums(available_lots(lots), ["store_no", "goods_id"], rank_order(priority),
                          {"rank": F.lit(1)}, partitions)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
@@ -83,10 +95,10 @@ def _on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
-def _sweep(d: DataFrame, lots: DataFrame, partitions: int | None) -> DataFrame:
+def _sweep(d: DataFrame, lots: DataFrame, partitions: int | None, priority: str = DEFAULT_PRIORITY) -> DataFrame:
     """Slices of pooled and binned groups by an end-point sweep."""
     ld = prefix_sums(lots.select(*GROUP, "lot_id", "available", "mode", "price", "produce_date", "lot_date"),
-                     GROUP, rank_order(), {"lhi": F.col("available"), "lseq": F.lit(1)}, partitions)
+                     GROUP, rank_order(priority), {"lhi": F.col("available"), "lseq": F.lit(1)}, partitions)
     dd = prefix_sums(d.select(*GROUP, "demand_id", "need"), GROUP, [F.col("demand_id")],
                      {"dhi": F.col("need"), "dseq": F.lit(1)}, partitions)
     ev = (dd.select(*GROUP, F.col("dhi").alias("pos"), F.lit(0).alias("t"), F.col("need").alias("amt"))
@@ -143,8 +155,8 @@ def _sequential(pdf_d: pd.DataFrame, pdf_l: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["demand_id", "lot_id", "qty", "pos"])
 
 
-def _mixed(d: DataFrame, lots: DataFrame) -> DataFrame:
-    w = Window.partitionBy("store_no", "goods_id").orderBy(*rank_order())
+def _mixed(d: DataFrame, lots: DataFrame, priority: str = DEFAULT_PRIORITY) -> DataFrame:
+    w = Window.partitionBy("store_no", "goods_id").orderBy(*rank_order(priority))
     lr = lots.withColumn("_rank", F.row_number().over(w)).select(
         "store_no", "goods_id", "lot_id", "available", "bin_no", "_rank")
     dd = d.select("store_no", "goods_id", "demand_id", "need", "bin_no")
@@ -152,16 +164,18 @@ def _mixed(d: DataFrame, lots: DataFrame) -> DataFrame:
             .applyInPandas(_sequential, SLICE_SCHEMA))
 
 
-def lot_allocate(demand: DataFrame, lots: DataFrame, partitions: int | None = None) -> DataFrame:
+def lot_allocate(demand: DataFrame, lots: DataFrame, partitions: int | None = None,
+                 priority: str = DEFAULT_PRIORITY) -> DataFrame:
     """Slices (demand_id, seq, lot_id, qty): open sale demand served from ranked lots.
 
     Demands are served in id order; each takes what the lots of its group
     still hold, in rank order. Unmet need is a last slice with a null lot.
     """
-    return allocate_needs(open_sales(demand), lots, partitions)
+    return allocate_needs(open_sales(demand), lots, partitions, priority)
 
 
-def allocate_needs(d: DataFrame, lots: DataFrame, partitions: int | None = None) -> DataFrame:
+def allocate_needs(d: DataFrame, lots: DataFrame, partitions: int | None = None,
+                   priority: str = DEFAULT_PRIORITY) -> DataFrame:
     """Slices of any needs (demand_id, store_no, goods_id, bin_no, need) served from ranked lots."""
     cls = _classify(d)
     d = d.join(cls, ["store_no", "goods_id"], "inner")
@@ -171,8 +185,8 @@ def allocate_needs(d: DataFrame, lots: DataFrame, partitions: int | None = None)
     lots = lots.withColumn("_gbin", F.when(binned, F.col("bin_no"))).filter(
         ~binned | F.col("bin_no").isNotNull())
     sweep = _sweep(d.filter(F.col("_class") != "mixed"), lots.filter(F.col("_class") != "mixed"),
-                   partitions)
-    mixed = _mixed(d.filter(F.col("_class") == "mixed"), lots.filter(F.col("_class") == "mixed"))
+                   partitions, priority)
+    mixed = _mixed(d.filter(F.col("_class") == "mixed"), lots.filter(F.col("_class") == "mixed"), priority)
     slices = sweep.unionByName(mixed)
     w = Window.partitionBy("demand_id").orderBy("pos")
     return slices.withColumn("seq", F.row_number().over(w)).select(

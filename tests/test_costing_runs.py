@@ -82,11 +82,13 @@ def run(spark):
     shutil.rmtree(root)
 
 
-def _model(tables):
+def _model(tables, priority="123"):
     """Demand in id order takes what ranked lots still hold; the rest is short."""
     def rank(lot):
-        mode = {"1": 0, "4": 1, "6": 2}.get(lot["mode"], 3)
-        return (mode, lot["price"], lot["lot_date"], str(lot["lot_id"]))
+        keys = {"1": {"1": 0, "4": 1, "6": 2}.get(lot["mode"], 3), "2": lot["price"],
+                "3": lot.get("produce_date") or lot["lot_date"]}
+        order = priority if sorted(priority) == ["1", "2", "3"] else "123"
+        return tuple(keys[k] for k in order) + (str(lot["lot_id"]),)
 
     left = {lot["lot_id"]: lot["available"] for lot in tables["lots"] if lot["available"] > 0}
     lots = sorted((lot for lot in tables["lots"] if lot["lot_id"] in left), key=rank)
@@ -115,6 +117,23 @@ def test_slices_follow_the_sequential_model(run):
     assert got == sorted(_model(_tables()), key=str)
 
 
+@pytest.mark.parametrize("priority", ["123", "132", "213", "231", "312", "321", "9x"])
+def test_allocation_under_every_priority(spark, priority):
+    from lotbook.operators import allocation as A
+    t = _tables()
+    # Older but dearer lots, so the day key changes the order where price and mode tie or not.
+    t["lots"] = t["lots"] + [_lot(40, "0001", 1, 2, "2.50", lot_date=day("2026-11-01")),
+                             _lot(41, "0001", 1, 1, "2.00", produce_date=day("2026-10-01"))]
+    root = write_tables(spark, t)
+    try:
+        tb = Tables(spark, root)
+        got = sorted(((s.demand_id, s.lot_id, s.qty) for s in A.lot_allocate(tb.demand, tb.lots, priority=priority)
+                      .collect()), key=str)
+        assert got == sorted(_model(t, priority), key=str)
+    finally:
+        shutil.rmtree(root)
+
+
 def test_amounts_and_discounts_follow_the_recurrence(run):
     r, _ = run
     s = {(x.demand_id, x.seq): x for x in r["slices"].collect()}
