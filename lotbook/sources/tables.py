@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from lotbook.sources.schemas import SCHEMAS
 
 
+def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
+    """A table of no rows with the given schema, planned on the JVM side (so the optimizer can
+    prune what only joins with it) rather than built from an empty local list."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import _parse_datatype_string
+
+    schema = _parse_datatype_string(ddl)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Tables:
     """Lazy access to the tables of one folder.
 
@@ -47,7 +57,7 @@ class Tables:
             if self.has(name):
                 self._cache[name] = self.spark.read.parquet(self.path(name))
             elif name in SCHEMAS:
-                self._cache[name] = self.spark.createDataFrame([], SCHEMAS[name])
+                self._cache[name] = empty_table(self.spark, SCHEMAS[name])
             else:
                 raise FileNotFoundError(self.path(name))
         return self._cache[name]
