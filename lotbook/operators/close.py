@@ -559,19 +559,45 @@ def range_receipt_counts(receipts: DataFrame, lines: DataFrame, first, last) ->
         F.countDistinct("pos_no", "serial").alias("receipt_count"))
 
 
+def prior_closing(ledger: DataFrame, day, key: list[str] = K) -> DataFrame | None:
+    """The closing (01.2) of a published ledger on the day before ``day`` as one flow row per key,
+    or None when that day was not published (then openings come from the journal)."""
+    prev = L.as_date(day) - dt.timedelta(days=1)
+    rows = ledger.filter((F.col("biz_date") == F.lit(prev)) & (F.col("entry_type") == "01"))
+    if not rows.limit(1).count():
+        return None
+    has_fin = "fin_amount2" in ledger.columns
+    zero = F.lit(0)
+    return rows.groupBy(*key).agg(
+        F.sum("qty2").cast(QTY).alias("d_qty"), F.sum("amount2").cast("decimal(18,2)").alias("d_amount"),
+        F.sum("net2").cast("decimal(18,2)").alias("d_net"),
+        F.sum(F.col("fin_amount2") if has_fin else zero).cast("decimal(18,2)").alias("d_fin_amount"),
+        F.sum(F.col("fin_net2") if has_fin else zero).cast("decimal(18,2)").alias("d_fin_net"),
+        F.min("mode").alias("mode")).withColumn("biz_date", F.lit(prev))
+
+
 def close_range(t, first, last, closing: str = "auto") -> DataFrame:
     """The store ledger of every day in [first, last], each day's closing the next day's opening.
 
     ``t`` is a :class:`lotbook.sources.tables.Tables`. ``closing`` is
     'rollforward', 'reconcile' (closing from lot valuation, meaningful for
     the newest day only, as lots hold today's stock) or 'auto': roll forward
-    when any store has a movement after ``last``, else reconcile.
+    when any store has a movement after ``last``, else reconcile. When the
+    folder holds the published ``ledger`` with the day before ``first``, its
+    closing opens the range and only the range's movements are read;
+    otherwise openings are the running flows of the whole journal.
     """
     first, last = L.as_date(first), L.as_date(last)
-    moves = prepare_movements(t.movements, t.demand, t.stores, F.col("biz_date") <= F.lit(last))
+    prior = prior_closing(t.ledger, first) if t.has("ledger") else None
+    days = F.col("biz_date") <= F.lit(last)
+    if prior is not None:
+        days = days & (F.col("biz_date") >= F.lit(first))
+    moves = prepare_movements(t.movements, t.demand, t.stores, days)
     # The folded entries feed both the flows of all days and the postings of the range.
     ent = movement_entries(moves).checkpoint()
     flows = day_flows(ent)
+    if prior is not None:
+        flows = flows.unionByName(prior.select(*flows.columns))
     balances = opening_and_rollforward(flows, first, last)
     if closing == "auto":
         later = (L.trim_movement_codes(t.movements.filter(F.col("biz_date") > F.lit(last)))

@@ -163,13 +163,20 @@ def dc_stock(lots: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def close_range(t, first, last, closing: str = "auto") -> DataFrame:
-    """DC ledger entries (before attributes) of every day in [first, last], by bin."""
+    """DC ledger entries (before attributes) of every day in [first, last], by bin; opened from the
+    published ``dc_ledger`` of the day before when the folder holds it (see the store close)."""
     first, last = L.as_date(first), L.as_date(last)
+    prior = C.prior_closing(t.dc_ledger, first, DK) if t.has("dc_ledger") else None
+    days = F.col("biz_date") <= F.lit(last)
+    if prior is not None:
+        days = days & (F.col("biz_date") >= F.lit(first))
     recovered = L.dc_cost_recovery(t.movements, t.lots, t.stores, last)
-    moves = prepare_movements(t.movements, t.stores, F.col("biz_date") <= F.lit(last), recovered)
+    moves = prepare_movements(t.movements, t.stores, days, recovered)
     docs = t.get("transfer_docs")
     ent = movement_entries(moves, t.demand, docs).checkpoint()
     flows = C.day_flows(ent, DK, DC_FLOW)
+    if prior is not None:
+        flows = flows.unionByName(prior.select(*flows.columns))
     balances = C.opening_and_rollforward(flows, first, last, key=DK)
     if closing == "auto":
         later = (L.trim_movement_codes(t.movements.filter(F.col("biz_date") > F.lit(last)))

@@ -54,3 +54,25 @@ def test_range_equals_days_closed_one_by_one(spark, data_root):
         one = close_jobs.store_daily_close(spark, tables, day, closing="rollforward").select(*cols)
         part = sorted((r for r in rows if r[0] == day), key=str)
         assert part == sorted((tuple(r) for r in one.collect()), key=str)
+
+
+def test_published_prior_day_opens_the_close(spark, data_root):
+    import glob
+    import os
+    import shutil
+    import tempfile
+
+    from lotbook.operators import close as C
+
+    src = f"{data_root}/sf0.01"
+    work = tempfile.mkdtemp(prefix="lotbook-published-")
+    try:
+        for path in glob.glob(f"{src}/*.parquet"):
+            os.symlink(path, os.path.join(work, os.path.basename(path)))
+        prev = DAY - dt.timedelta(days=1)
+        C.publish(close_jobs.store_daily_close(spark, src, prev, closing="rollforward"), f"{work}/ledger.parquet")
+        opened = close_jobs.store_daily_close(spark, work, DAY, closing="rollforward")
+        derived = close_jobs.store_daily_close(spark, src, DAY, closing="rollforward")
+        assert sorted(map(tuple, opened.collect()), key=str) == sorted(map(tuple, derived.collect()), key=str)
+    finally:
+        shutil.rmtree(work)
