@@ -244,31 +244,35 @@ def reason_entries(moves: DataFrame, demand: DataFrame, adjustment_docs: DataFra
     return fold(e)
 
 
-def concession_entries(cost_lines: DataFrame, receipts: DataFrame, settlements: DataFrame, day) -> DataFrame:
-    """Concession and counter sales of receipts processed on ``day``.
-
-    Sums mode 2 and 3 cost lines per key and mode. Where a store, vendor and
-    goods has exactly one such group, the vendor settlements of that contract
-    give the cost. Posts sales (02) and an equal purchase (04.1) so stock nets
-    to zero; nets are rounded after summing and financial amounts are zero.
+def concession_entries(cost_lines: DataFrame, receipts: DataFrame, settlements: DataFrame, day,
+                       last=None) -> DataFrame:
+    """Concession and counter sales of receipts processed on ``day`` (or on each day to ``last``).
+
+    Sums mode 2 and 3 cost lines per day, key and mode. Where a store, vendor
+    and goods has exactly one such group that day, the vendor settlements of
+    that contract give the cost. Posts sales (02) and an equal purchase (04.1)
+    so stock nets to zero; nets are rounded after summing and financial
+    amounts are zero.
     """
     from lotbook.operators.intake import distinct_receipts
-    d = L.as_date(day)
-    r = distinct_receipts(receipts, F.col("processed_date") == F.lit(d)).select(
-        "receipt_id", code("store_no").alias("store_no"))
-    cl = (cost_lines.filter(F.col("mode").isin("2", "3")).drop("store_no")
+    first = L.as_date(day)
+    last = L.as_date(last) if last is not None else first
+    r = distinct_receipts(receipts, _in_range(F.col("processed_date"), first, last)).select(
+        "receipt_id", code("store_no").alias("store_no"), F.col("processed_date").alias("biz_date"))
+    cl = (cost_lines.filter(F.col("mode").isin("2", "3")).drop("store_no", "biz_date")
           .withColumn("contract_no", code("contract_no")).join(r, "receipt_id", "inner"))
-    g = cl.groupBy(*K, "mode").agg(F.sum("qty").cast(QTY).alias("qty"), F.sum("amount").cast(MONEY).alias("amount"),
-                                   F.sum("cost").cast(MONEY).alias("cost"))
-    s = (settlements.filter(F.col("biz_date") == F.lit(d))
-         .select(code("store_no").alias("store_no"), code("contract_no").alias("contract_no"), "vendor_id",
-                 "goods_id", "cost")
-         .groupBy("store_no", "contract_no", "vendor_id", "goods_id").agg(F.sum("cost").alias("_settled")))
-    groups = Window.partitionBy("store_no", "vendor_id", "goods_id")
+    g = cl.groupBy("biz_date", *K, "mode").agg(F.sum("qty").cast(QTY).alias("qty"),
+                                               F.sum("amount").cast(MONEY).alias("amount"),
+                                               F.sum("cost").cast(MONEY).alias("cost"))
+    s = (settlements.filter(_in_range(F.col("biz_date"), first, last))
+         .select("biz_date", code("store_no").alias("store_no"), code("contract_no").alias("contract_no"),
+                 "vendor_id", "goods_id", "cost")
+         .groupBy("biz_date", "store_no", "contract_no", "vendor_id", "goods_id").agg(F.sum("cost").alias("_settled")))
+    groups = Window.partitionBy("biz_date", "store_no", "vendor_id", "goods_id")
     g = g.withColumn("_n", F.count(F.lit(1)).over(groups)).join(
-        s, ["store_no", "contract_no", "vendor_id", "goods_id"], "left")
+        s, ["biz_date", "store_no", "contract_no", "vendor_id", "goods_id"], "left")
     cost = F.when((F.col("_n") == 1) & F.col("_settled").isNotNull(), F.col("_settled")).otherwise(F.col("cost"))
-    g = g.withColumn("cost", cost.cast(MONEY)).withColumn("biz_date", F.lit(d))
+    g = g.withColumn("cost", cost.cast(MONEY))
     rules = [
         (F.lit(True), entry("02", 1, {"qty": F.col("qty"), "amount": F.col("amount"),
                                       "net": net(F.col("amount"), F.col("tax"))})),
@@ -279,37 +283,49 @@ def concession_entries(cost_lines: DataFrame, receipts: DataFrame, settlements:
     return fold(expand(g, rules, MOVE_COLUMNS).withColumn("sale_price", F.lit(None).cast(MONEY)))
 
 
-def group_sale_entries(cost_lines: DataFrame, receipts: DataFrame, day) -> DataFrame:
-    """Group-purchase sales (21): till sales in slot 1, back-office sales in slot 2, by sale price."""
-    w = L.ledger_group_sales(cost_lines, receipts, day).withColumn("biz_date", F.lit(L.as_date(day)))
-    rules = [(F.lit(True), entry("21", 1, {"qty": F.col("pos_qty"), "amount": F.col("pos_amount"),
-                                            "net": F.col("pos_net")})),
-             (F.lit(True), entry("21", 2, {"qty": F.col("back_qty"), "amount": F.col("back_amount"),
-                                            "net": F.col("back_net")}))]
-    w = w.withColumn("mode", F.lit(None).cast("string"))
-    e = expand(w, rules, MOVE_COLUMNS + ["sale_price"])
-    e = e.filter((F.col("qty") != 0) | (F.col("amount") != 0) | (F.col("net") != 0))
-    return fold(e)
+def group_sale_entries(cost_lines: DataFrame, receipts: DataFrame, day, last=None) -> DataFrame:
+    """Group-purchase sales (21) of ``day`` (or of each day to ``last``): till sales in slot 1,
+    back-office sales in slot 2, by sale price; bundle markers are left out."""
+    from lotbook.operators.intake import distinct_receipts
+    first = L.as_date(day)
+    last = L.as_date(last) if last is not None else first
+    r = distinct_receipts(receipts, (F.col("trade_type") == 0) & (F.col("trade_status") == 2)
+                          & bit_set("tag", 2)).select("receipt_id", code("store_no").alias("store_no"),
+                                                      code("pos_no").alias("pos_no"))
+    cl = (cost_lines.filter(_in_range(F.col("biz_date"), first, last) & L.not_marker())
+          .drop("store_no").withColumn("contract_no", code("contract_no")).join(r, "receipt_id", "inner"))
+    back = F.col("pos_no") == "999"
+    cl = cl.withColumns({"_net": net(F.col("amount"), F.col("tax")), "mode": F.lit(None).cast("string")})
+    rules = [(~back, entry("21", 1, {"qty": F.col("qty"), "amount": F.col("amount"), "net": F.col("_net")})),
+             (back, entry("21", 2, {"qty": F.col("qty"), "amount": F.col("amount"), "net": F.col("_net")}))]
+    return fold(expand(cl, rules, MOVE_COLUMNS + ["sale_price"]).withColumn(
+        "sale_price", F.col("sale_price").cast(MONEY)))
 
 
 def rebate_entries(rebates: DataFrame, goods: DataFrame, contracts: DataFrame, store_goods: DataFrame,
-                   day) -> DataFrame:
-    """Unposted promotion rebates updated in the ten days to ``day``, negated into 31.1 per paper."""
-    d = L.as_date(day)
-    r = rebates.filter(~bit_set("tag", REBATE_POSTED)
-                       & (F.to_date("updated_at") >= F.date_sub(F.lit(d), 10)))
-    r = r.select(code("store_no").alias("store_no"), "paper_no", "goods_id", "vendor_id",
+                   day, last=None) -> DataFrame:
+    """Unposted promotion rebates negated into 31.1 per paper.
+
+    A close posts the rebates updated in the ten days before it (or later);
+    over a range of days each posts on the first close that takes it.
+    """
+    first = L.as_date(day)
+    last = L.as_date(last) if last is not None else first
+    upd = F.to_date("updated_at")
+    r = rebates.filter(~bit_set("tag", REBATE_POSTED) & (upd >= F.date_sub(F.lit(first), 10)))
+    post = F.least(F.greatest(upd, F.lit(first)), F.lit(last))
+    r = r.select(post.alias("biz_date"), code("store_no").alias("store_no"), "paper_no", "goods_id", "vendor_id",
                  code("contract_no").alias("contract_no"), "qty", "fee")
     g = goods.select("goods_id", F.col("sale_tax_pct"), F.col("sale_price").alias("_gp")).dropDuplicates(["goods_id"])
     c = contracts.select(code("contract_no").alias("contract_no"), F.col("mode").alias("mode")).dropDuplicates(
         ["contract_no"])
     sg = store_goods.select(code("store_no").alias("store_no"), "goods_id",
                             F.col("sale_price").alias("_sp")).dropDuplicates(["store_no", "goods_id"])
-    x = (r.groupBy("store_no", "paper_no", "goods_id", "vendor_id", "contract_no")
+    x = (r.groupBy("biz_date", "store_no", "paper_no", "goods_id", "vendor_id", "contract_no")
          .agg(F.sum("qty").alias("qty"), F.sum("fee").alias("fee"))
          .join(g, "goods_id", "left").join(c, "contract_no", "left").join(sg, ["store_no", "goods_id"], "left"))
     x = x.withColumns({"tax": (F.lit(1) + F.coalesce(F.col("sale_tax_pct"), F.lit(0)) / 100).cast(TAX),
-                       "sale_price": F.coalesce("_sp", "_gp").cast(MONEY), "biz_date": F.lit(d)})
+                       "sale_price": F.coalesce("_sp", "_gp").cast(MONEY)})
     rules = [(F.lit(True), entry("31", 1, {"qty": -F.col("qty"), "amount": -F.col("fee"),
                                             "net": net(-F.col("fee"), F.col("tax"))}))]
     return fold(expand(x, rules, MOVE_COLUMNS + ["sale_price"]))
@@ -609,10 +625,9 @@ def close_range(t, first, last, closing: str = "auto") -> DataFrame:
     day_moves = moves.filter(F.col("biz_date") >= F.lit(first))
     memo = reason_entries(day_moves, t.demand, t.get("adjustment_docs"))
     parts = [ent.filter(_in_range(F.col("biz_date"), first, last)), balances, memo]
-    for d in (first + dt.timedelta(days=i) for i in range((last - first).days + 1)):
-        parts.append(concession_entries(t.cost_lines, t.receipts, t.get("settlements"), d))
-        parts.append(group_sale_entries(t.cost_lines, t.receipts, d))
-        parts.append(rebate_entries(t.get("rebates"), t.goods, t.contracts, t.store_goods, d))
+    parts.append(concession_entries(t.cost_lines, t.receipts, t.get("settlements"), first, last))
+    parts.append(group_sale_entries(t.cost_lines, t.receipts, first, last))
+    parts.append(rebate_entries(t.get("rebates"), t.goods, t.contracts, t.store_goods, first, last))
     entries = parts[0]
     for p in parts[1:]:
         entries = entries.unionByName(p)
