@@ -180,6 +180,35 @@ def ledger_sales_true_up(spark: SparkSession, tables_dir: str, day=CLOSE_DAY) ->
     return L.ledger_sales_true_up(_store_moves(Tables(spark, tables_dir), day))
 
 
+_PROMO = "coalesce(demand_id = 0 AND lot_id = 0 AND amount = 0 AND prov_price = 0, FALSE)"
+_SAME_AGENCY = "coalesce(mode = '6' AND contract_no = prov_contract_no AND demand_id <> -1, FALSE)"
+_FIN = "coalesce(price2, price)"
+LEDGER_SALES_TRUE_UP_SQL = f"""
+WITH {_STORE_MOVES_SQL},
+t AS (SELECT * FROM m WHERE move_type = '3' AND kind = 3 AND NOT {_PROMO} AND NOT {_SAME_AGENCY}),
+legs AS (
+  SELECT store_no, contract_no, goods_id, vendor_id, tax, mode, qty, amount, price, price2 FROM t
+  UNION ALL
+  SELECT store_no, prov_contract_no, goods_id, prov_vendor_id, tax, mode, -qty, -amount, prov_price, prov_price2
+  FROM t),
+g AS (
+  SELECT {_K}, {_MODE},
+    {sum0('-qty', 'q')} AS sale_qty,
+    {sum0('-amount')} AS sale_amount,
+    {sum0(net('-amount'))} AS sale_net,
+    {sum0(val('-qty'))} AS cost_amount,
+    {sum0(net(val('-qty')))} AS cost_net,
+    {sum0(val('-qty', _FIN))} AS fin_cost_amount,
+    {sum0(net(val('-qty', _FIN)))} AS fin_cost_net
+  FROM legs GROUP BY {_K}),
+w AS (
+  SELECT *, sum(sale_amount) OVER p = 0 AND sum(cost_amount) OVER p = 0 AND sum(fin_cost_amount) OVER p = 0 AS nets_zero
+  FROM g WINDOW p AS (PARTITION BY store_no, contract_no, goods_id, tax))
+SELECT {_K}, mode, sale_qty, sale_amount, sale_net, cost_amount, cost_net, fin_cost_amount, fin_cost_net
+FROM w WHERE NOT nets_zero
+"""
+
+
 def delivery_reclassify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store receipts reversing a DC delivery take the delivery route."""
     t = Tables(spark, tables_dir)
