@@ -113,11 +113,15 @@ def publish_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = N
                    day=CLOSE_DAY) -> DataFrame:
     """Persist the day's store ledger as its date partition, replacing any earlier run of the day.
 
-    Written under ``out_dir`` when given, else under the session's shared
-    checkpoint folder; returns the published partition as read back.
+    Written under ``out_dir`` when given, else in a folder for these tables
+    under the session's shared checkpoint folder; returns the published
+    partition as read back.
     """
+    import hashlib
+
     from lotbook.session import ensure_checkpoint_dir
-    target = out_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/lotbook-ledger"
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    target = out_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/lotbook-ledger-{tag}"
     ledger = store_daily_close(spark, tables_dir, day)
     C.publish(ledger, target)
     return spark.read.parquet(target).filter(F.col("biz_date") == F.lit(L.as_date(day)))
