@@ -48,3 +48,20 @@ def category_margin_day(cost_lines: DataFrame, receipts: DataFrame) -> DataFrame
         F.sum("qty").cast(QTY).alias("qty"), F.sum("amount").cast(MONEY).alias("amount"),
         F.sum("cost").cast(MONEY).alias("cost"),
         F.sum(F.when(F.col("cost").isNotNull(), F.col("amount") - F.col("cost"))).cast(MONEY).alias("margin"))
+
+
+def concession_settlement(cost_lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """What each concession or counter vendor is due per day, store and contract.
+
+    Sums the commission-costed lines (modes 2 and 3) by the day they were
+    taken in: quantity, sales, the vendor's share (their cost) and the
+    store's commission (sales less that share).
+    """
+    from lotbook.operators.intake import distinct_receipts
+    r = distinct_receipts(receipts).select("receipt_id", code("store_no").alias("store_no"))
+    cl = (cost_lines.filter(F.col("mode").isin("2", "3")).drop("store_no")
+          .withColumn("contract_no", code("contract_no")).join(r, "receipt_id", "left"))
+    return cl.groupBy("biz_date", "store_no", "vendor_id", "contract_no", "mode").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("qty").cast(QTY).alias("qty"),
+        F.sum("amount").cast(MONEY).alias("sales"), F.sum("cost").cast(MONEY).alias("vendor_due"),
+        (F.sum("amount") - F.sum("cost")).cast(MONEY).alias("commission"))

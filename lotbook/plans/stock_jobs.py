@@ -64,3 +64,20 @@ FROM cost_lines c LEFT JOIN r ON r.receipt_id = c.receipt_id
 WHERE NOT (c.sort = 0 AND c.mode = '5')
 GROUP BY c.biz_date, r.store_no, c.category_no
 """
+
+
+def concession_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concession and counter sales, vendor share and commission per day, store, vendor and contract."""
+    t = Tables(spark, tables_dir)
+    return S.concession_settlement(t.cost_lines, t.receipts)
+
+
+CONCESSION_SETTLEMENT_SQL = f"""
+WITH r AS (SELECT DISTINCT receipt_id, rtrim(store_no) AS store_no FROM receipts)
+SELECT c.biz_date, r.store_no, c.vendor_id, rtrim(c.contract_no) AS contract_no, c.mode, count(*) AS lines,
+       {q3('sum(c.qty)')} AS qty, {m2('sum(c.amount)')} AS sales, {m2('sum(c.cost)')} AS vendor_due,
+       {m2('sum(c.amount) - sum(c.cost)')} AS commission
+FROM cost_lines c LEFT JOIN r ON r.receipt_id = c.receipt_id
+WHERE c.mode IN ('2', '3')
+GROUP BY c.biz_date, r.store_no, c.vendor_id, rtrim(c.contract_no), c.mode
+"""
