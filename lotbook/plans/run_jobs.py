@@ -189,3 +189,52 @@ def bom_assemble(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bundle_cost_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bundle marker lines with the summed cost of their components."""
     return C.bundle_cost_rollup(Tables(spark, tables_dir).cost_lines)
+
+
+BUNDLE_COST_ROLLUP_SQL = """
+WITH m AS (SELECT DISTINCT receipt_id, item, sort FROM cost_lines WHERE sort = 0 AND mode = '5'),
+p AS (SELECT receipt_id, item, CAST(sum(cost) AS DECIMAL(14,2)) AS cost,
+             CAST(sum(coalesce(cost2, cost)) AS DECIMAL(14,2)) AS cost2, count(*) AS n
+      FROM cost_lines WHERE NOT (sort = 0 AND mode = '5') GROUP BY receipt_id, item)
+SELECT m.receipt_id, m.item, m.sort, coalesce(p.cost, CAST(0 AS DECIMAL(14,2))) AS cost,
+       coalesce(p.cost2, CAST(0 AS DECIMAL(14,2))) AS cost2, coalesce(p.n, 0) AS component_lines
+FROM m LEFT JOIN p ON p.receipt_id = m.receipt_id AND p.item = m.item
+"""
+
+_TERMS = ("CAST({p} AS DECIMAL(14,4)) AS price, CAST({t} AS DECIMAL(8,5)) AS tax, CAST({v} AS BIGINT) AS vendor_id, "
+          "{c} AS contract_no, {m} AS mode, {tier} AS tier")
+DEFAULT_BUY_PRICE_SQL = f"""
+WITH sg AS (SELECT DISTINCT ON (rtrim(store_no), goods_id) rtrim(store_no) AS store_no, goods_id, main_vendor_id,
+                   sale_price AS sp, sale_tax AS st, avg_stock_price, last_buy_price, last_vendor_id
+            FROM store_goods),
+vt AS (SELECT DISTINCT ON (rtrim(store_no), goods_id, vendor_id) rtrim(store_no) AS store_no, goods_id, vendor_id,
+              rtrim(contract_no) AS contract_no, mode, buy_price, tax, real_pct, updated_at FROM vendor_terms),
+cf AS (SELECT vendor_id, arg_min(rtrim(contract_no), rtrim(contract_no)) AS c, arg_min(mode, rtrim(contract_no)) AS m,
+              arg_min(buy_tax_pct, rtrim(contract_no)) AS pct
+       FROM contracts WHERE (tag & 3) = 2 GROUP BY vendor_id),
+t2 AS (SELECT sg.store_no, sg.goods_id, {_TERMS.format(p='sg.last_buy_price', t='coalesce(vt.tax, 1 + coalesce(cf.pct, 0) * 0.01)',
+              v='sg.last_vendor_id', c='coalesce(vt.contract_no, cf.c)', m="coalesce(vt.mode, cf.m, '1')", tier=2)}
+       FROM sg LEFT JOIN vt ON vt.store_no = sg.store_no AND vt.goods_id = sg.goods_id AND vt.vendor_id = sg.last_vendor_id
+       LEFT JOIN cf ON cf.vendor_id = sg.last_vendor_id
+       WHERE sg.last_buy_price > 0 AND sg.last_vendor_id IS NOT NULL AND (vt.contract_no IS NOT NULL OR cf.c IS NOT NULL)),
+t3 AS (SELECT sg.store_no, sg.goods_id, {_TERMS.format(p="CASE WHEN vt.mode = '6' THEN vt.real_pct * 0.01 ELSE vt.buy_price END",
+              t='vt.tax', v='vt.vendor_id', c='vt.contract_no', m='vt.mode', tier=3)}
+       FROM sg JOIN vt ON vt.store_no = sg.store_no AND vt.goods_id = sg.goods_id AND vt.vendor_id = sg.main_vendor_id),
+t4 AS (SELECT store_no, goods_id, {_TERMS.format(p="CASE WHEN mode = '6' THEN real_pct * 0.01 ELSE buy_price END",
+              t='tax', v='vendor_id', c='contract_no', m='mode', tier=4)}
+       FROM (SELECT *, row_number() OVER (PARTITION BY store_no, goods_id ORDER BY coalesce(mode, '~'),
+                    coalesce(updated_at, TIMESTAMPTZ '1970-01-02 00:00:00+00') DESC, vendor_id) AS rn FROM vt)
+       WHERE rn = 1),
+t5 AS (SELECT store_no, goods_id, {_TERMS.format(p='avg_stock_price', t='coalesce(st, 1)', v='999999', c="'999901'", m="'1'", tier=5)}
+       FROM sg WHERE avg_stock_price > 0),
+t6 AS (SELECT store_no, goods_id, {_TERMS.format(p='sp', t='1', v='999999', c="'999901'", m="'1'", tier=6)}
+       FROM sg WHERE sp > 0),
+t7 AS (SELECT sg.store_no, sg.goods_id, {_TERMS.format(p='coalesce(g.sale_price, 0)',
+              t='CASE WHEN g.sale_price IS NOT NULL THEN 1 + coalesce(g.sale_tax_pct, 0) * 0.01 ELSE 1 END',
+              v='999999', c="'999901'", m="'1'", tier=7)}
+       FROM sg LEFT JOIN goods g ON g.goods_id = sg.goods_id),
+hits AS (SELECT * FROM t2 UNION ALL SELECT * FROM t3 UNION ALL SELECT * FROM t4 UNION ALL SELECT * FROM t5
+         UNION ALL SELECT * FROM t6 UNION ALL SELECT * FROM t7)
+SELECT store_no, goods_id, price, tax, vendor_id, contract_no, mode, tier
+FROM (SELECT *, row_number() OVER (PARTITION BY store_no, goods_id ORDER BY tier) AS rn FROM hits) WHERE rn = 1
+"""
