@@ -18,6 +18,13 @@ REQUIRED_CONF = {
 }
 
 
+def apply_required_conf(spark: SparkSession) -> None:
+    """Set the settings lotbook relies on in a session made elsewhere (all are runtime settings)."""
+    for key, value in REQUIRED_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   app_name: str = "lotbook") -> SparkSession:
     """A session for local runs and tests; clusters pass their own settings."""

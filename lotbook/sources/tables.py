@@ -26,10 +26,14 @@ class Tables:
     hold, and whose schema is declared, reads as an empty frame so jobs that
     merely consult it (settlements, rebates, discount papers) still run.
     Column pruning and filters reach the Parquet scan because nothing here
-    materialises a table.
+    materialises a table. Opening a folder applies the session settings the
+    jobs rely on (UTC business days, ANSI arithmetic, adaptive execution).
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        from lotbook.session import apply_required_conf
+
+        apply_required_conf(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
