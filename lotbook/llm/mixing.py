@@ -98,8 +98,8 @@ def copies_planned(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The mix itself: every row as often as its rate was rounded to, with its own columns."""
-    x = copies_planned(docs).where("_copies > 0")
+    """The mix itself: every row that has words, as often as its rate was rounded to, with its own columns."""
+    x = copies_planned(docs).where("_copies > 0 and _size > 0")
     return x.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
         *[F.col(f"`{c}`") for c in docs.columns])
 

@@ -1,6 +1,7 @@
 """Toxicity scores by a small convolutional text classifier, trained with numpy.
 
-Words are hashed to embeddings; filters over one, two and three neighbouring
+Words are hashed to embeddings, each the sum of one for the whole word and one
+for its first letters, so that inflected forms share theirs. Filters over one, two and three neighbouring
 words respond to them, the strongest response of each filter in the whole text
 is kept, and a logistic layer turns these into a score. Thresholds are
 calibrated for each language, which is told from the words too, so that a
@@ -21,142 +22,133 @@ from lotbook.llm.scratch import saved, small_side
 from lotbook.llm.words import text_chunks, word_hashes
 
 TRAINING_ROWS = 8000     # labelled documents collected for training, at most
-BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 15, 8, 8, (1, 2, 3)
-EPOCHS, BATCH, RATE = 12, 64, 0.01
+BUCKETS = 1 << 15        # hashed words, and as many hashed stems
+STEM_BYTES = 5
+SIZE, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
+EPOCHS, BATCH, RATE = 8, 64, 0.01
+RARE_TEXTS = 10          # texts' worth of doubt in a word's first embedding
 
 
 class Classifier:
-    """Responses of all filters come from one table per place in a filter: embedding times filter weights."""
+    """A text is an array with two ids per word, its word and its stem. Id -1, no word, separates texts."""
 
     def __init__(self, words: list[np.ndarray], toxic: np.ndarray, languages: list[str | None]):
         draw = np.random.default_rng(7)
         held = draw.random(len(words)) < 0.25
-        self.embedding = draw.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
-        # The first dimension starts as the log-odds of a word among toxic and other texts.
-        counts = np.full((2, BUCKETS), 1.0)
+        self.embedding = draw.normal(0, 0.05, (2 * BUCKETS + 1, SIZE)).astype(np.float32)
+        # The first dimension starts as the log-odds of a word among toxic texts.
+        counts = np.zeros((2, 2 * BUCKETS + 1))
         for w, y, out in zip(words, toxic, held):
             if not out:
                 counts[int(y), np.unique(w)] += 1
-        share = np.array([max(1, ((toxic == k) & ~held).sum()) for k in (0, 1)])[:, None]
-        odds = np.log((counts / (share + 2))[1] / (counts / (share + 2))[0])
-        self.embedding[:, 0] = np.clip(odds * np.minimum(1, counts.sum(0) / 12), -4, 4)
-        self.filters = {w: draw.normal(0, 0.2, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS}
+        usual = np.clip(toxic[~held].mean() if (~held).any() else 0.5, 0.01, 0.99)
+        share = (counts[1] + RARE_TEXTS * usual) / (counts.sum(0) + RARE_TEXTS)
+        self.embedding[:, 0] = np.log(share / (1 - share)) - np.log(usual / (1 - usual))
+        self.embedding[-1] = 0
+        self.filters = {w: draw.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS}
         for w in WIDTHS:
-            self.filters[w][:, 0, :] = np.abs(self.filters[w][:, 0, :]) + 0.3
-        self.weights = np.full(len(WIDTHS) * FILTERS, 0.1, np.float32)
-        self.bias = np.float32(-2)
+            self.filters[w][:, 0] = np.abs(self.filters[w][:, 0]) + 0.5 / w
+        self.weights = np.full(len(WIDTHS) * FILTERS, 2 / (len(WIDTHS) * FILTERS), np.float32)
+        self.bias = np.float32(-4)
         self._train([w for w, out in zip(words, held) if not out], toxic[~held].astype(np.float32))
         self._calibrate(words, toxic, held, languages)
 
-    def _responses(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Strongest response per text and filter; texts are separated by empty words (id -1)."""
+    def _responses(self, vectors: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The strongest response of every filter in each text, and all responses."""
         pooled, full = [], []
         for w in WIDTHS:
-            total = np.zeros((len(ids), FILTERS), np.float32)
-            for k in range(w):
-                total[:len(ids) - k] += self.tables[w][k][ids[k:]]
+            total = vectors @ self.filters[w][0]
+            for k in range(1, w):
+                total[:-k] += vectors[k:] @ self.filters[w][k]
             full.append(total)
             pooled.append(np.maximum(np.maximum.reduceat(total, starts), 0))
         return np.concatenate(pooled, 1), full
 
-    def _refresh(self) -> None:
-        empty = np.zeros((1, SIZE), np.float32)
-        padded = np.concatenate([self.embedding, empty])
-        self.tables = {w: [padded @ self.filters[w][k] for k in range(w)] for w in WIDTHS}
-
-    @staticmethod
-    def _joined(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        gap = np.full(max(WIDTHS), -1, np.int64)
-        ids = np.concatenate([x for w in words for x in (w, gap)])
-        lengths = np.array([len(w) + len(gap) for w in words])
-        return ids, np.cumsum(lengths) - lengths
-
     def _train(self, words: list[np.ndarray], toxic: np.ndarray) -> None:
-        draw = np.random.default_rng(11)
-        weight = np.where(toxic > 0, 0.5 / max(toxic.mean(), 0.02), 0.5 / max(1 - toxic.mean(), 0.02))
-        rates = {}
+        draw, seen = np.random.default_rng(11), {}
 
         def step(name: str, value: np.ndarray, gradient: np.ndarray) -> None:       # Adagrad
-            rates[name] = rates.get(name, 1e-4) + gradient ** 2
-            value -= RATE * gradient / np.sqrt(rates[name])
+            seen[name] = seen.get(name, 1e-4) + gradient ** 2
+            value -= RATE * gradient / np.sqrt(seen[name])
 
         for _ in range(EPOCHS if len(words) else 0):
             order = draw.permutation(len(words))
             for first in range(0, len(order), BATCH):
                 some = order[first:first + BATCH]
-                ids, starts = self._joined([words[i] for i in some])
-                used, place = np.unique(ids, return_inverse=True)
-                vectors = np.where(used[:, None] >= 0, self.embedding[used], 0)
-                self.tables = {w: [vectors @ self.filters[w][k] for k in range(w)] for w in WIDTHS}
-                pooled, full = self._responses(place, starts)
+                ids, starts = joined([words[i] for i in some])
+                vectors = self.embedding[ids].sum(1)
+                pooled, full = self._responses(vectors, starts)
                 score = 1 / (1 + np.exp(-(pooled @ self.weights + self.bias)))
-                error = ((score - toxic[some]) * weight[some] / len(some)).astype(np.float32)
-                back = error[:, None] * self.weights[None, :] * (pooled > 0)
-                moved = np.zeros_like(vectors)
-                ends = np.append(starts[1:], len(ids))
+                error = ((score - toxic[some]) / len(some)).astype(np.float32)
+                back = error[:, None] * self.weights * (pooled > 0)
                 for n, w in enumerate(WIDTHS):
-                    own = slice(n * FILTERS, (n + 1) * FILTERS)
-                    best = np.stack([full[n][a:b].argmax(0) + a for a, b in zip(starts, ends)])
+                    own = back[:, n * FILTERS:(n + 1) * FILTERS]
+                    best = np.stack([full[n][a:b].argmax(0) + a for a, b in zip(starts, [*starts[1:], len(ids)])])
                     gradient = np.zeros_like(self.filters[w])
                     for k in range(w):
-                        at = place[np.minimum(best + k, len(ids) - 1)]
-                        gradient[k] = np.einsum("bf,bfd->df", back[:, own], vectors[at])
-                        np.add.at(moved, at, back[:, own][:, :, None] * self.filters[w][k].T[None])
+                        at = np.minimum(best + k, len(ids) - 1)
+                        gradient[k] = np.einsum("bf,bfd->df", own, vectors[at])
+                        moved = RATE * own[:, :, None] * self.filters[w][k].T
+                        np.subtract.at(self.embedding, ids[at], moved[:, :, None, :])
                     step(f"filter{w}", self.filters[w], gradient)
-                real = used >= 0
-                self.embedding[used[real]] -= RATE * 5 * moved[real]
+                self.embedding[-1] = 0
                 step("weights", self.weights, pooled.T @ error)
-                self.bias -= np.float32(RATE * 5) * error.sum()
-        self._refresh()
+                self.bias -= np.float32(RATE) * error.sum()
 
-    def raw(self, words: list[np.ndarray]) -> np.ndarray:
-        return self.raw_joined(*self._joined(words))
+    def _raw(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return self._responses(self.embedding[ids[:, 0]] + self.embedding[ids[:, 1]], starts)[0] @ self.weights + self.bias
 
-    def raw_joined(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return self._responses(ids, starts)[0] @ self.weights + self.bias
+    def _languages(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.by_language[ids[:, 0]], starts).argmax(1)
 
     def _calibrate(self, words: list[np.ndarray], toxic: np.ndarray, held: np.ndarray, languages: list[str | None]) -> None:
-        names = sorted({x for x in languages if x})
-        counts = np.full((len(names) + 1, BUCKETS), 0.5)
+        names = sorted({x for x in languages if x}) or ["und"]
+        counts = np.zeros((2 * BUCKETS + 1, len(names)))
         for w, language in zip(words, languages):
             if language:
-                np.add.at(counts[names.index(language)], w, 1)
-        self.by_language = np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)[:max(1, len(names))].T.copy()
-        self.by_language = np.concatenate([self.by_language, np.zeros((1, self.by_language.shape[1]), np.float32)])
-        self.cuts = np.zeros(self.by_language.shape[1], np.float32)
-        if not len(words):
+                np.add.at(counts[:, names.index(language)], w[:, 0], 1)
+        counts += 1000 * (counts.sum(1, keepdims=True) + 1) / (counts.sum() + len(counts))
+        self.by_language = np.log(counts / counts.sum(0)).astype(np.float32)
+        self.by_language[-1] = 0
+        self.cuts = np.zeros(len(names), np.float32)
+        if not held.any():
             return
-        scores, told = self.raw(words), np.array([self.by_language[w].sum(0).argmax() for w in words])
-
-        def cut(of: np.ndarray, fallback: float) -> float:
-            """The middle of the range of cuts with the fewest errors, toxic and other texts weighing alike by number."""
-            if toxic[of].sum() < 10 or (~toxic[of].astype(bool)).sum() < 10:
-                return fallback
-            order = np.sort(scores[of])
-            tries = (order[1:] + order[:-1]) / 2
-            wrong = np.array([((scores[of] >= t) != toxic[of]).sum() for t in tries])
-            best = tries[wrong == wrong.min()]
-            return float((best[0] + best[-1]) / 2)
-
-        everyone = cut(held, 0.0)
-        for k in range(len(self.cuts)):
-            self.cuts[k] = cut(held & (told == k), everyone)
+        texts = [joined([w]) for w, out in zip(words, held) if out]
+        scores = np.array([self._raw(*x)[0] for x in texts])
+        told, toxic = np.array([self._languages(*x)[0] for x in texts]), toxic[held] == 1
+
+        def cut(of: np.ndarray, otherwise: float) -> float:
+            """The middle of the cuts with the fewest errors."""
+            if min(toxic[of].sum(), (~toxic[of]).sum()) < 10:
+                return otherwise
+            order = np.argsort(scores[of])
+            ranked, marks = scores[of][order], toxic[of][order]
+            wrong = np.cumsum(marks)[:-1] + (~marks).sum() - np.cumsum(~marks)[:-1]
+            best = np.flatnonzero(wrong == wrong.min())
+            return float((ranked[best[0]] + ranked[best[-1] + 1]) / 2)
+
+        everyone = cut(np.ones(len(scores), bool), 0.0)
+        self.cuts[:] = [cut(told == k, everyone) for k in range(len(names))]
 
     def score(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Calibrated scores of texts given as joined words."""
-        language = np.add.reduceat(self.by_language[ids], starts).argmax(1)
-        return 1 / (1 + np.exp(-np.clip(self.raw_joined(ids, starts) - self.cuts[language], -30, 30).astype(float)))
+        """Calibrated scores of joined texts."""
+        raw = self._raw(ids, starts) - self.cuts[self._languages(ids, starts)]
+        return 1 / (1 + np.exp(-np.clip(raw, -30, 30).astype(float)))
+
+
+def joined(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Texts in one array, each followed by as many empty words as the widest filter, and where each starts."""
+    gap = np.full((max(WIDTHS), 2), -1, np.int64)
+    lengths = np.array([len(w) + len(gap) for w in words])
+    return np.concatenate([x for w in words for x in (w, gap)]), np.cumsum(lengths) - lengths
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of texts, each text followed by empty words, and where each starts."""
-    hashes, rows = word_hashes(texts)
-    gap = max(WIDTHS)
-    counts = np.bincount(rows, minlength=len(texts)) if len(rows) else np.zeros(len(texts), np.int64)
-    starts = np.cumsum(counts + gap) - counts - gap
-    ids = np.full(int(counts.sum()) + gap * len(texts), -1, np.int64)
-    ids[np.arange(len(hashes)) + gap * rows] = (hashes % BUCKETS).astype(np.int64)
-    return ids, starts
+def hashed(texts: pa.Array) -> list[np.ndarray]:
+    """The word and stem ids of each text."""
+    words, rows = word_hashes(texts, letters_only=True)
+    stems, _ = word_hashes(texts, letters_only=True, stem=STEM_BYTES)
+    ids = np.stack([words % BUCKETS, stems % BUCKETS + BUCKETS], 1).astype(np.int64)
+    return np.split(ids, np.searchsorted(rows, np.arange(1, len(texts))))
 
 
 def trained(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
@@ -167,8 +159,7 @@ def trained(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
         F.coalesce("text", F.lit("")).alias("text"), "toxic", "lang").limit(rows)
     words, toxic, languages = [], [], []
     for row in some.toLocalIterator():
-        hashes, _ = word_hashes(pa.array([row["text"]]))
-        words.append((hashes % BUCKETS).astype(np.int64))
+        words += hashed(pa.array([row["text"]]))
         toxic.append(row["toxic"])
         languages.append(row["lang"])
     return Classifier(words, np.array(toxic, np.int64), languages)
@@ -181,7 +172,7 @@ def scored(docs: DataFrame, model: Classifier) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end in text_chunks(batch.column(1)):
-                found = shared.value.score(*_words(batch.column(1).slice(first, end - first)))
+                found = shared.value.score(*joined(hashed(batch.column(1).slice(first, end - first))))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(found), pa.array((found >= 0.5).astype(np.int32))],
                     names=["doc_id", "score", "predicted"])

@@ -21,6 +21,8 @@ SHINGLE_WORDS = 5
 
 _PRIME = 0x9E3779B97F4A7C15
 _CHUNK_BYTES = 2 << 20
+_NO_SPACE = np.array([c != 32 and not 9 <= c <= 13 for c in range(256)])
+_LETTER = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 
 
 def word_array(text: Column) -> Column:
@@ -66,8 +68,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, A-Z lower-cased, and the row that it stands in."""
+def word_hashes(texts: pa.Array, letters_only: bool = False, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, A-Z lower-cased, and the row that it stands in.
+
+    With ``letters_only``, ASCII punctuation separates words too. With ``stem``, only the first bytes
+    of a word count, so many.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     start, n = int(offsets[0]), int(offsets[-1] - offsets[0])
@@ -75,19 +81,21 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[start:start + n]
     offsets = offsets - start
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    inside = (_LETTER if letters_only else _NO_SPACE)[data]
     before, after = np.zeros(n, bool), np.zeros(n, bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     before[offsets[:-1][offsets[:-1] < n]] = False
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    if stem:
+        ends = np.minimum(ends, starts + stem)
     up, down = _power_tables(n + 1)
     lower = data.astype(np.uint64)
     lower[(data >= 65) & (data <= 90)] += np.uint64(32)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((lower + np.uint64(1)) * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(offsets, starts, "right") - 1
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), rows
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
