@@ -26,6 +26,7 @@ from lotbook.llm.scratch import saved, shared_folder, small_side
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 32 << 20
 FILE_BYTES = 1 << 30
+MOST_TASKS = 20_000      # beyond, a task reads several ranges
 _READ = 1 << 20
 _RECORD = ("record_id string, record_type string, uri string, refers_to string, payload_digest string, "
            "payload_bytes long, payload binary, intact boolean")
@@ -152,7 +153,8 @@ def read_archives(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
 
     splits = files.where("length > 0").select("path", "length", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
-    return splits.repartition("path", "start").mapInArrow(read, _RECORD)
+    tasks = min(MOST_TASKS, max(1, splits.count()))
+    return splits.repartitionByRange(tasks, "path", "start").mapInArrow(read, _RECORD)
 
 
 def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
