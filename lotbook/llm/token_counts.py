@@ -25,7 +25,7 @@ _SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 PRE_TOKEN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
              rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 SPECIAL = "<|endoftext|>"       # one token wherever it stands
-FREQUENT = 300_000              # pre-tokens joined by broadcast, each of at most FREQUENT_CHARS characters
+FREQUENT = 300_000              # about so many pre-tokens at most are joined by broadcast, each of at most FREQUENT_CHARS characters
 FREQUENT_CHARS = 32
 
 
@@ -61,7 +61,10 @@ def token_counted(docs: DataFrame, tokenizer_file: str, limit: int) -> DataFrame
     split = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), pre_tokens(text).alias("pieces"))
     distinct = split.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count("*").alias("times"))
     counts = saved(distinct.mapInArrow(counter, "piece string, times long, tokens long"))
-    frequent = counts.where(F.length("piece") <= FREQUENT_CHARS).orderBy(F.desc("times"), "piece").limit(FREQUENT)
+    short = counts.where(F.length("piece") <= FREQUENT_CHARS)
+    share = min(1.0, FREQUENT / max(1, short.count()))
+    least = short.select(F.percentile_approx("times", 1 - share, 100_000)).first()[0] if share < 1 else 0
+    frequent = short.where(F.col("times") > least)
     per_piece = split.withColumn("row", F.monotonically_increasing_id()).select(
         "row", "doc_id", "n_bytes", F.explode_outer("pieces").alias("piece"))
     known = per_piece.join(F.broadcast(frequent.select("piece", "tokens")), "piece", "left")
