@@ -30,7 +30,7 @@ SIGNATURE_TOKENS = 128
 NODE_ROWS = 2048         # small enough to compare exhaustively; larger nodes branch
 LEVELS = 2               # of further branches; what is still larger is dealt into pieces, anew in each node
 BLOCK_ROWS = 256
-PAIRS_BETWEEN_GROUPS = 8
+FORESTS = 4
 CERTAIN, POSSIBLE = 0.88, 0.62   # estimated likeness: joined without further comparison; worth confirming
 
 _draw = np.random.default_rng(20240229)
@@ -71,8 +71,9 @@ def node_pairs(keys: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> tuple
     """The pairs of one node that are worth confirming, as two arrays of keys.
 
     All members are compared by signature. Members of certain likeness form groups, spanned by one
-    pair per joined member; between two groups, the likeliest pairs stand for the others, since any
-    one of them joins the groups.
+    pair per joined member. Of the pairs between groups, disjoint forests of the likeliest ones stand
+    for the rest: groups fall apart only if all pairs that hold them together in every forest prove
+    too unlike, and the number of pairs grows with the members, not with their square.
     """
     order = np.argsort(keys)
     keys, sizes, tokens = keys[order], sizes[order], tokens[order]
@@ -97,17 +98,35 @@ def node_pairs(keys: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> tuple
                               & (group[a][:, None] != group[b][None, :]))
             unsure.append(np.stack([i + first, j + second], 1))
             likely.append(alike[i, j])
-    pairs, rank = np.concatenate(unsure), -np.concatenate(likely)
-    ends = np.sort(group[pairs], 1)
-    order = np.lexsort((rank, ends[:, 1], ends[:, 0]))
-    order = order[ends[order, 0] != ends[order, 1]]
-    ends = ends[order]
-    later = np.zeros(len(order), bool)
-    later[PAIRS_BETWEEN_GROUPS:] = (ends[PAIRS_BETWEEN_GROUPS:] == ends[:-PAIRS_BETWEEN_GROUPS]).all(1)
-    pairs = np.concatenate([np.array(sure, np.int64).reshape(-1, 2), pairs[order[~later]]])
+    order = np.argsort(-np.concatenate(likely), kind="stable")
+    pairs = np.concatenate([np.array(sure, np.int64).reshape(-1, 2), *spanning_forests(
+        group, np.concatenate(unsure)[order], FORESTS)])
     return keys[pairs[:, 0]], keys[pairs[:, 1]]
 
 
+def spanning_forests(group: np.ndarray, pairs: np.ndarray, forests: int) -> list[np.ndarray]:
+    """Disjoint forests of the first possible pairs, each joining all groups that the pairs left can join."""
+    found = []
+    for _ in range(forests):
+        joined, taken = group.copy(), np.zeros(len(pairs), bool)
+        while True:
+            ends = joined[pairs]
+            open_pairs = np.flatnonzero(ends[:, 0] != ends[:, 1])
+            if not len(open_pairs):
+                break
+            # The first pair of every group; a pair may be the first of both its groups.
+            flat, first = ends[open_pairs].ravel(), np.full(len(group), -1)
+            first[flat[::-1]] = np.arange(len(flat))[::-1] // 2      # of equal places, the last one written stays
+            for k in open_pairs[np.unique(first[first >= 0])]:
+                a, b = joined[pairs[k]]
+                if a != b:
+                    taken[k] = True
+                    joined[joined == b] = a
+        found.append(pairs[taken])
+        pairs = pairs[~taken]
+    return found
+
+
 def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by node; a node may go on in the next batch."""
     def compared(rows: pa.Table) -> pa.RecordBatch:
