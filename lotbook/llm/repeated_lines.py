@@ -4,8 +4,8 @@ Long lines are first broken into sentences. A rolling hash over the hashes of
 neighbouring lines decides where chunks end, so equal passages are cut alike
 wherever they stand. Chunks of several lines whose hash occurs again are
 compared by their bytes with the first occurrence, the one in the document
-with the smallest id, and removed where they are equal, together with equal
-lines around them.
+with the smallest id, and removed where they are equal, together with the
+lines around them that have equal 128-bit digests.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ _MASK = (1 << 64) - 1
 _LINE = re.compile(r"[^\n.!?]*(?:[.!?]+(?=\s)|\n|[.!?]+|$)\s*")
 
 
+def _digest(line: str) -> bytes:
+    return xxhash.xxh3_128_digest(line.encode())
+
+
 def lines_of(text: str) -> list[str]:
     """Lines and sentences with the white space after them; joined, they are the text."""
     return [x for x in _LINE.findall(text) if x]
@@ -69,11 +73,11 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             plain = [x.strip() for x in lines]
             for first, end, key in chunks_of(lines):
                 if first in wanted:
-                    rows.append({"key": key, "owner": owner, "before": plain[max(0, first - 8):first],
-                                 "lines": plain[first:end], "after": plain[end:end + 8]})
+                    rows.append({"key": key, "owner": owner, "before": [_digest(x) for x in plain[max(0, first - 8):first]],
+                                 "lines": plain[first:end], "after": [_digest(x) for x in plain[end:end + 8]]})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
-            ("key", pa.int64()), ("owner", pa.int64()), ("before", pa.list_(pa.string())),
-            ("lines", pa.list_(pa.string())), ("after", pa.list_(pa.string()))]))
+            ("key", pa.int64()), ("owner", pa.int64()), ("before", pa.list_(pa.binary())),
+            ("lines", pa.list_(pa.string())), ("after", pa.list_(pa.binary()))]))
 
 
 def without_passages(text: str, passages: list[dict]) -> tuple[str, int]:
@@ -85,11 +89,11 @@ def without_passages(text: str, passages: list[dict]) -> tuple[str, int]:
         if plain[first:end] != p["lines"]:
             continue
         for line in reversed(p["before"]):
-            if not first or plain[first - 1] != line:
+            if not first or _digest(plain[first - 1]) != line:
                 break
             first -= 1
         for line in p["after"]:
-            if end == len(plain) or plain[end] != line:
+            if end == len(plain) or _digest(plain[end]) != line:
                 break
             end += 1
         gone.update(range(first, end))
@@ -119,7 +123,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     wanted = saved(firsts.groupBy(F.col("row").alias("owner")).agg(F.collect_set("at").alias("wanted")))
     passages = saved(docs.select("text", row.alias("row")).join(small_side(wanted), F.col("row") == F.col("owner"))
                      .select("text", "wanted", "owner").mapInArrow(
-        _passages, "key long, owner long, before array<string>, lines array<string>, after array<string>")
+        _passages, "key long, owner long, before array<binary>, lines array<string>, after array<binary>")
         .join(firsts.select("key", F.col("row").alias("owner")), ["key", "owner"], "left_semi")
         .dropDuplicates(["key"]))
     later = chunks.join(passages, "key").where("row <> owner").groupBy(F.col("row").alias("_row")).agg(
