@@ -32,9 +32,18 @@ CACHED_WORDS = 1_000_000
 
 # Unicode white space, at which the tokenizer always splits.
 _WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+# A comma or full stop after a letter is a pre-token of its own, as it would be after a space.
+_STOP = re.compile("([a-z\xdf-\xf6\xf8-\xff])([.,])(?=[ \n])")
 _words: dict[str, bytes] = {}
 
 
+def _split(text: str) -> list[str]:
+    """Words that the tokenizer gives the same ids alone as in the text; fewer different ones than white space leaves."""
+    if "\u03a3" not in text:       # its lower case depends on the place in Python, not in the tokenizer
+        text = _STOP.sub(r"\1 \2", text if "<|" in text else text.lower())
+    return _WORD.findall(text)
+
+
 def _tokenised(tokenizer: str, window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
@@ -48,7 +57,7 @@ def _tokenised(tokenizer: str, window: int):
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
             for first in range(0, len(texts), 256):
-                split = [_WORD.findall(t or "") for t in texts.slice(first, 256).to_pylist()]
+                split = [_split(t or "") for t in texts.slice(first, 256).to_pylist()]
                 if len(_words) > CACHED_WORDS:
                     _words.clear()
                 new = list({w for words in split for w in words} - _words.keys())
