@@ -463,6 +463,10 @@ def reconcile_closing(opening_entries: DataFrame, flows: DataFrame, stock: DataF
     """
     d = L.as_date(day)
     k4 = match or ["store_no", "contract_no", "goods_id", "tax"]
+    # Stock without a contract or bin is a key like any other; plain equality would never match it.
+    codes, none = [c for c in ("contract_no", "bin_no") if c in k4], F.lit("\x00")
+    opening_entries, flows, stock = (x.withColumns({c: F.coalesce(F.col(c), none) for c in codes})
+                                     for x in (opening_entries, flows, stock))
     o = opening_entries.filter((F.col("entry_type") == "01") & (F.col("biz_date") == F.lit(d))).groupBy(*k4).agg(
         F.min("vendor_id").alias("_ov"), F.sum("qty1").alias("o_qty"), F.sum("amount1").alias("o_amount"),
         F.sum("net1").alias("o_net"), F.sum("fin_amount1").alias("o_fin_amount"), F.sum("fin_net1").alias("o_fin_net"),
@@ -474,6 +478,7 @@ def reconcile_closing(opening_entries: DataFrame, flows: DataFrame, stock: DataF
     s = stock.groupBy(*k4).agg(F.min("vendor_id").alias("_sv"), F.sum("qty").alias("s_qty"),
                                F.sum("amount").alias("s_amount"), F.sum("fin_amount").alias("s_fin_amount"))
     x = o.join(fl, k4, "full_outer").join(s, k4, "full_outer").withColumn("biz_date", F.lit(d))
+    x = x.withColumns({c: F.nullif(F.col(c), none) for c in codes})
     x = x.withColumns({"vendor_id": F.coalesce("_fv", "_ov", "_sv"), "mode": F.coalesce("_fm", "_om", F.lit("1"))})
     zero = F.lit(0)
     c = {f: F.coalesce(F.col(f"s_{f}"), zero) for f in ("qty", "amount", "fin_amount")}

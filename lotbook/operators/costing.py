@@ -366,6 +366,14 @@ def new_lots(slices: DataFrame, day, move_type: str = "3") -> DataFrame:
                     F.lit(None).cast("string").alias("record_no"))
 
 
+def return_lots(slices: DataFrame, day) -> DataFrame:
+    """Customer-return lots a run opens, sized by all that was returned into them; the run's deltas make it available."""
+    held = slices.groupBy("lot_id").agg(F.sum("qty").cast(QTY).alias("lot_qty"),
+                                        F.sum(r2(F.col("qty") * F.col("price"))).cast(MONEY).alias("amount"))
+    opened = new_lots(slices, day, move_type="10")
+    return opened.drop("lot_qty", "amount").join(held, "lot_id").select(*opened.columns)
+
+
 def lot_balances(lots: DataFrame, deltas: DataFrame, opened: DataFrame) -> DataFrame:
     """Lots after a run: the old lots and the newly opened ones, each plus its deltas."""
     base = lots.unionByName(opened.select(*lots.columns))
@@ -463,7 +471,10 @@ def cost_returns(demand: DataFrame, lots: DataFrame, defaults: DataFrame) -> Dat
         F.when(new, F.col("_dc")).otherwise(F.col("_c")).alias("contract_no"),
         F.when(new, F.coalesce("_dm", F.lit("1"))).otherwise(F.coalesce("_m", F.lit("1"))).alias("mode"),
         F.when(new, F.coalesce("_dt", F.lit(1))).otherwise(F.col("_t")).cast(TAX).alias("tax"),
-        F.when(new, F.coalesce("_dp", F.lit(0))).otherwise(F.col("_rp")).cast(UNIT_COST).alias("price"),
+        # An agency default is the vendor's commission, not a price.
+        F.when(new & (F.col("_dm") == "6") & (F.col("_dp") < 1),
+               r4(div(F.col("open_amount") * (F.lit(1) - F.col("_dp")), F.col("open_qty"))))
+        .when(new, F.coalesce("_dp", F.lit(0))).otherwise(F.col("_rp")).cast(UNIT_COST).alias("price"),
         F.when(new, F.lit(None)).otherwise(F.col("_p2")).cast(UNIT_COST).alias("price2"),
         F.lit(None).cast("decimal(12,6)").alias("ratio"), F.lit(False).alias("provisional"),
         F.when(new & (F.col("demand_id") == F.col("_first")), F.lit(0)).otherwise(F.lit(1)).alias("kind"))

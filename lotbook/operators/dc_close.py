@@ -173,7 +173,8 @@ def close_range(t, first, last, closing: str = "auto") -> DataFrame:
     recovered = L.dc_cost_recovery(t.movements, t.lots, t.stores, last)
     moves = prepare_movements(t.movements, t.stores, days, recovered)
     docs = t.get("transfer_docs")
-    ent = movement_entries(moves, t.demand, docs).checkpoint()
+    returned = customer_return_entries(moves, t.demand, docs, t.get("wholesale_lines"))
+    ent = movement_entries(moves, t.demand, docs).unionByName(returned).checkpoint()
     flows = C.day_flows(ent, DK, DC_FLOW)
     if prior is not None:
         flows = flows.unionByName(prior.select(*flows.columns))
@@ -190,7 +191,6 @@ def close_range(t, first, last, closing: str = "auto") -> DataFrame:
             match=["store_no", "contract_no", "goods_id", "tax", "bin_no"]))
     day_moves = moves.filter(F.col("biz_date") >= F.lit(first))
     parts = [ent.filter((F.col("biz_date") >= F.lit(first)) & (F.col("biz_date") <= F.lit(last))), balances,
-             customer_return_entries(day_moves, t.demand, docs, t.get("wholesale_lines")),
              reason_entries(day_moves, t.demand, t.get("adjustment_docs"))]
     out = parts[0]
     for p in parts[1:]:

@@ -56,8 +56,10 @@ def sale_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF, lines: DataFrame | None =
         "lots": lots_after,
         "lot_log": C.lot_audit_log(slices, t.get("lot_log"), day),
         "stock_accounts": C.stock_account_refresh(lots_after, slices),
-        "closed_demand": costed.select("demand_id").distinct().withColumns(
-            {"open_qty": F.lit(0).cast("decimal(14,3)"), "open_amount": F.lit(0).cast("decimal(14,2)")}),
+        # What could not be costed stays open (signed as stock) and is listed under "blocked".
+        "closed_demand": costed.groupBy("demand_id").agg(*[
+            F.sum(F.when(F.col("blocked"), -F.col(c)).otherwise(0)).cast(kind).alias(f"open_{c}")
+            for c, kind in (("qty", "decimal(14,3)"), ("amount", "decimal(14,2)"))]),
     }
 
 
@@ -67,13 +69,16 @@ def return_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF, lines: DataFrame | None
     if lines is None:
         lines = C.demand_lines(t.demand, t.receipts, t.receipt_lines)
     slices = C.cost_returns(t.demand, t.lots, _defaults(t)).checkpoint()
-    opened = C.new_lots(slices, day, move_type="10")
+    slices = slices.drop("discount").join(lines.select("demand_id", "discount"), "demand_id", "left")
+    opened = C.return_lots(slices, day)
     deltas = C.lot_deltas(slices, direction=1)
     lots_after = C.lot_balances(t.lots, deltas, opened)
     return {
         "slices": slices,
         "movements": C.movement_journal(slices, t.movements, day, as_of, move_type="10", sign=1),
-        "cost_lines": C.sale_cost_lines(slices, lines, t.cost_lines, day, sign=-1),
+        # Returns carry no second cost.
+        "cost_lines": C.sale_cost_lines(slices, lines, t.cost_lines, day, sign=-1).withColumn(
+            "cost2", F.lit(None).cast("decimal(14,2)")),
         "new_lots": opened,
         "lots": lots_after,
         "lot_log": C.lot_audit_log(slices, t.get("lot_log"), day, move_type="10", direction=1),
@@ -151,7 +156,8 @@ def run_sale_costing(spark: SparkSession, tables_dir: str, out_dir: str, run_id:
 
 def return_new_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return lots opened at the default cost where no existing lot can take a return."""
-    return return_run(Tables(spark, tables_dir))["new_lots"]
+    run = return_run(Tables(spark, tables_dir))
+    return run["lots"].join(run["new_lots"].select("lot_id"), "lot_id", "left_semi").select(*run["lots"].columns)
 
 
 def return_costing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
