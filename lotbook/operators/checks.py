@@ -101,7 +101,7 @@ def check_store_close(entries: DataFrame, concession_sales: DataFrame, settlemen
 def check_dc_close(movements: DataFrame, lots: DataFrame, stores: DataFrame, day,
                    dc_ledger: DataFrame | None = None, run_log: DataFrame | None = None) -> DataFrame:
     """DC close problems: the day's DC movements or non-empty DC lots without a bin; and, when
-    the published DC ledger is given, yesterday's ledger missing with no success record either."""
+    earlier closes are known from the published ledger or the log, no close of the day before."""
     dd = L.as_date(day)
     m = L.dc_movements(movements, stores, dd)
     out = [_v(m.filter(_blank(F.col("bin_no"))), "DC movement without bin", F.col("movement_id"),
@@ -110,14 +110,16 @@ def check_dc_close(movements: DataFrame, lots: DataFrame, stores: DataFrame, day
           .filter((L.lot_balance() != 0) & _blank(F.col("bin_no"))))
     out.append(_v(lt, "DC lot without bin", F.col("lot_id"), F.concat(F.lit("balance "),
                                                                          L.lot_balance().cast("string"))))
-    if dc_ledger is not None:
-        prev = dd - dt.timedelta(days=1)
-        has_any = dc_ledger.limit(1).count() > 0
-        has_prev = dc_ledger.filter(F.col("biz_date") == F.lit(prev)).limit(1).count() > 0
-        logged = run_log is not None and run_log.filter(F.col("run_date") == F.lit(prev)).limit(1).count() > 0
-        if has_any and not has_prev and not logged:
-            miss = movements.sparkSession.createDataFrame([(None, None)], "store_no string, goods_id bigint")
-            out.append(_v(miss, "previous DC ledger missing", F.lit(None), F.lit(prev.isoformat())))
+    prev = F.lit(dd - dt.timedelta(days=1))
+    closed = [x.select(F.col(c).alias("_closed")).filter(F.col("_closed") <= prev) for x, c in (
+        (dc_ledger, "biz_date"), (None if run_log is None else run_log.filter("step = 'dc_close'"), "run_date"))
+        if x is not None]
+    latest = [x.agg(F.max("_closed")).first()[0] for x in closed]
+    latest = max((x for x in latest if x), default=None)
+    if latest is not None and latest < dd - dt.timedelta(days=1):
+        miss = movements.sparkSession.range(1).select(F.lit(None).cast("string").alias("store_no"),
+                                                      F.lit(None).cast("bigint").alias("goods_id"))
+        out.append(_v(miss, "previous DC close missing", F.lit(None), F.lit(f"last closed {latest}")))
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)

@@ -244,23 +244,28 @@ def reason_entries(moves: DataFrame, demand: DataFrame, adjustment_docs: DataFra
     return fold(e)
 
 
-def concession_entries(cost_lines: DataFrame, receipts: DataFrame, settlements: DataFrame, day,
-                       last=None) -> DataFrame:
+def concession_entries(cost_lines: DataFrame, receipts: DataFrame, settlements: DataFrame,
+                       vendor_terms: DataFrame, day, last=None) -> DataFrame:
     """Concession and counter sales of receipts processed on ``day`` (or on each day to ``last``).
 
-    Sums mode 2 and 3 cost lines per day, key and mode. Where a store, vendor
+    Lines without a commission ratio are costed anew at the vendor's nominal
+    commission. Sums mode 2 and 3 cost lines per day, key and mode. Where a store, vendor
     and goods has exactly one such group that day, the vendor settlements of
     that contract give the cost. Posts sales (02) and an equal purchase (04.1)
     so stock nets to zero; nets are rounded after summing and financial
     amounts are zero.
     """
-    from lotbook.operators.intake import distinct_receipts
+    from lotbook.operators.intake import commission_cost, distinct_receipts
     first = L.as_date(day)
     last = L.as_date(last) if last is not None else first
     r = distinct_receipts(receipts, _in_range(F.col("processed_date"), first, last)).select(
         "receipt_id", code("store_no").alias("store_no"), F.col("processed_date").alias("biz_date"))
     cl = (cost_lines.filter(F.col("mode").isin("2", "3")).drop("store_no", "biz_date")
           .withColumn("contract_no", code("contract_no")).join(r, "receipt_id", "inner"))
+    vt = (vendor_terms.select(code("store_no").alias("store_no"), "goods_id", "vendor_id", "nominal_pct")
+          .dropDuplicates(["store_no", "goods_id", "vendor_id"]))
+    repaired = F.when(F.col("ratio").isNull(), commission_cost(F.col("amount"), F.col("nominal_pct")))
+    cl = cl.join(vt, ["store_no", "goods_id", "vendor_id"], "left").withColumn("cost", F.coalesce(repaired, "cost"))
     g = cl.groupBy("biz_date", *K, "mode").agg(F.sum("qty").cast(QTY).alias("qty"),
                                                F.sum("amount").cast(MONEY).alias("amount"),
                                                F.sum("cost").cast(MONEY).alias("cost"))
@@ -302,33 +307,38 @@ def group_sale_entries(cost_lines: DataFrame, receipts: DataFrame, day, last=Non
         "sale_price", F.col("sale_price").cast(MONEY)))
 
 
-def rebate_entries(rebates: DataFrame, goods: DataFrame, contracts: DataFrame, store_goods: DataFrame,
-                   day, last=None) -> DataFrame:
-    """Unposted promotion rebates negated into 31.1 per paper.
+def rebate_sums(rebates: DataFrame, goods: DataFrame, contracts: DataFrame, store_goods: DataFrame,
+                day, last=None) -> DataFrame:
+    """Unposted promotion rebates, negated and summed per paper and key, at the goods' sales tax.
 
     A close posts the rebates updated in the ten days before it (or later);
-    over a range of days each posts on the first close that takes it.
+    over a range of days each posts on the first close that takes it. Rebates
+    of unknown goods are left out; without a sales tax, tax and net are null.
     """
     first = L.as_date(day)
     last = L.as_date(last) if last is not None else first
     upd = F.to_date("updated_at")
     r = rebates.filter(~bit_set("tag", REBATE_POSTED) & (upd >= F.date_sub(F.lit(first), 10)))
     post = F.least(F.greatest(upd, F.lit(first)), F.lit(last))
-    r = r.select(post.alias("biz_date"), code("store_no").alias("store_no"), "paper_no", "goods_id", "vendor_id",
-                 code("contract_no").alias("contract_no"), "qty", "fee")
-    g = goods.select("goods_id", F.col("sale_tax_pct"), F.col("sale_price").alias("_gp")).dropDuplicates(["goods_id"])
-    c = contracts.select(code("contract_no").alias("contract_no"), F.col("mode").alias("mode")).dropDuplicates(
-        ["contract_no"])
+    r = r.select(post.alias("biz_date"), code("paper_no").alias("paper_no"), code("store_no").alias("store_no"),
+                 "goods_id", "vendor_id", code("contract_no").alias("contract_no"), "qty", "fee")
+    g = goods.select("goods_id", "sale_tax_pct", F.col("sale_price").alias("_gp")).dropDuplicates(["goods_id"])
+    c = contracts.select(code("contract_no").alias("contract_no"), "mode").dropDuplicates(["contract_no"])
     sg = store_goods.select(code("store_no").alias("store_no"), "goods_id",
                             F.col("sale_price").alias("_sp")).dropDuplicates(["store_no", "goods_id"])
-    x = (r.groupBy("biz_date", "store_no", "paper_no", "goods_id", "vendor_id", "contract_no")
-         .agg(F.sum("qty").alias("qty"), F.sum("fee").alias("fee"))
-         .join(g, "goods_id", "left").join(c, "contract_no", "left").join(sg, ["store_no", "goods_id"], "left"))
-    x = x.withColumns({"tax": (F.lit(1) + F.coalesce(F.col("sale_tax_pct"), F.lit(0)) / 100).cast(TAX),
-                       "sale_price": F.coalesce("_sp", "_gp").cast(MONEY)})
-    rules = [(F.lit(True), entry("31", 1, {"qty": -F.col("qty"), "amount": -F.col("fee"),
-                                            "net": net(-F.col("fee"), F.col("tax"))}))]
-    return fold(expand(x, rules, MOVE_COLUMNS + ["sale_price"]))
+    x = (r.groupBy("biz_date", "paper_no", "store_no", "goods_id", "vendor_id", "contract_no")
+         .agg((-F.sum("qty")).cast(QTY).alias("qty"), (-F.sum("fee")).cast(MONEY).alias("amount"))
+         .join(g, "goods_id").join(c, "contract_no", "left").join(sg, ["store_no", "goods_id"], "left"))
+    x = x.withColumns({"tax": (F.lit(1) + F.col("sale_tax_pct") / 100).cast(TAX),
+                       "mode": F.coalesce("mode", F.lit("1")), "sale_price": F.coalesce("_sp", "_gp").cast(MONEY)})
+    return x.select("biz_date", "paper_no", "store_no", "goods_id", "vendor_id", "contract_no", "qty", "amount",
+                    net(F.col("amount"), F.col("tax")).alias("net"), "tax", "mode", "sale_price")
+
+
+def rebate_entries(sums: DataFrame) -> DataFrame:
+    """Summed rebates (:func:`rebate_sums`) as ledger entries 31.1."""
+    rules = [(F.lit(True), entry("31", 1, {c: F.col(c) for c in ("qty", "amount", "net")}))]
+    return fold(expand(sums, rules, MOVE_COLUMNS + ["sale_price"]))
 
 
 # ---------------------------------------------------------------- opening and closing
@@ -510,57 +520,59 @@ def valuation_with_fin(lots: DataFrame, stores: DataFrame, vendor_terms: DataFra
 
 # ---------------------------------------------------------------- attributes and the ledger
 
-def active_discounts(discounts: DataFrame, discount_stores: DataFrame, discount_goods: DataFrame,
-                     discount_groups: DataFrame, day) -> DataFrame:
-    """The promotion in force per store and goods on ``day``.
+def active_discounts(discounts: DataFrame, day, last=None) -> DataFrame:
+    """The promotion in force per store and goods on ``day``, or on each day to ``last``.
 
-    Papers covering the day that are in force (tag & 3 = 2) or were cancelled
-    that day. Listed prices (types 1, 3) or r2(amount / qty) (type 2); type 3
-    papers get the suffix 'D'. The latest confirmed paper wins per store and
-    goods; ties merge to the highest paper and end, the lowest type, start and price.
+    A row of ``discounts`` offers one goods of a paper in every store it lists.
+    Papers covering the day count if they are in force (tag & 3 = 2) or were
+    cancelled that day. The price is the listed one, for several at one amount
+    (type 2) r2(amount / qty); papers of mixed groups (type 3) get the suffix
+    'D'. The latest confirmed paper wins per store and goods; ties merge to the
+    highest paper and end, and the lowest type, start and price.
     """
-    d = F.lit(L.as_date(day))
-    p = discounts.filter((F.col("begin_date") <= d) & (F.col("end_date") >= d)
-                         & ((F.col("tag").bitwiseAND(3) == 2) | (F.to_date("updated_at") == d)))
-    goods_price = discount_goods.select("paper_no", "goods_id", F.col("price"), F.col("qty"), F.col("amount"))
-    groups = discount_groups.select("paper_no", "goods_id", "price", F.lit(None).cast(QTY).alias("qty"),
-                                    F.lit(None).cast(MONEY).alias("amount"))
-    lines = goods_price.unionByName(groups)
-    x = (p.join(discount_stores.select("paper_no", code("store_no").alias("store_no")), "paper_no")
-         .join(lines, "paper_no"))
-    price = F.when(F.col("discount_type") == 2, r2(div(F.col("amount"), F.col("qty")))).otherwise(F.col("price"))
-    paper = F.when(F.col("discount_type") == 3, F.concat(F.col("paper_no"), F.lit("D"))).otherwise(F.col("paper_no"))
-    x = x.select("store_no", "goods_id", paper.alias("paper_no"), "discount_type", "begin_date", "end_date",
-                 "confirmed_at", price.cast(MONEY).alias("price"))
-    latest = Window.partitionBy("store_no", "goods_id")
-    x = (x.withColumn("_latest", F.max("confirmed_at").over(latest))
-         .filter(F.col("confirmed_at") == F.col("_latest")).drop("_latest"))
-    return x.groupBy("store_no", "goods_id").agg(
-        F.max("paper_no").alias("paper_no"), F.max("end_date").alias("end_date"),
-        F.min("discount_type").alias("discount_type"), F.min("begin_date").alias("begin_date"),
-        F.min("price").alias("price"))
-
-
-def enrich(entries: DataFrame, goods: DataFrame, contracts: DataFrame, store_goods: DataFrame,
-           day_prices: DataFrame, discounts: DataFrame) -> DataFrame:
+    first = L.as_date(day)
+    last = L.as_date(last) if last is not None else first
+    in_force = F.col("tag").bitwiseAND(3) == 2
+    p = discounts.filter((F.col("begin_date") <= F.lit(last)) & (F.col("end_date") >= F.lit(first))
+                         & (F.col("begin_date") <= F.col("end_date")) & (in_force | bit_set("tag", 1)))
+    days = F.when(in_force, F.sequence(F.greatest("begin_date", F.lit(first)), F.least("end_date", F.lit(last)))
+                  ).otherwise(F.array(F.to_date("updated_at")))
+    kind, paper = code("dis_type"), code("paper_no")
+    x = p.select(
+        F.explode(days).alias("biz_date"), "stores", "goods_id",
+        F.when(kind == "3", F.concat(paper, F.lit("D"))).otherwise(paper).alias("paper_no"), kind.alias("dis_type"),
+        "begin_date", "end_date", "confirmed_date",
+        F.when(kind == "2", r2(div(F.col("amount"), F.col("qty")))).otherwise(F.col("price")).cast(MONEY).alias("price"))
+    x = x.filter(_in_range(F.col("biz_date"), first, last)
+                 & (F.col("biz_date") >= F.col("begin_date")) & (F.col("biz_date") <= F.col("end_date")))
+    x = x.withColumn("store_no", F.explode(F.transform("stores", code))).drop("stores").filter(F.col("store_no").isNotNull())
+    key = ["biz_date", "store_no", "goods_id"]
+    # One row per confirmation day first, so that the latest is found without a window.
+    x = x.groupBy(*key, "confirmed_date").agg(
+        F.max("paper_no").alias("paper_no"), F.min("dis_type").alias("dis_type"), F.min("begin_date").alias("begin_date"),
+        F.max("end_date").alias("end_date"), F.min("price").alias("price"))
+    columns = ["paper_no", "dis_type", "begin_date", "end_date", "confirmed_date", "price"]
+    return x.groupBy(*key).agg(F.max_by(F.struct(*columns), "confirmed_date").alias("_d")).select(*key, "_d.*")
+
+
+def enrich(entries: DataFrame, goods: DataFrame, contracts: DataFrame, day_prices: DataFrame,
+           discounts: DataFrame) -> DataFrame:
     """Category from goods; mode from business-type B contracts; price from day prices, else the
-    entry's, the store's, the goods', else 1.01; promotion type from day prices, else 17 if discounted."""
+    entry's, the goods', else 1.01; promotion type from day prices, else 17 if discounted."""
     g = goods.select("goods_id", code("category_no").alias("category_no"),
                      F.col("sale_price").alias("_gp")).dropDuplicates(["goods_id"])
     c = (contracts.filter(F.col("business_type") == "B")
          .select(code("contract_no").alias("contract_no"), F.col("mode").alias("_cm")).dropDuplicates(["contract_no"]))
-    sg = store_goods.select(code("store_no").alias("store_no"), "goods_id",
-                            F.col("sale_price").alias("_sp")).dropDuplicates(["store_no", "goods_id"])
     dp = day_prices.select(code("store_no").alias("store_no"), "goods_id", F.col("sale_price").alias("_dp"),
                            F.col("promo_type").alias("_pt")).dropDuplicates(["store_no", "goods_id"])
-    disc = discounts.select("store_no", "goods_id", F.lit(True).alias("_disc"))
+    disc = discounts.select("biz_date", "store_no", "goods_id", F.lit(True).alias("_disc"))
     x = (entries.join(g, "goods_id", "left").join(c, "contract_no", "left")
-         .join(sg, ["store_no", "goods_id"], "left").join(dp, ["store_no", "goods_id"], "left")
-         .join(disc, ["store_no", "goods_id"], "left"))
-    price = F.coalesce("_dp", "sale_price", "_sp", "_gp", F.lit(DEFAULT_SALE_PRICE).cast(MONEY)).cast(MONEY)
+         .join(dp, ["store_no", "goods_id"], "left")
+         .join(disc, ["biz_date", "store_no", "goods_id"], "left"))
+    price = F.coalesce("_dp", "sale_price", "_gp", F.lit(DEFAULT_SALE_PRICE).cast(MONEY)).cast(MONEY)
     promo = F.coalesce(F.col("_pt"), F.when(F.col("_disc"), F.lit(DISCOUNTED_PROMO)))
     return x.withColumns({"mode": F.coalesce("_cm", "mode"), "sale_price": price, "promo_type": promo}).drop(
-        "_gp", "_cm", "_sp", "_dp", "_pt", "_disc")
+        "_gp", "_cm", "_dp", "_pt", "_disc")
 
 
 # ---------------------------------------------------------------- the close of a range of days
@@ -597,7 +609,7 @@ def prior_closing(ledger: DataFrame, day, key: list[str] = K) -> DataFrame | Non
         F.min("mode").alias("mode")).withColumn("biz_date", F.lit(prev))
 
 
-def close_range(t, first, last, closing: str = "auto") -> DataFrame:
+def close_range(t, first, last, closing: str = "auto", as_of: dt.datetime | None = None) -> DataFrame:
     """The store ledger of every day in [first, last], each day's closing the next day's opening.
 
     ``t`` is a :class:`lotbook.sources.tables.Tables`. ``closing`` is
@@ -606,7 +618,9 @@ def close_range(t, first, last, closing: str = "auto") -> DataFrame:
     when any store has a movement after ``last``, else reconcile. When the
     folder holds the published ``ledger`` with the day before ``first``, its
     closing opens the range and only the range's movements are read;
-    otherwise openings are the running flows of the whole journal.
+    otherwise openings are the running flows of the whole journal. A close that
+    runs (``as_of``, by default now) on its own day or early the next morning
+    values lots at their supplier's current tax.
     """
     first, last = L.as_date(first), L.as_date(last)
     prior = prior_closing(t.ledger, first) if t.has("ledger") else None
@@ -625,20 +639,20 @@ def close_range(t, first, last, closing: str = "auto") -> DataFrame:
                  .join(L.dc_sites(t.stores, live_only=False), "store_no", "left_anti").limit(1).count())
         closing = "rollforward" if later else "reconcile"
     if closing == "reconcile":
-        stock = valuation_with_fin(t.lots, t.stores, t.vendor_terms)
+        lots = L.lot_tax_sync(t.lots, t.vendor_terms, last, as_of or dt.datetime.now(dt.timezone.utc))
+        stock = valuation_with_fin(lots, t.stores, t.vendor_terms)
         balances = _reconciled(balances, flows, stock, last)
     day_moves = moves.filter(F.col("biz_date") >= F.lit(first))
     memo = reason_entries(day_moves, t.demand, t.get("adjustment_docs"))
     parts = [ent.filter(_in_range(F.col("biz_date"), first, last)), balances, memo]
-    parts.append(concession_entries(t.cost_lines, t.receipts, t.get("settlements"), first, last))
+    parts.append(concession_entries(t.cost_lines, t.receipts, t.get("settlements"), t.vendor_terms, first, last))
     parts.append(group_sale_entries(t.cost_lines, t.receipts, first, last))
-    parts.append(rebate_entries(t.get("rebates"), t.goods, t.contracts, t.store_goods, first, last))
+    parts.append(rebate_entries(rebate_sums(t.get("rebates"), t.goods, t.contracts, t.store_goods, first, last)))
     entries = parts[0]
     for p in parts[1:]:
         entries = entries.unionByName(p)
-    disc = active_discounts(t.get("discounts"), t.get("discount_stores"), t.get("discount_goods"),
-                            t.get("discount_groups"), last)
-    enriched = enrich(entries, t.goods, t.contracts, t.store_goods, t.get("day_prices"), disc)
+    disc = active_discounts(t.get("discounts"), first, last)
+    enriched = enrich(entries, t.goods, t.contracts, t.get("day_prices"), disc)
     rc = range_receipt_counts(t.receipts, t.receipt_lines, first, last)
     return sum_ledger_by_day(enriched, rc)
 

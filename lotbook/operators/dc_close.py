@@ -49,11 +49,12 @@ def prepare_movements(movements: DataFrame, stores: DataFrame, days: Column,
 
 
 def customer_return_demand(demand: DataFrame, transfer_docs: DataFrame) -> DataFrame:
-    """Demand whose paper is a sales-return transfer document of its DC, with that paper."""
+    """Demand whose paper is a sales-return transfer document of its DC, with its wholesale order."""
     docs = (transfer_docs.filter(F.col("doc_type") == SALES_RETURN_DOC)
-            .select(code("to_store_no").alias("store_no"), F.col("paper_no")).distinct())
+            .select(code("to_store_no").alias("store_no"), "paper_no", "order_no")
+            .groupBy("store_no", "paper_no").agg(F.min("order_no").alias("order_no")))
     d = demand.select("demand_id", code("store_no").alias("store_no"), "paper_no")
-    return d.join(docs, ["store_no", "paper_no"], "left_semi")
+    return d.join(docs, ["store_no", "paper_no"])
 
 
 def with_values(moves: DataFrame) -> DataFrame:
@@ -117,15 +118,15 @@ def movement_entries(moves: DataFrame, demand: DataFrame, transfer_docs: DataFra
 def customer_return_entries(moves: DataFrame, demand: DataFrame, transfer_docs: DataFrame,
                             wholesale_lines: DataFrame) -> DataFrame:
     """Customer returns to a DC (type 4 on a sales-return document): negated into sales (02) and
-    into customer returns (22). Revenue is r2(wholesale qty x deal price) of the paper's goods;
-    a paper's whole revenue lands on each of its movements."""
+    into customer returns (22). Revenue is r2(qty x deal price) of the goods on the wholesale
+    order; an order's whole revenue lands on each of its movements."""
     cr = customer_return_demand(demand, transfer_docs)
-    w = (wholesale_lines.select(code("store_no").alias("store_no"), "paper_no", "goods_id",
+    w = (wholesale_lines.select(code("store_no").alias("store_no"), "order_no", "goods_id",
                                 F.round(F.col("qty") * F.col("deal_price"), 2).alias("_rev"))
-         .groupBy("store_no", "paper_no", "goods_id").agg(F.sum("_rev").cast(MONEY).alias("_rev")))
+         .groupBy("store_no", "order_no", "goods_id").agg(F.sum("_rev").cast(MONEY).alias("_rev")))
     m = (with_values(moves.filter(_type("4") & (F.col("kind") < 2)))
-         .join(cr.select("demand_id", "paper_no"), "demand_id", "inner")
-         .join(w, ["store_no", "paper_no", "goods_id"], "left"))
+         .join(cr.select("demand_id", "order_no"), "demand_id", "inner")
+         .join(w, ["store_no", "order_no", "goods_id"], "left"))
     rev = F.coalesce(F.col("_rev"), F.lit(0)).cast(MONEY)
     neg = {"qty": -F.col("qty"), "amount": -rev, "net": -net(rev, F.col("tax"))}
     cost = _v("v", -1)

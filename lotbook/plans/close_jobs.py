@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotbook.operators import close as C
 from lotbook.operators import ledger as L
+from lotbook.plans.sqltext import div_round, m2, net, q3
 from lotbook.sources.tables import Tables
 
 CLOSE_DAY = dt.date(2026, 12, 15)
@@ -78,7 +79,7 @@ def closing_reconcile(spark: SparkSession, tables_dir: str, day=CLOSE_DAY) -> Da
 def ledger_concessions(spark: SparkSession, tables_dir: str, day=CLOSE_DAY) -> DataFrame:
     """Concession sales of the day (02) with an equal purchase (04.1)."""
     t = Tables(spark, tables_dir)
-    return C.concession_entries(t.cost_lines, t.receipts, t.get("settlements"), day)
+    return C.concession_entries(t.cost_lines, t.receipts, t.get("settlements"), t.vendor_terms, day)
 
 
 def ledger_adjustment_reasons(spark: SparkSession, tables_dir: str, day=CLOSE_DAY) -> DataFrame:
@@ -89,24 +90,53 @@ def ledger_adjustment_reasons(spark: SparkSession, tables_dir: str, day=CLOSE_DA
 
 
 def ledger_rebates(spark: SparkSession, tables_dir: str, day=CLOSE_DAY) -> DataFrame:
-    """Unposted promotion rebates of the last ten days, negated into 31.1."""
+    """Unposted promotion rebates per paper, as the close of the day posts them (31.1)."""
     t = Tables(spark, tables_dir)
-    return C.rebate_entries(t.get("rebates"), t.goods, t.contracts, t.store_goods, day)
+    return C.rebate_sums(t.get("rebates"), t.goods, t.contracts, t.store_goods, day).drop("biz_date").select(
+        "paper_no", "store_no", "goods_id", "vendor_id", "contract_no", "qty", "amount", "net", "tax", "mode",
+        "sale_price")
+
+
+LEDGER_REBATES_SQL = f"""
+WITH r AS (SELECT rtrim(paper_no) AS paper_no, rtrim(store_no) AS store_no, goods_id, vendor_id,
+                  rtrim(contract_no) AS contract_no, {q3('-sum(qty)')} AS qty, {m2('-sum(fee)')} AS amount
+           FROM rebates WHERE (tag & 16) = 0 AND updated_at >= TIMESTAMPTZ '2026-12-05 00:00:00+00'
+           GROUP BY ALL),
+g AS (SELECT goods_id, min(sale_price) AS gp, CAST(1 + min(sale_tax_pct) * 0.01 AS DECIMAL(8,5)) AS tax
+      FROM goods GROUP BY goods_id),
+c AS (SELECT rtrim(contract_no) AS contract_no, min(mode) AS mode FROM contracts GROUP BY ALL),
+sg AS (SELECT rtrim(store_no) AS store_no, goods_id, min(sale_price) AS sp FROM store_goods GROUP BY ALL)
+SELECT r.*, {net('r.amount', 'g.tax')} AS net, g.tax, coalesce(c.mode, '1') AS mode, coalesce(sg.sp, g.gp) AS sale_price
+FROM r JOIN g USING (goods_id) LEFT JOIN c ON c.contract_no = r.contract_no
+LEFT JOIN sg ON sg.store_no = r.store_no AND sg.goods_id = r.goods_id
+"""
 
 
 def active_discounts(spark: SparkSession, tables_dir: str, day=CLOSE_DAY) -> DataFrame:
     """The promotion in force per store and goods on the day."""
-    t = Tables(spark, tables_dir)
-    return C.active_discounts(t.get("discounts"), t.get("discount_stores"), t.get("discount_goods"),
-                              t.get("discount_groups"), day)
+    return C.active_discounts(Tables(spark, tables_dir).get("discounts"), day).drop("biz_date")
+
+
+ACTIVE_DISCOUNTS_SQL = f"""
+WITH x AS (SELECT rtrim(unnest(stores)) AS store_no, goods_id, rtrim(dis_type) AS dis_type,
+                  rtrim(paper_no) || CASE WHEN rtrim(dis_type) = '3' THEN 'D' ELSE '' END AS paper_no,
+                  begin_date, end_date, confirmed_date,
+                  CASE WHEN rtrim(dis_type) = '2' THEN {div_round('amount', 2, 'qty', 3, 2)} ELSE price END AS price
+           FROM discounts
+           WHERE DATE '2026-12-15' BETWEEN begin_date AND end_date AND ((tag & 3) = 2 OR (
+                 (tag & 1) = 1 AND CAST(timezone('UTC', updated_at) AS DATE) = DATE '2026-12-15')))
+SELECT store_no, goods_id, max(paper_no) AS paper_no, min(dis_type) AS dis_type, min(begin_date) AS begin_date,
+       max(end_date) AS end_date, confirmed_date, {m2('min(price)')} AS price
+FROM (SELECT *, max(confirmed_date) OVER (PARTITION BY store_no, goods_id) AS latest FROM x WHERE store_no IS NOT NULL)
+WHERE confirmed_date = latest GROUP BY store_no, goods_id, confirmed_date
+"""
 
 
 def ledger_enrich(spark: SparkSession, tables_dir: str, day=CLOSE_DAY) -> DataFrame:
     """The day's posting entries with category, contract mode, sale price and promotion type."""
     t = Tables(spark, tables_dir)
-    disc = C.active_discounts(t.get("discounts"), t.get("discount_stores"), t.get("discount_goods"),
-                              t.get("discount_groups"), day)
-    return C.enrich(_day_entries(t, day), t.goods, t.contracts, t.store_goods, t.get("day_prices"), disc)
+    disc = C.active_discounts(t.get("discounts"), day)
+    return C.enrich(_day_entries(t, day), t.goods, t.contracts, t.get("day_prices"), disc)
 
 
 def publish_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -239,7 +239,11 @@ t7 AS (SELECT sg.store_no, sg.goods_id, {_TERMS.format(p='coalesce(g.sale_price,
               t='CASE WHEN g.sale_price IS NOT NULL THEN 1 + coalesce(g.sale_tax_pct, 0) * 0.01 ELSE 1 END',
               v='999999', c="'999901'", m="'1'", tier=7)}
        FROM sg LEFT JOIN goods g ON g.goods_id = sg.goods_id),
-hits AS (SELECT * FROM t2 UNION ALL SELECT * FROM t3 UNION ALL SELECT * FROM t4 UNION ALL SELECT * FROM t5
+t1 AS (SELECT DISTINCT ON (rtrim(store_no), goods_id) rtrim(store_no) AS store_no, goods_id,
+              {_TERMS.format(p='last_cost', t='last_tax', v='last_vendor_id', c='rtrim(last_contract_no)', m='last_mode', tier=1)}
+       FROM stock_accounts WHERE last_cost IS NOT NULL),
+hits AS (SELECT t1.* FROM t1 SEMI JOIN sg ON sg.store_no = t1.store_no AND sg.goods_id = t1.goods_id UNION ALL
+         SELECT * FROM t2 UNION ALL SELECT * FROM t3 UNION ALL SELECT * FROM t4 UNION ALL SELECT * FROM t5
          UNION ALL SELECT * FROM t6 UNION ALL SELECT * FROM t7)
 SELECT store_no, goods_id, price, tax, vendor_id, contract_no, mode, tier
 FROM (SELECT *, row_number() OVER (PARTITION BY store_no, goods_id ORDER BY tier) AS rn FROM hits) WHERE rn = 1

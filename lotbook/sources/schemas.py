@@ -73,30 +73,33 @@ SCHEMAS: dict[str, str] = {
     "last_costs": _ddl("store_no string", "goods_id bigint", f"price {_P}", f"tax {_T}",
                        "vendor_id bigint", "contract_no string", "mode string",
                        "parent_id bigint"),
-    "stock_accounts": _ddl("store_no string", "goods_id bigint", f"qty {_Q}",
-                           "amount decimal(16,2)", "net_amount decimal(16,2)",
-                           "cost decimal(16,2)", "net_cost decimal(16,2)", f"avg_cost {_P}"),
+    "stock_accounts": _ddl("store_no string", "goods_id bigint", f"qty {_Q}", f"amount {_M}",
+                           f"avg_cost {_P}", "updated_at timestamp", f"day_price {_M}", "promo_type string",
+                           f"last_cost {_P}", "last_vendor_id bigint", "last_contract_no string",
+                           "last_mode string", f"last_tax {_T}", "parent_id bigint", "last_cost_at timestamp"),
+    "office_papers": _ddl("paper_id bigint", "kind string", "paper_date date", "code string", "store_no string",
+                          "paper_no string", "order_no string", "from_store_no string", "goods_id bigint",
+                          "vendor_id bigint", "contract_no string", "mode string", f"tax {_T}", "lot_id bigint",
+                          "serial int", f"qty {_Q}", f"price {_P}", f"amount {_M}", "memo string"),
     "settlements": _ddl("biz_date date", "store_no string", "contract_no string",
                         "vendor_id bigint", "goods_id bigint", f"tax {_T}", "mode string",
                         f"qty {_Q}", f"amount {_M}", f"cost {_M}"),
-    "rebates": _ddl("paper_no string", "store_no string", "goods_id bigint",
+    "rebates": _ddl("rebate_id bigint", "paper_no string", "store_no string", "goods_id bigint",
                     "vendor_id bigint", "contract_no string", f"qty {_Q}", f"fee {_M}",
-                    "tag int", "updated_at timestamp", "posted_date date"),
-    "discounts": _ddl("paper_no string", "discount_type int", "begin_date date",
-                      "end_date date", "confirmed_at timestamp", "updated_at timestamp",
-                      "tag int"),
-    "discount_stores": _ddl("paper_no string", "store_no string"),
-    "discount_goods": _ddl("paper_no string", "goods_id bigint", f"price {_M}", f"qty {_Q}",
-                           f"amount {_M}"),
-    "discount_groups": _ddl("paper_no string", "goods_id bigint", f"price {_M}"),
+                    "tag int", "updated_at timestamp"),
+    "discounts": _ddl("paper_no string", "goods_id bigint", "dis_type string", "stores array<string>",
+                      "begin_date date", "end_date date", "confirmed_date date", "tag int",
+                      "updated_at timestamp", "group_no int", f"price {_M}", f"qty {_Q}", f"amount {_M}"),
     "day_prices": _ddl("store_no string", "goods_id bigint", f"sale_price {_M}",
                        "promo_type string"),
     "adjustment_docs": _ddl("store_no string", "paper_no string", "adjust_type int"),
     "transfer_docs": _ddl("to_store_no string", "paper_no string", "from_store_no string",
                           "order_no string", "doc_type string"),
-    "wholesale_lines": _ddl("store_no string", "paper_no string", "goods_id bigint",
+    "wholesale_lines": _ddl("store_no string", "order_no string", "goods_id bigint",
                             f"qty {_Q}", f"deal_price {_P}"),
-    "run_log": _ddl("run_date date", "step string", "step_number int", "message string"),
+    "cut_orders": _ddl("paper_id bigint", "paper_date date", "store_no string", "goods_id bigint",
+                       f"qty {_Q}", "paper_no string"),
+    "run_log": _ddl("run_date date", "step string", "message string"),
     "codes": _ddl("code_group string", "code string", "language string",
                   "description string", "number int"),
     "ledger": _ddl("biz_date date", "store_no string", "contract_no string",

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotbook.sources.documents import PARTS, part
 from lotbook.sources.schemas import SCHEMAS
 
 
@@ -22,9 +23,10 @@ def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
 class Tables:
     """Lazy access to the tables of one folder.
 
-    ``tables.lots`` reads ``<root>/lots.parquet``. A table the folder does not
-    hold, and whose schema is declared, reads as an empty frame so jobs that
-    merely consult it (settlements, rebates, discount papers) still run.
+    ``tables.lots`` reads ``<root>/lots.parquet``. A table without a file of its
+    own may be part of another one (see :mod:`lotbook.sources.documents`); what
+    the folder does not hold at all, and whose schema is declared, reads as an
+    empty frame so jobs that merely consult it still run.
     Column pruning and filters reach the Parquet scan because nothing here
     materialises a table. Opening a folder applies the session settings the
     jobs rely on (UTC business days, ANSI arithmetic, adaptive execution).
@@ -42,6 +44,10 @@ class Tables:
         return f"{self.root}/{name}.parquet"
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds the table, on its own or as part of another one."""
+        return self._has_file(name) or (name in PARTS and self.has(PARTS[name][0]))
+
+    def _has_file(self, name: str) -> bool:
         path = self.path(name)
         if "://" in path:
             try:
@@ -58,8 +64,10 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            if self.has(name):
+            if self._has_file(name):
                 self._cache[name] = self.spark.read.parquet(self.path(name))
+            elif name in PARTS and self.has(PARTS[name][0]):
+                self._cache[name] = part(self.get(PARTS[name][0]), name)
             elif name in SCHEMAS:
                 self._cache[name] = empty_table(self.spark, SCHEMAS[name])
             else:

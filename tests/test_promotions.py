@@ -10,27 +10,26 @@ DAY = day("2026-12-15")
 
 def test_active_discounts_pick_the_latest_confirmed(spark):
     # Made-up discount papers: two in force for one goods, one cancelled that day, one ended.
+    def paper(no, kind, begin, end, confirmed, goods, **more):
+        return {"paper_no": no, "dis_type": kind, "begin_date": day(begin), "end_date": day(end), "tag": 2,
+                "confirmed_date": day(confirmed), "stores": ["0001 ", None, "0001"], "goods_id": goods, **more}
+
     papers = frame(spark, "discounts", [
-        {"paper_no": "P1", "discount_type": 1, "begin_date": day("2026-12-01"), "end_date": day("2026-12-31"),
-         "confirmed_at": ts("2026-11-30 09:00:00"), "tag": 2},
-        {"paper_no": "P2", "discount_type": 2, "begin_date": day("2026-12-10"), "end_date": day("2026-12-20"),
-         "confirmed_at": ts("2026-12-09 09:00:00"), "tag": 2},
-        {"paper_no": "P3", "discount_type": 3, "begin_date": day("2026-12-10"), "end_date": day("2026-12-20"),
-         "confirmed_at": ts("2026-12-12 09:00:00"), "tag": 0, "updated_at": ts("2026-12-15 08:00:00")},
-        {"paper_no": "P4", "discount_type": 1, "begin_date": day("2026-11-01"), "end_date": day("2026-12-01"),
-         "confirmed_at": ts("2026-12-14 09:00:00"), "tag": 2},
-    ])
-    stores = frame(spark, "discount_stores", [{"paper_no": p, "store_no": "0001 "} for p in ("P1", "P2", "P3", "P4")])
-    goods = frame(spark, "discount_goods", [
-        {"paper_no": "P1", "goods_id": 1, "price": D("5.00")},
-        {"paper_no": "P2", "goods_id": 1, "qty": D(3), "amount": D("10.00")},
-        {"paper_no": "P2", "goods_id": 2, "qty": D(3), "amount": D("10.00")},
-        {"paper_no": "P4", "goods_id": 3, "price": D("1.00")}])
-    groups = frame(spark, "discount_groups", [{"paper_no": "P3", "goods_id": 2, "price": D("2.50")}])
-    got = {(r.store_no, r.goods_id): r for r in C.active_discounts(papers, stores, goods, groups, DAY).collect()}
+        paper("P1", "1", "2026-12-01", "2026-12-31", "2026-11-30", 1, price=D("5.00")),
+        paper("P2", "2", "2026-12-10", "2026-12-20", "2026-12-09", 1, qty=D(3), amount=D("10.00")),
+        paper("P2", "2", "2026-12-10", "2026-12-20", "2026-12-09", 2, qty=D(3), amount=D("10.00")),
+        paper("P3", "3", "2026-12-10", "2026-12-20", "2026-12-12", 2, price=D("2.50"), tag=1,
+              updated_at=ts("2026-12-15 08:00:00")),
+        paper("P4", "1", "2026-11-01", "2026-12-01", "2026-12-14", 3, price=D("1.00"))])
+    got = {(r.store_no, r.goods_id): r for r in C.active_discounts(papers, DAY).collect()}
     assert set(got) == {("0001", 1), ("0001", 2)}
     assert (got[("0001", 1)].paper_no, got[("0001", 1)].price) == ("P2", D("3.33"))
     assert (got[("0001", 2)].paper_no, got[("0001", 2)].price) == ("P3D", D("2.50"))
+    # Over a range each day has its own: P3 holds on the day of its cancellation only, P2 ends on the 20th.
+    later = {(r.biz_date.day, r.goods_id): r.paper_no for r in
+             C.active_discounts(papers, DAY, day("2026-12-21")).collect()}
+    assert (later[15, 2], later[16, 2], later[20, 1], later[21, 1]) == ("P3D", "P2", "P2", "P1")
+    assert (21, 2) not in later
 
 
 def test_rebates_post_once_per_paper(spark):
@@ -49,7 +48,7 @@ def test_rebates_post_once_per_paper(spark):
                                     "tag": 0, "property": 0}])
     contracts = frame(spark, "contracts", [{"contract_no": "C000007", "vendor_id": 7, "mode": "4", "tag": 2}])
     sg = frame(spark, "store_goods", [{"store_no": "0001", "goods_id": 1}])
-    rows = C.rebate_entries(rebates, goods, contracts, sg, DAY).collect()
+    rows = C.rebate_entries(C.rebate_sums(rebates, goods, contracts, sg, DAY)).collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r.entry_type, r.qty1, r.amount1, r.net1, r.mode, r.tax) == ("31", D(-3), D("-4.50"), D("-3.98"), "4",

@@ -50,10 +50,15 @@ def test_range_equals_days_closed_one_by_one(spark, data_root):
     both = close_jobs.ledger_backfill_range(spark, tables, first=prev, last=DAY)
     cols = both.columns
     rows = [tuple(r) for r in both.collect()]
+    kind, amount = cols.index("entry_type"), cols.index("amount1")
+    rebates = {}
     for day in (prev, DAY):
-        one = close_jobs.store_daily_close(spark, tables, day, closing="rollforward").select(*cols)
-        part = sorted((r for r in rows if r[0] == day), key=str)
-        assert part == sorted((tuple(r) for r in one.collect()), key=str)
+        one = [tuple(r) for r in close_jobs.store_daily_close(spark, tables, day, closing="rollforward").select(*cols).collect()]
+        part = sorted((r for r in rows if r[0] == day and r[kind] != "31"), key=str)
+        assert part == sorted((r for r in one if r[kind] != "31"), key=str)
+        rebates[day] = sum(r[amount] for r in one if r[kind] == "31")
+    # A close alone takes every rebate not yet posted; over a range each posts once.
+    assert sum(r[amount] for r in rows if r[kind] == "31") == rebates[prev] != 0
 
 
 def test_published_prior_day_opens_the_close(spark, data_root):
