@@ -559,29 +559,32 @@ def assembly_requests(demand: DataFrame, lots: DataFrame, goods_parts: DataFrame
         F.col("make_qty") > 0)
 
 
-def bom_assemble(requests: DataFrame, goods_parts: DataFrame, lots: DataFrame, day,
+def bom_assemble(requests: DataFrame, goods_parts: DataFrame, lots: DataFrame, defaults: DataFrame, day,
                  partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(component slices, assembled lots): one level of assembly before selling.
 
     Each request needs make x part qty of every live component; components
     are drawn from their lots like a sale, and a new lot of the assembled
     goods holds make_qty at the components' total cost per unit. Component
-    need the lots cannot cover is returned as a slice without a lot, at no cost.
+    need the lots cannot cover is returned as a slice without a lot, at the default cost.
     """
     parts = (goods_parts.filter((F.col("part_kind") == "assembly") & (F.col("tag") == 0))
              .select("goods_id", F.col("part_id").alias("component_id"), F.col("part_qty").cast(QTY).alias("part_qty"))
              .dropDuplicates(["goods_id", "component_id"]))
     r = requests.join(parts, "goods_id", "inner")
     rank = F.dense_rank().over(Window.partitionBy("demand_id").orderBy("component_id"))
-    needs = r.withColumn("need_id", F.col("demand_id") * 1000 + rank).select(
+    needs = r.withColumn("need_id", F.col("demand_id") * 1_000_000 + rank).select(
         F.col("need_id").alias("demand_id"), "store_no", F.col("component_id").alias("goods_id"),
         F.lit(None).cast("string").alias("bin_no"), (F.col("make_qty") * F.col("part_qty")).cast(QTY).alias("need"),
         F.col("demand_id").alias("request_id"))
     slices = A.allocate_needs(needs.drop("request_id"), lots, partitions)
     price = lots.select("lot_id", F.col("price").alias("_lp")).dropDuplicates(["lot_id"])
-    s = (slices.join(needs.select(F.col("demand_id"), "request_id", F.col("goods_id").alias("component_id")),
-                     "demand_id").join(price, "lot_id", "left")
-         .withColumn("cost", F.coalesce(r2(F.col("qty") * F.col("_lp")), F.lit(0).cast(MONEY))))
+    # An agency default is a commission ratio, not a price.
+    usual = defaults.filter(F.coalesce(F.col("mode") != "6", F.lit(True))).select(
+        F.col("store_no").alias("_s"), F.col("goods_id").alias("component_id"), F.col("price").alias("_dp"))
+    of = needs.select("demand_id", "request_id", F.col("store_no").alias("_s"), F.col("goods_id").alias("component_id"))
+    s = (slices.join(of, "demand_id").join(price, "lot_id", "left").join(usual, ["_s", "component_id"], "left")
+         .withColumn("cost", F.coalesce(r2(F.col("qty") * F.coalesce("_lp", "_dp")), F.lit(0).cast(MONEY))))
     total = s.groupBy("request_id").agg(F.sum("cost").alias("_cost"))
     made = requests.join(total, requests.demand_id == total.request_id, "left")
     lots_out = dense_ids(made, [F.col("demand_id")], max_id(lots, "lot_id"), "lot_id", partitions).select(

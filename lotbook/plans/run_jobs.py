@@ -189,7 +189,11 @@ def bom_assemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots of assembled goods made from their components for demand beyond stock."""
     t = Tables(spark, tables_dir)
     req = C.assembly_requests(t.demand, t.lots, t.goods_parts)
-    return C.bom_assemble(req, t.goods_parts, t.lots, RUN_DAY)[1]
+    parts = t.goods_parts.filter("part_kind = 'assembly' AND tag = 0").select("goods_id", "part_id")
+    keys = req.join(parts, "goods_id").select("store_no", F.col("part_id").alias("goods_id"))
+    defaults = C.default_cost(t.store_goods, t.vendor_terms, t.contracts, t.goods,
+                              t.get("last_costs") if t.has("last_costs") else None, keys)
+    return C.bom_assemble(req, t.goods_parts, t.lots, defaults, RUN_DAY)[1]
 
 
 def bundle_cost_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
