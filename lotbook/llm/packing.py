@@ -13,16 +13,18 @@ from their length and their number among equals.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotbook.llm.scratch import saved, small_side
+from lotbook.llm.words import text_chunks
 
 WINDOW = 2048
 END_ID = 1
@@ -30,18 +32,39 @@ GRID = 64                # of combinations of three lengths, two are multiples o
 STEPS = 2000             # of the least-squares solver
 CACHED_WORDS = 1_000_000
 
-# Unicode white space, at which the tokenizer always splits.
-_WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 # A comma or full stop after a letter is a pre-token of its own, as it would be after a space.
-_STOP = re.compile("([a-z\xdf-\xf6\xf8-\xff])([.,])(?=[ \n])")
+_STOP = r"([a-z])([.,])([ \n])"
 _words: dict[str, bytes] = {}
 
 
-def _split(text: str) -> list[str]:
-    """Words that the tokenizer gives the same ids alone as in the text; fewer different ones than white space leaves."""
-    if "\u03a3" not in text:       # its lower case depends on the place in Python, not in the tokenizer
-        text = _STOP.sub(r"\1 \2", text if "<|" in text else text.lower())
-    return _WORD.findall(text)
+def _split(texts: pa.Array) -> pa.Array:
+    """Lists of words that the tokenizer gives the same ids alone as in the text.
+
+    Lower case and separate stops only make for fewer different words; texts that may hold special
+    strings, which are told apart by case, keep theirs.
+    """
+    plain = pc.replace_substring_regex(pc.ascii_lower(texts), _STOP, r"\1 \2\3")
+    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
+
+
+def _document_ids(texts: pa.Array, model) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each with its end id, one after the other, and how many each has."""
+    lists = _split(pc.fill_null(texts, ""))
+    words = lists.flatten().dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    if len(_words) > CACHED_WORDS:
+        _words.clear()
+    new = [w for w in distinct if w not in _words]
+    for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
+        _words[word] = array("I", found.ids).tobytes()
+    known = [*map(_words.__getitem__, distinct), array("I", [END_ID]).tobytes()]
+    sizes, store = np.fromiter(map(len, known), np.int64, len(known)) // 4, np.frombuffer(b"".join(known), np.uint32)
+    offsets = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
+    at = np.insert(words.indices.to_numpy().astype(np.int64), offsets, len(distinct))
+    n = sizes[at]
+    ends = np.cumsum(n)
+    ids = store[np.repeat((np.cumsum(sizes) - sizes)[at] - (ends - n), n) + np.arange(ends[-1])]
+    return ids, np.diff(ends[offsets + np.arange(len(offsets))], prepend=0)
 
 
 def _tokenised(tokenizer: str, window: int):
@@ -52,29 +75,26 @@ def _tokenised(tokenizer: str, window: int):
         model = Tokenizer.from_str(tokenizer)
         part = TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
-        end = np.array([END_ID], "<u4").tobytes()
         names = ["doc_id", "start", "length", "part", "number", "doc_tokens", "ids"]
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1)
-            for first in range(0, len(texts), 256):
-                split = [_split(t or "") for t in texts.slice(first, 256).to_pylist()]
-                if len(_words) > CACHED_WORDS:
-                    _words.clear()
-                new = list({w for words in split for w in words} - _words.keys())
-                for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-                    _words[word] = np.array(found.ids, "<u4").tobytes()
-                rows = []
-                for doc_id, words in zip(ids.slice(first, 256).to_pylist(), split):
-                    tokens = b"".join([*map(_words.__getitem__, words), end])
-                    total = len(tokens) // 4
-                    for start in range(0, total, window):
-                        length = min(window, total - start)
-                        rows.append((doc_id, start, length, part, int(seen[length]), total,
-                                     tokens[4 * start:4 * (start + length)]))
-                        seen[length] += 1
+            for first, end in text_chunks(batch.column(1)):
+                ids, totals = _document_ids(batch.column(1).slice(first, end - first), model)
+                pieces = -(-totals // window)
+                row = np.repeat(np.arange(len(totals)), pieces)
+                start = (np.arange(len(row)) - (np.cumsum(pieces) - pieces)[row]) * window
+                length = np.minimum(window, totals[row] - start)
+                # Pieces of one length are numbered in order.
+                order = np.argsort(length, kind="stable")
+                times = np.bincount(length, minlength=window + 1)
+                number = np.empty(len(row), np.int64)
+                number[order] = np.arange(len(row)) + (seen - (np.cumsum(times) - times))[length[order]]
+                seen += times
+                bounds = np.concatenate([[0], 4 * np.cumsum(length)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(column, kind) for column, kind in
-                    zip(zip(*rows), [*[pa.int64()] * 6, pa.binary()])], names=names)
+                    batch.column(0).slice(first, end - first).take(pa.array(row)), pa.array(start), pa.array(length),
+                    pa.array(np.full(len(row), part, np.int64)), pa.array(number), pa.array(totals[row]),
+                    pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])],
+                    names=names)
     return cut
 
 
