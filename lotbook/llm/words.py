@@ -98,6 +98,49 @@ def word_hashes(texts: pa.Array, letters_only: bool = False, stem: int = 0) -> t
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), rows
 
 
+def _written_alone(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes, and all bytes, of characters in scripts without spaces: Han, Kana, Thai, Lao, Tibetan, Burmese, Khmer."""
+    after = np.append(data[1:], np.uint8(0))
+    four = (data == 0xF0) & (after >= 0xA0)
+    lead = ((data >= 0xE3) & (data <= 0xE9) | (data == 0xE0) & (after >= 0xB8)
+            | (data == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after >= 0x9E) & (after <= 0x9F)) | four)
+    every = lead.copy()
+    every[1:] |= lead[:-1]
+    every[2:] |= lead[:-2]
+    every[3:] |= four[:-3]
+    return lead, every
+
+
+def placed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row, first byte and end byte (within its text) of every word, as it is written.
+
+    In scripts without spaces, every character counts as a word.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    start, n = int(offsets[0]), int(offsets[-1] - offsets[0])
+    if not n:
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[start:start + n]
+    offsets = offsets - start
+    inside, opens = _NO_SPACE[data], np.ones(n, bool)
+    opens[1:] = ~inside[:-1]
+    if data.max() >= 0xE0:
+        lead, every = _written_alone(data)
+        opens |= lead
+        opens[1:] |= every[:-1] & ~every[1:]
+    opens[offsets[:-1][offsets[:-1] < n]] = True
+    closes = np.ones(n, bool)
+    closes[:-1] = opens[1:] | ~inside[1:]
+    starts, ends = np.flatnonzero(inside & opens), np.flatnonzero(inside & closes) + 1
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    up, down = _power_tables(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return hashes, rows, starts - offsets[rows], ends - offsets[rows]
+
+
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct five-word shingles of each text, sorted within it, and their row.
 

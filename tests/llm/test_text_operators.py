@@ -137,6 +137,26 @@ def test_repeated_passages_go_from_later_documents(spark):
         assert found[k].n_removed == 8 and _text(k, 40) in found[k].text and _text(50 + k, 40) in found[k].text
 
 
+def test_every_shared_passage_of_fifty_words_goes(spark):
+    """Passages of 51 to 60 words in one to five sentences, and one in a script without spaces."""
+    rows, wanted = [], {}
+    for k in range(50):
+        words = _text(2000 + k, 51 + k % 10).split()
+        for end in range(1, k % 5 + 1):
+            words[end * len(words) // (k % 5 + 1)] += "."
+        passage = " ".join(words) + ". "
+        for doc_id in (k, 100 + k):
+            before, after = _text(3000 + doc_id, 20 + doc_id % 7) + " ", _text(4000 + doc_id, 30)
+            rows.append((doc_id, before + passage + after))
+            wanted[doc_id] = rows[-1][1] if doc_id < 100 else before + after
+    draw = random.Random(5)
+    han = ["".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(60)) for _ in range(5)]
+    rows += [(200, han[0] + han[1] + han[2]), (201, han[3] + han[1] + han[4])]
+    wanted |= {200: rows[-2][1], 201: han[3] + han[4]}
+    found = repeated_lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == wanted
+
+
 def test_languages_are_told_apart(spark):
     words = {"en": "the of and with that house", "de": "der die und mit das haus", "fr": "le la et avec que maison"}
     draw = random.Random(1)
