@@ -6,9 +6,9 @@ independent trees, and a signature of short minwise tokens. Classes meet in a
 node when they chose the same token; nodes too large for a task branch again on
 further tokens. Inside a node, all signatures are compared; members already
 joined by pairs of high estimated likeness need no further pairs. The surviving
-pairs are confirmed on the full shingle sets, so no false link is reported; at
-the threshold itself, a link is missed by all root branches with probability
-(1 - 0.75) ** 8, below one in 60,000.
+pairs are confirmed on the full shingle sets, so no false link is reported.
+Nodes whose members are not all linked by then are compared again until every possible pair of members lies in one component
+or has been confirmed or refuted.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ ROOT_TOKENS = 8          # four trees of two first branches each
 SIGNATURE_TOKENS = 128
 NODE_ROWS = 2048         # small enough to compare exhaustively; larger nodes branch
 LEVELS = 2               # of further branches; what is still larger is dealt into pieces, anew in each node
+SHARES = (64, 1)         # one in so many of the possible pairs left is confirmed in each further round; at last, all
 BLOCK_ROWS = 256
 FORESTS = 4
 CERTAIN, POSSIBLE = 0.88, 0.62   # estimated likeness: joined without further comparison; worth confirming
@@ -67,37 +68,61 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n_shingles", "set_key", "roots", "signature"])
 
 
+def _alike_blocks(sizes: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Equal signature tokens of all pairs in blocks, with the first members of both sides; 0 where sizes rule a link out."""
+    for first in range(0, len(sizes), BLOCK_ROWS):
+        for second in range(first, len(sizes), BLOCK_ROWS):
+            a, b = slice(first, first + BLOCK_ROWS), slice(second, second + BLOCK_ROWS)
+            same = np.zeros((len(sizes[a]), len(sizes[b])), np.int16)
+            for token in range(SIGNATURE_TOKENS):
+                same += tokens[a, token][:, None] == tokens[b, token][None, :]
+            fits = 100 * np.minimum.outer(sizes[a], sizes[b]) >= SIMILARITY_PERCENT * np.maximum.outer(sizes[a], sizes[b])
+            alike = np.where(fits, same, 0)
+            yield first, second, np.triu(alike, 1) if first == second else alike
+
+
+def open_pairs(keys: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, components: np.ndarray,
+               share: int) -> tuple[np.ndarray, np.ndarray]:
+    """Possible pairs of one node between components that are still apart: one in ``share``, and a forest of the likeliest."""
+    order = np.argsort(keys)
+    keys, sizes, tokens = keys[order], sizes[order], tokens[order]
+    group = np.unique(components[order], return_inverse=True)[1]
+    pairs, likely = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
+    for first, second, alike in _alike_blocks(sizes, tokens) if group.any() else ():
+        apart = group[first:first + BLOCK_ROWS][:, None] != group[second:second + BLOCK_ROWS][None, :]
+        i, j = np.nonzero((alike >= POSSIBLE * SIGNATURE_TOKENS) & apart)
+        pairs.append(np.stack([i + first, j + second], 1))
+        likely.append(alike[i, j])
+    found = np.concatenate(pairs)
+    if share > 1:
+        drawn = mix(keys[found[:, 0]].view(np.uint64) ^ mix(keys[found[:, 1]].view(np.uint64))) % np.uint64(share) == 0
+        ranked = found[np.argsort(-np.concatenate(likely), kind="stable")]
+        found = np.concatenate([found[drawn], *spanning_forests(group, ranked, 1)])
+    return keys[found[:, 0]], keys[found[:, 1]]
+
+
 def node_pairs(keys: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of one node that are worth confirming, as two arrays of keys.
+    """The pairs of one node that are worth confirming first, as two arrays of keys.
 
     All members are compared by signature. Members of certain likeness form groups, spanned by one
-    pair per joined member. Of the pairs between groups, disjoint forests of the likeliest ones stand
-    for the rest: groups fall apart only if all pairs that hold them together in every forest prove
-    too unlike, and the number of pairs grows with the members, not with their square.
+    pair per joined member. Of the pairs between groups, disjoint forests of the likeliest ones come
+    first, so that their number grows with the members, not with their square; ``open_pairs`` gives
+    those that are left where groups stay apart.
     """
     order = np.argsort(keys)
     keys, sizes, tokens = keys[order], sizes[order], tokens[order]
     group = np.arange(len(keys))
     sure, unsure, likely = [], [], []
-    for first in range(0, len(keys), BLOCK_ROWS):
-        for second in range(first, len(keys), BLOCK_ROWS):
-            a, b = slice(first, first + BLOCK_ROWS), slice(second, second + BLOCK_ROWS)
-            same = np.zeros((len(keys[a]), len(keys[b])), np.int16)
-            for token in range(SIGNATURE_TOKENS):
-                same += tokens[a, token][:, None] == tokens[b, token][None, :]
-            fits = 100 * np.minimum.outer(sizes[a], sizes[b]) >= SIMILARITY_PERCENT * np.maximum.outer(sizes[a], sizes[b])
-            alike = np.where(fits, same, 0)
-            if first == second:
-                alike = np.triu(alike, 1)
-            for i in np.flatnonzero((alike >= CERTAIN * SIGNATURE_TOKENS).any(1)):
-                for j in np.flatnonzero(alike[i] >= CERTAIN * SIGNATURE_TOKENS) + second:
-                    if group[first + i] != group[j]:
-                        sure.append((first + i, j))
-                        group[group == group[j]] = group[first + i]
-            i, j = np.nonzero((alike >= POSSIBLE * SIGNATURE_TOKENS)
-                              & (group[a][:, None] != group[b][None, :]))
-            unsure.append(np.stack([i + first, j + second], 1))
-            likely.append(alike[i, j])
+    for first, second, alike in _alike_blocks(sizes, tokens):
+        for i in np.flatnonzero((alike >= CERTAIN * SIGNATURE_TOKENS).any(1)):
+            for j in np.flatnonzero(alike[i] >= CERTAIN * SIGNATURE_TOKENS) + second:
+                if group[first + i] != group[j]:
+                    sure.append((first + i, j))
+                    group[group == group[j]] = group[first + i]
+        i, j = np.nonzero((alike >= POSSIBLE * SIGNATURE_TOKENS)
+                          & (group[first:first + BLOCK_ROWS][:, None] != group[second:second + BLOCK_ROWS][None, :]))
+        unsure.append(np.stack([i + first, j + second], 1))
+        likely.append(alike[i, j])
     order = np.argsort(-np.concatenate(likely), kind="stable")
     pairs = np.concatenate([np.array(sure, np.int64).reshape(-1, 2), *spanning_forests(
         group, np.concatenate(unsure)[order], FORESTS)])
@@ -127,39 +152,47 @@ def spanning_forests(group: np.ndarray, pairs: np.ndarray, forests: int) -> list
     return found
 
 
-def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by node; a node may go on in the next batch."""
+def _compare_nodes(share: int | None = None):
+    """Compares node by node, for the first time or, with a share, between the components known so far.
+
+    Rows come sorted by node; a node may go on in the next batch.
+    """
     def compared(rows: pa.Table) -> pa.RecordBatch:
         node = rows.column("node").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(node)) + 1), len(node)]
-        keys, sizes = rows.column("set_key").to_numpy(), rows.column("n_shingles").to_numpy()
-        tokens = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(node), -1)
-        found = [node_pairs(keys[a:b], sizes[a:b], tokens[a:b]) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
+        columns = [rows.column("set_key").to_numpy(), rows.column("n_shingles").to_numpy(), np.frombuffer(
+            b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(node), -1)]
+        if share:
+            columns.append(rows.column("component").to_numpy())
+        found = [open_pairs(*[c[a:b] for c in columns], share) if share else node_pairs(*[c[a:b] for c in columns])
+                 for a, b in zip(cuts, cuts[1:]) if b - a > 1]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([x[k] for x in found] or [np.zeros(0, np.int64)])) for k in (0, 1)], ["a", "b"])
 
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([held, table]) if held is not None else table
-        node = table.column("node").to_numpy()
-        if not len(node):
-            continue
-        last = int(np.searchsorted(node, node[-1]))
-        if last:
-            yield compared(table.slice(0, last))
-        held = table.slice(last)
-    if held is not None and held.num_rows:
-        yield compared(held)
-
-
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of classes that met in a node and look alike."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            node = table.column("node").to_numpy()
+            if not len(node):
+                continue
+            last = int(np.searchsorted(node, node[-1]))
+            if last:
+                yield compared(table.slice(0, last))
+            held = table.slice(last)
+        if held is not None and held.num_rows:
+            yield compared(held)
+    return compare
+
+
+def _nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``set_key, node, count``: the nodes that fit a task, and those that all branches left too large."""
     members = classes.select("set_key", F.posexplode("roots").alias("at", "token")).select(
         "set_key", F.xxhash64("at", "token").alias("node"))
     sizes = members.groupBy("node").count().where("count > 1")
-    members = saved(members.join(sizes, "node"))
-    ready = members.where(F.col("count") <= NODE_ROWS).select("set_key", "node")
+    members = saved(members.join(sizes, "node")).select("set_key", "node", "count")
+    ready = members.where(F.col("count") <= NODE_ROWS)
     large = members.where(F.col("count") > NODE_ROWS)
     for _ in range(LEVELS):
         if large.isEmpty():
@@ -167,15 +200,34 @@ def _candidates(classes: DataFrame) -> DataFrame:
         tokens = [F.pmod(F.xxhash64("node", F.lit(k)), F.lit(SIGNATURE_TOKENS)).cast("int") for k in (0, 1)]
         children = large.join(classes.select("set_key", "signature"), "set_key").select("set_key", F.explode(F.array(*[
             F.xxhash64("node", t, F.substring("signature", 2 * t + 1, F.lit(2))) for t in tokens])).alias("node"))
-        members = saved(children.join(children.groupBy("node").count().where("count > 1"), "node"))
-        ready = ready.unionByName(members.where(F.col("count") <= NODE_ROWS).select("set_key", "node"))
+        members = saved(children.join(children.groupBy("node").count().where("count > 1"), "node")).select(
+            "set_key", "node", "count")
+        ready = ready.unionByName(members.where(F.col("count") <= NODE_ROWS))
         large = members.where(F.col("count") > NODE_ROWS)
-    pieces = F.ceil(2 * F.col("count") / NODE_ROWS)
-    ready = ready.unionByName(large.select("set_key", F.xxhash64(
-        "node", F.pmod(F.xxhash64("set_key", "node"), pieces)).alias("node")))
-    rows = ready.join(classes.select("set_key", "n_shingles", "signature"), "set_key")
-    return (rows.repartition("node").sortWithinPartitions("node").select("node", "set_key", "n_shingles", "signature")
-            .mapInArrow(_compare_nodes, "a long, b long").distinct())
+    return ready, large
+
+
+def _compared(nodes: DataFrame, classes: DataFrame, share: int | None = None) -> DataFrame:
+    rows = nodes.join(classes.select("set_key", "n_shingles", "signature"), "set_key")
+    columns = ["node", "set_key", "n_shingles", "signature", *(["component"] if share else [])]
+    return saved(rows.repartition("node").sortWithinPartitions("node").select(*columns)
+                 .mapInArrow(_compare_nodes(share), "a long, b long").distinct())
+
+
+def _dealt(large: DataFrame) -> DataFrame:
+    """Adds the number of pieces of each large node, and the piece that a member is in."""
+    return large.withColumn("pieces", F.ceil(2 * F.col("count") / NODE_ROWS).cast("int")).withColumn(
+        "piece", F.pmod(F.xxhash64("set_key", "node"), F.col("pieces")).cast("int"))
+
+
+def _still_apart(ready: DataFrame, components: DataFrame) -> DataFrame:
+    """``set_key, node, component`` of nodes with several components."""
+    def labelled(nodes: DataFrame) -> DataFrame:
+        x = nodes.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+        mixed = x.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return x.join(mixed.select("node"), "node", "left_semi")
+
+    return labelled(ready.where("count > 2")).select("set_key", "node", "component")
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,6 +240,38 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ends, values.view(np.int64))], ["set_key", "shingles"])
 
 
+def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that share enough of their full shingle sets."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    wanted = wanted.join(classes.select("set_key", "doc_id"), "set_key")
+    sets = saved(texts.join(wanted, "doc_id").select("set_key", "text").mapInArrow(
+        _shingle_sets, "set_key long, shingles array<long>").dropDuplicates(["set_key"]))
+    both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b"))
+    shared = F.size(F.array_intersect("x", "y"))
+    return saved(both.where(100 * shared >= SIMILARITY_PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+
+
+def _components(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``set_key, component`` of all linked classes."""
+    def reached() -> DataFrame:
+        return connected_components(links).select(F.col("id").alias("set_key"), "component")
+
+    ready, large = _nodes(classes)
+    pieces = _dealt(large).select("set_key", F.xxhash64("node", "piece").alias("node"))
+    links = _links(texts, classes, _compared(ready.select("set_key", "node").unionByName(pieces), classes))
+    components = reached()
+    for share in SHARES:
+        pairs = _compared(_still_apart(ready, components), classes, share)
+        if pairs.isEmpty():
+            break
+        found = _links(texts, classes, pairs)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            components = reached()
+    return components
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``, others ignored).
 
@@ -202,16 +286,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     classes = saved(sketches.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"),
         F.any_value("roots").alias("roots"), F.any_value("signature").alias("signature")))
-    pairs = saved(_candidates(classes))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = wanted.join(classes.select("set_key", "doc_id"), "set_key")
-    sets = saved(texts.join(wanted, "doc_id").select("set_key", "text").mapInArrow(
-        _shingle_sets, "set_key long, shingles array<long>").dropDuplicates(["set_key"]))
-    both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    links = both.where(100 * shared >= SIMILARITY_PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
-    reached = connected_components(links).select(F.col("id").alias("set_key"), "component")
+    reached = _components(texts, classes)
     grouped = classes.select("set_key", "doc_id").join(reached, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     lowest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -66,6 +66,25 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert near_duplicates.near_duplicate_components(docs.limit(0)).count() == 0
 
 
+@pytest.fixture(scope="module")
+def families(spark):
+    """Two made-up families of edited copies; of their cross pairs, only those of document 40 share 75 %."""
+    draw, base, rows = random.Random(2), _text(2, 400).split(), []
+    for k in range(80):
+        shared = 400 if k < 40 else 344 if k == 40 else 342
+        words = base[:shared] + _text(502, 400 - shared).split()
+        for at in draw.sample(range(350, 400), 2) if k % 40 else ():
+            words[at] = f"edit{k}"
+        rows.append((k, " ".join(words)))
+    a, b = [_shingles(rows[k][1]) for k in (0, 40)]
+    assert 75 <= 100 * len(a & b) / len(a | b) < 76
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_links_among_many_likelier_pairs_are_found(families):
+    assert {r.component_id for r in near_duplicates.near_duplicate_components(families).collect()} == {0}
+
+
 def test_fingerprints_estimate_likeness(docs, rows):
     found = fingerprints.fingerprinted(docs).collect()
     assert len(found) == len(rows)
