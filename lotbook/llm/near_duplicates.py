@@ -7,7 +7,8 @@ node when they chose the same token; nodes too large for a task branch again on
 further tokens. Inside a node, all signatures are compared; members already
 joined by pairs of high estimated likeness need no further pairs. The surviving
 pairs are confirmed on the full shingle sets, so no false link is reported.
-Nodes whose members are not all linked by then are compared again until every possible pair of members lies in one component
+Nodes whose members are not all linked by then are compared again, large ones
+piece against piece, until every possible pair of members lies in one component
 or has been confirmed or refuted.
 """
 
@@ -28,7 +29,7 @@ SIMILARITY_PERCENT = 75
 ROOT_TOKENS = 8          # four trees of two first branches each
 SIGNATURE_TOKENS = 128
 NODE_ROWS = 2048         # small enough to compare exhaustively; larger nodes branch
-LEVELS = 2               # of further branches; what is still larger is dealt into pieces, anew in each node
+LEVELS = 2               # of further branches; what is still larger is compared in pieces, then piece against piece
 SHARES = (64, 1)         # one in so many of the possible pairs left is confirmed in each further round; at last, all
 BLOCK_ROWS = 256
 FORESTS = 4
@@ -220,14 +221,17 @@ def _dealt(large: DataFrame) -> DataFrame:
         "piece", F.pmod(F.xxhash64("set_key", "node"), F.col("pieces")).cast("int"))
 
 
-def _still_apart(ready: DataFrame, components: DataFrame) -> DataFrame:
-    """``set_key, node, component`` of nodes with several components."""
+def _still_apart(ready: DataFrame, large: DataFrame, components: DataFrame) -> DataFrame:
+    """``set_key, node, component`` of nodes with several components; of large nodes, every two pieces make a node."""
     def labelled(nodes: DataFrame) -> DataFrame:
         x = nodes.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
         mixed = x.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         return x.join(mixed.select("node"), "node", "left_semi")
 
-    return labelled(ready.where("count > 2")).select("set_key", "node", "component")
+    both = _dealt(labelled(large)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).where(
+        "other <> piece").select("set_key", F.xxhash64("node", F.least("piece", "other"), F.greatest("piece", "other"))
+                                 .alias("node"), "component")
+    return labelled(ready.where("count > 2")).select("set_key", "node", "component").unionByName(both)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +266,7 @@ def _components(texts: DataFrame, classes: DataFrame) -> DataFrame:
     links = _links(texts, classes, _compared(ready.select("set_key", "node").unionByName(pieces), classes))
     components = reached()
     for share in SHARES:
-        pairs = _compared(_still_apart(ready, components), classes, share)
+        pairs = _compared(_still_apart(ready, large, components), classes, share)
         if pairs.isEmpty():
             break
         found = _links(texts, classes, pairs)

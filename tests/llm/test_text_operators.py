@@ -5,6 +5,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lotbook.llm import (archives, fingerprints, languages, mixing, near_duplicates, packing, quality, repeated_lines,
@@ -66,23 +68,35 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert near_duplicates.near_duplicate_components(docs.limit(0)).count() == 0
 
 
-@pytest.fixture(scope="module")
-def families(spark):
+def test_every_possible_pair_between_components_is_confirmed_at_last():
     """Two made-up families of edited copies; of their cross pairs, only those of document 40 share 75 %."""
-    draw, base, rows = random.Random(2), _text(2, 400).split(), []
+    draw, base, texts = random.Random(2), _text(2, 400).split(), []
     for k in range(80):
         shared = 400 if k < 40 else 344 if k == 40 else 342
         words = base[:shared] + _text(502, 400 - shared).split()
         for at in draw.sample(range(350, 400), 2) if k % 40 else ():
             words[at] = f"edit{k}"
-        rows.append((k, " ".join(words)))
-    a, b = [_shingles(rows[k][1]) for k in (0, 40)]
-    assert 75 <= 100 * len(a & b) / len(a | b) < 76
-    return spark.createDataFrame(rows, "doc_id long, text string")
-
-
-def test_links_among_many_likelier_pairs_are_found(families):
-    assert {r.component_id for r in near_duplicates.near_duplicate_components(families).collect()} == {0}
+        texts.append(" ".join(words))
+    found = next(near_duplicates._sketches([pa.RecordBatch.from_arrays([pa.array(range(80)), pa.array(texts)], ["doc_id", "text"])]))
+    keys, sizes = found["set_key"].to_numpy(), found["n_shingles"].to_numpy()
+    tokens = np.frombuffer(b"".join(found["signature"].to_pylist()), np.uint16).reshape(80, -1)
+    pairs = near_duplicates.open_pairs(keys, sizes, tokens, np.arange(80) // 40, 1)
+    at = {key: k for k, key in enumerate(keys)}
+    met = {tuple(sorted((at[a], at[b]))) for a, b in zip(*pairs)}
+    assert met >= {(k, 40) for k in range(40)} and all(a < 40 <= b for a, b in met)
+
+
+def test_members_of_large_nodes_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 8)
+    large = spark.range(40).selectExpr("id as set_key", "7L as node", "40L as count")
+    ready = large.limit(0)
+    none = spark.createDataFrame([], "set_key long, component long")
+    nodes = collections.defaultdict(set)
+    for r in near_duplicates._still_apart(ready, large, none).collect():
+        nodes[r.node].add(r.set_key)
+    piece = {r.set_key: r.piece for r in near_duplicates._dealt(large).collect()}
+    met = {(a, b) for x in nodes.values() for a in x for b in x}
+    assert all((a, b) in met for a in range(40) for b in range(40) if piece[a] != piece[b])
 
 
 def test_fingerprints_estimate_likeness(docs, rows):
