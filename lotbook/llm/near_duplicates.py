@@ -9,7 +9,9 @@ joined by pairs of high estimated likeness need no further pairs. The surviving
 pairs are confirmed on the full shingle sets, so no false link is reported.
 Nodes whose members are not all linked by then are compared again, large ones
 piece against piece, until every possible pair of members lies in one component
-or has been confirmed or refuted.
+or has been confirmed or refuted. A pair is possible if 56 % of its signature
+tokens are equal; by the binomial distribution, one link in 800,000 at exactly
+75 % likeness has fewer.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ LEVELS = 2               # of further branches; what is still larger is compared
 SHARES = (64, 1)         # one in so many of the possible pairs left is confirmed in each further round; at last, all
 BLOCK_ROWS = 256
 FORESTS = 4
-CERTAIN, POSSIBLE = 0.88, 0.62   # estimated likeness: joined without further comparison; worth confirming
+CERTAIN, POSSIBLE = 0.88, 0.56   # estimated likeness: joined without further comparison; worth confirming
 
 _draw = np.random.default_rng(20240229)
 _ROOTS = _draw.integers(1, 1 << 63, (ROOT_TOKENS, 2), np.uint64) | np.uint64(1)

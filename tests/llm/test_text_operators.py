@@ -86,6 +86,13 @@ def test_every_possible_pair_between_components_is_confirmed_at_last():
     assert met >= {(k, 40) for k in range(40)} and all(a < 40 <= b for a, b in met)
 
 
+def test_pairs_with_a_low_estimate_are_confirmed_too():
+    tokens = np.zeros((2, 128), np.uint16)
+    tokens[1, :54] = 1       # 58 % equal
+    pairs = near_duplicates.node_pairs(np.array([1, 2]), np.array([100, 100]), tokens)
+    assert [x.tolist() for x in pairs] == [[1], [2]]
+
+
 def test_members_of_large_nodes_all_meet(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "NODE_ROWS", 8)
     large = spark.range(40).selectExpr("id as set_key", "7L as node", "40L as count")
