@@ -20,7 +20,8 @@ SPACE_RUN = r"[\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
 
 _PRIME = 0x9E3779B97F4A7C15
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18       # hashed at a time; a longer word makes a longer block
 _NO_SPACE = np.array([c != 32 and not 9 <= c <= 13 for c in range(256)])
 _LETTER = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 
@@ -43,7 +44,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about two megabytes of text, so that memory does not follow the batch size."""
+    """Row ranges of about a megabyte of text, so that memory does not follow the batch size."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     total, first = 0, 0
     for i, size in enumerate(sizes):
@@ -60,42 +61,66 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers.get("up", ())) < n:
-        size = max(n, _CHUNK_BYTES * 2)
-        base = np.full(size, _PRIME, np.uint64)
-        inverse = np.full(size, pow(_PRIME, -1, 1 << 64), np.uint64)
+        base = np.full(n, _PRIME, np.uint64)
+        inverse = np.full(n, pow(_PRIME, -1, 1 << 64), np.uint64)
         base[0] = inverse[0] = 1
         _powers["up"], _powers["down"] = np.cumprod(base), np.cumprod(inverse)
     return _powers["up"], _powers["down"]
 
 
+def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each begins; one offset more than texts."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    start, n = int(offsets[0]), int(offsets[-1] - offsets[0])
+    return np.frombuffer(texts.buffers()[2], np.uint8)[start:start + n] if n else np.zeros(0, np.uint8), offsets - start
+
+
+def _blocks(data: np.ndarray, inside: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Byte ranges that end between words, so that memory follows the block and not the text."""
+    first = 0
+    while first < len(data):
+        end = min(len(data), first + _BLOCK_BYTES)
+        while end < len(data) and inside[data[end]]:
+            gaps = np.flatnonzero(~inside[data[end:end + 4096]])
+            end = end + int(gaps[0]) if len(gaps) else min(len(data), end + 4096)
+        yield first, end
+        first = end
+
+
+def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of ``values``, which depends on its content alone."""
+    up, down = _power_tables(max(len(values) + 1, _BLOCK_BYTES + 1))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * up[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array, letters_only: bool = False, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, A-Z lower-cased, and the row that it stands in.
 
     With ``letters_only``, ASCII punctuation separates words too. With ``stem``, only the first bytes
     of a word count, so many.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    start, n = int(offsets[0]), int(offsets[-1] - offsets[0])
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[start:start + n]
-    offsets = offsets - start
-    inside = (_LETTER if letters_only else _NO_SPACE)[data]
-    before, after = np.zeros(n, bool), np.zeros(n, bool)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    before[offsets[:-1][offsets[:-1] < n]] = False
-    after[offsets[1:][offsets[1:] > 0] - 1] = False
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    if stem:
-        ends = np.minimum(ends, starts + stem)
-    up, down = _power_tables(n + 1)
-    lower = data.astype(np.uint64)
-    lower[(data >= 65) & (data <= 90)] += np.uint64(32)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((lower + np.uint64(1)) * up[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), rows
+    data, offsets = _text_bytes(texts)
+    wordly = _LETTER if letters_only else _NO_SPACE
+    found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for first, end in _blocks(data, wordly):
+        block, n = data[first:end], end - first
+        edges = offsets[np.searchsorted(offsets, first):np.searchsorted(offsets, end, "right")] - first
+        inside = wordly[block]
+        before, after = np.zeros(n, bool), np.zeros(n, bool)
+        before[1:], after[:-1] = inside[:-1], inside[1:]
+        before[edges[edges < n]] = False
+        after[edges[edges > 0] - 1] = False
+        starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+        owners.append(np.searchsorted(offsets, starts + first, "right") - 1)
+        if stem:
+            ends = np.minimum(ends, starts + stem)
+        lower = block.astype(np.uint64)
+        lower[(block >= 65) & (block <= 90)] += np.uint64(32)
+        found.append(_span_hashes(lower, starts, ends))
+    return np.concatenate(found), np.concatenate(owners)
 
 
 def _written_alone(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,29 +141,25 @@ def placed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
     In scripts without spaces, every character counts as a word.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    start, n = int(offsets[0]), int(offsets[-1] - offsets[0])
-    if not n:
-        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[start:start + n]
-    offsets = offsets - start
-    inside, opens = _NO_SPACE[data], np.ones(n, bool)
-    opens[1:] = ~inside[:-1]
-    if data.max() >= 0xE0:
-        lead, every = _written_alone(data)
-        opens |= lead
-        opens[1:] |= every[:-1] & ~every[1:]
-    opens[offsets[:-1][offsets[:-1] < n]] = True
-    closes = np.ones(n, bool)
-    closes[:-1] = opens[1:] | ~inside[1:]
-    starts, ends = np.flatnonzero(inside & opens), np.flatnonzero(inside & closes) + 1
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    up, down = _power_tables(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return hashes, rows, starts - offsets[rows], ends - offsets[rows]
+    data, offsets = _text_bytes(texts)
+    found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)]
+    for first, end in _blocks(data, _NO_SPACE):
+        block, n = data[first:end], end - first
+        edges = offsets[np.searchsorted(offsets, first):np.searchsorted(offsets, end)] - first
+        inside, opens = _NO_SPACE[block], np.ones(n, bool)
+        opens[1:] = ~inside[:-1]
+        if block.max() >= 0xE0:
+            lead, every = _written_alone(block)
+            opens |= lead
+            opens[1:] |= every[:-1] & ~every[1:]
+        opens[edges] = True
+        closes = np.ones(n, bool)
+        closes[:-1] = opens[1:] | ~inside[1:]
+        starts, ends = np.flatnonzero(inside & opens), np.flatnonzero(inside & closes) + 1
+        rows = np.searchsorted(offsets, starts + first, "right") - 1
+        within = first - offsets[rows]
+        found.append((_span_hashes(block.astype(np.uint64), starts, ends), rows, starts + within, ends + within))
+    return tuple(np.concatenate([f[k] for f in found]) for k in range(4))
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
