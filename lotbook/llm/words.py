@@ -136,10 +136,10 @@ def _written_alone(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lead, every
 
 
-def placed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def placed_words(texts: pa.Array, scripts: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, row, first byte and end byte (within its text) of every word, as it is written.
 
-    In scripts without spaces, every character counts as a word.
+    With ``scripts``, every character of a script without spaces counts as a word.
     """
     data, offsets = _text_bytes(texts)
     found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)]
@@ -148,7 +148,7 @@ def placed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         edges = offsets[np.searchsorted(offsets, first):np.searchsorted(offsets, end)] - first
         inside, opens = _NO_SPACE[block], np.ones(n, bool)
         opens[1:] = ~inside[:-1]
-        if block.max() >= 0xE0:
+        if scripts and block.max() >= 0xE0:
             lead, every = _written_alone(block)
             opens |= lead
             opens[1:] |= every[:-1] & ~every[1:]
