@@ -20,9 +20,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
-from itertools import chain, groupby
+from itertools import chain, compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +36,12 @@ PARTS = 256                  # radix of the first side's ids
 RUN_PAIRS = 1 << 21          # pairs sorted in memory at a time
 FAN_IN = 64                  # runs merged at a time
 FREQUENT = 500_000           # pairs, about, whose counts are broadcast: 16 bytes each
-MOST_KNOWN = 100_000         # different pieces remembered per worker
+MOST_KNOWN = 100_000         # different pieces remembered per worker, and as many older ones
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 _BLOCK = 1 << 13             # pairs of a run that are decompressed at a time
 
-Piece = tuple[int, int, int, int, str, list[int]]
+Piece = tuple[int, str, bytes]
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -51,76 +51,112 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def aligned_piece(a: list[int], a_bytes: list[bytes], b: list[int], b_bytes: list[bytes], expected: bytes) -> Piece | None:
-    """Numbers of tokens, groups and links, the groups as text, and the linked pairs; None if bytes differ."""
-    if b"".join(a_bytes) != expected or b"".join(b_bytes) != expected:
-        return None
-    groups, links, i, j, at, to = [], [], 0, 0, 0, 0
-    first_a = first_b = 0
-    while i < len(a) or j < len(b):
-        if at <= to and i < len(a):
-            at, i = at + len(a_bytes[i]), i + 1
-        else:
-            to, j = to + len(b_bytes[j]), j + 1
-        if at == to and i > first_a and j > first_b:
-            left, right = a[first_a:i], b[first_b:j]
-            groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-            links += [x << 32 | y for x in left for y in right]
-            first_a, first_b = i, j
-    return len(a), len(b), len(groups), len(links), ";".join(groups), links
+class Side:
+    """A tokenizer's ids: the bytes that they stand for, and their decimal digits within and at the end of a group."""
+
+    def __init__(self, content: list[bytes], closing: str) -> None:
+        self.content = content
+        self.sizes = np.array(list(map(len, content)), np.int64)
+        self.inner = np.array([f"{i}," for i in range(len(content))], object)
+        self.last = np.array([f"{i}{closing}" for i in range(len(content))], object)
+
+    def bytes_of(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.content.__getitem__, ids))
+
+
+def aligned_pieces(a: list[list[int]], left: Side, b: list[list[int]], right: Side) -> list[Piece]:
+    """Of each piece of text: number of tokens of the first side, the groups as text, and the linked pairs as bytes."""
+    sides = []
+    for ids, side in ((a, left), (b, right)):
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
+        sides.append((flat, counts, np.cumsum(side.sizes[flat])))
+    (flat_a, n_a, ends_a), (flat_b, n_b, ends_b) = sides       # pieces end at the same byte on both sides
+    cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+    size_a, size_b = np.bincount(group_a), np.bincount(group_b)
+    after_a, after_b = np.cumsum(size_a), np.cumsum(size_b)
+    # In the text of a group, the tokens of the first side come first.
+    digits = np.empty(len(flat_a) + len(flat_b), object)
+    at_a, at_b = np.arange(len(flat_a)), np.arange(len(flat_b))
+    digits[at_a + (after_b - size_b)[group_a]] = np.where(at_a + 1 == after_a[group_a], left.last[flat_a], left.inner[flat_a])
+    digits[at_b + after_a[group_b]] = np.where(at_b + 1 == after_b[group_b], right.last[flat_b], right.inner[flat_b])
+    # Every token of the first side meets all those of the other in its group.
+    often = size_b[group_a]
+    first = np.cumsum(often) - often
+    other = np.arange(often.sum()) + np.repeat((after_b - size_b)[group_a] - first, often)
+    links = (np.repeat(flat_a, often) << 32 | flat_b[other]).tobytes()
+    digits = digits.tolist()
+    end_a, end_b = np.cumsum(n_a), np.cumsum(n_b)
+    found, at, link = [], 0, 0
+    for n, end, to in zip(n_a.tolist(), (end_a + end_b).tolist(), (8 * (first + often)[end_a - 1]).tolist()):
+        found.append((n, "".join(digits[at:end]), links[link:to]))
+        at, link = end, to
+    return found
 
 
 def piece_aligner(byte_level_file: str, sentence_piece_file: str) -> Callable[[set[str]], dict[str, Piece | None]]:
-    """Aligns pieces of text, each beginning with a space, with a byte-level BPE file and a sentencepiece model."""
+    """Aligns pieces of text, each beginning with a space, with a byte-level BPE file and a sentencepiece model.
+
+    A piece that one of them does not give back byte for byte has no alignment.
+    """
     import sentencepiece
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    left = Tokenizer.from_file(byte_level_file)
-    left.encode_special_tokens = True
-    alphabet = byte_level_alphabet()
-    left_bytes = {i: bytes(alphabet[c] for c in token) for token, i in left.get_vocab(with_added_tokens=False).items()
-                  if all(c in alphabet for c in token)}
-    right = sentencepiece.SentencePieceProcessor(model_file=sentence_piece_file)
-    names = [right.id_to_piece(i) for i in range(right.get_piece_size())]
-    right_bytes = [bytes([int(name[3:5], 16)]) if right.is_byte(i) else name.replace("▁", " ").encode()
-                   for i, name in enumerate(names)]
-    space = right.piece_to_id("▁")
+    first = Tokenizer.from_file(byte_level_file)
+    first.encode_special_tokens = True
+    alphabet, content = byte_level_alphabet(), [b""] * first.get_vocab_size()
+    for token, i in first.get_vocab(with_added_tokens=False).items():
+        if all(c in alphabet for c in token):
+            content[i] = bytes(alphabet[c] for c in token)
+    left = Side(content, "|")
+    second = sentencepiece.SentencePieceProcessor(model_file=sentence_piece_file)
+    names = [second.id_to_piece(i) for i in range(second.get_piece_size())]
+    right = Side([bytes([int(name[3:5], 16)]) if second.is_byte(i) else name.replace("▁", " ").encode()
+                  for i, name in enumerate(names)], ";")
+    space = second.piece_to_id("▁")
 
     def align(pieces: set[str]) -> dict[str, Piece | None]:
-        found = {}
         ordered = list(pieces)
-        encoded = left.encode_batch_fast(ordered, add_special_tokens=False)
+        a = [x.ids for x in first.encode_batch_fast(ordered, add_special_tokens=False)]
         # The model puts a space before what it is given; an empty text alone gets none.
-        others = right.encode([p[1:] for p in ordered], num_threads=1)
-        for piece, x, b in zip(ordered, encoded, others):
-            a, b = x.ids, b if len(piece) > 1 else [space]
-            found[piece] = aligned_piece(a, [left_bytes.get(i, b"") for i in a], b, [right_bytes[i] for i in b], piece.encode())
-        return found
+        b = [x or [space] for x in second.encode([p[1:] for p in ordered], num_threads=1)]
+        whole = [True] * len(ordered)
+        expected = "".join(ordered).encode()
+        if any(side.bytes_of(chain.from_iterable(ids)) != expected for ids, side in ((a, left), (b, right))):
+            whole = [left.bytes_of(x) == right.bytes_of(y) == p.encode() for x, y, p in zip(a, b, ordered)]
+            a, b = list(compress(a, whole)), list(compress(b, whole))
+        found = aligned_pieces(a, left, b, right) if a else []
+        return dict.fromkeys(ordered) | dict(zip(compress(ordered, whole), found))
     return align
 
 
 def _aligned_texts(byte_level_file: str, sentence_piece_file: str):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, known = piece_aligner(byte_level_file, sentence_piece_file), {}
+        align, known, before = piece_aligner(byte_level_file, sentence_piece_file), {}, {}
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
                 split = [_CUT.split(" " + text) if text else [] for text in part.column(2).to_pylist()]
                 missing = set(chain.from_iterable(split)).difference(known)
-                if len(known) + len(missing) > MOST_KNOWN:
-                    known.clear()
+                if len(known) + len(missing) > MOST_KNOWN:      # what is still in use comes back from the older half
+                    known, before = {}, known
                     missing = set(chain.from_iterable(split))
-                known |= align(missing)
+                again = missing & before.keys()
+                known |= {piece: before[piece] for piece in again}
+                known |= align(missing - again)
                 numbers, digests, pairs, times, ends = [], [], [], [], [0]
                 for pieces in split:
                     found = [known[p] for p in pieces]
                     if not found or None in found:
                         found = []
-                    columns = list(zip(*found)) or [()] * 6
-                    numbers.append([sum(c) for c in columns[:4]])
-                    digests.append(sha256(";".join(columns[4]).encode()).hexdigest() if found else "")
-                    own, often = np.unique(np.fromiter(chain.from_iterable(columns[5]), np.int64), return_counts=True)
+                    n_a, groups, links = zip(*found) if found else ((), (), ())
+                    groups, links = "".join(groups), np.frombuffer(b"".join(links), np.int64)
+                    n_groups, first = groups.count(";"), sum(n_a)
+                    numbers.append([first, groups.count(",") + 2 * n_groups - first, n_groups, len(links)])
+                    digests.append(sha256(groups[:-1].encode()).hexdigest() if found else "")
+                    own, often = np.unique(links, return_counts=True)
                     pairs.append(own)
                     times.append(often)
                     ends.append(ends[-1] + len(own))
