@@ -297,11 +297,9 @@ MOVEMENT_COLUMNS = ["movement_id", "biz_date", "demand_id", "kind", "move_type",
                     "prov_bin_no", "created_at"]
 
 
-def movement_journal(slices: DataFrame, movements: DataFrame | None, day, as_of, move_type: str = "3",
-                     sign: int = -1, partitions: int | None = None) -> DataFrame:
-    """One stock-signed movement per slice, numbered after the journal's highest id."""
-    start = max_id(movements, "movement_id") if movements is not None else F.lit(0)
-    m = slices.select(
+def slice_movements(slices: DataFrame, day, as_of, move_type: str = "3", sign: int = -1) -> DataFrame:
+    """One stock-signed movement per slice, still without an id."""
+    return slices.select(
         F.lit(as_date(day)).alias("biz_date"), "demand_id", "seq", F.col("kind").cast("int").alias("kind"),
         F.lit(move_type).alias("move_type"), "store_no", "goods_id", "lot_id", "vendor_id", "contract_no", "mode",
         "tax", (F.col("qty") * sign).cast(QTY).alias("qty"), (F.col("amount") * sign).cast(MONEY).alias("amount"),
@@ -309,8 +307,14 @@ def movement_journal(slices: DataFrame, movements: DataFrame | None, day, as_of,
         F.lit(None).cast("string").alias("prov_contract_no"), F.lit(None).cast(UNIT_COST).alias("prov_price"),
         F.lit(None).cast(UNIT_COST).alias("prov_price2"), F.lit(None).cast("string").alias("route"), "bin_no",
         F.lit(None).cast("string").alias("prov_bin_no"), F.lit(as_of).cast("timestamp").alias("created_at"))
-    m = dense_ids(m, [F.col("demand_id"), F.col("seq")], start, "movement_id", partitions)
-    return m.select(*MOVEMENT_COLUMNS)
+
+
+def movement_journal(slices: DataFrame, movements: DataFrame | None, day, as_of, move_type: str = "3",
+                     sign: int = -1, partitions: int | None = None) -> DataFrame:
+    """One stock-signed movement per slice, numbered after the journal's highest id."""
+    start = max_id(movements, "movement_id") if movements is not None else F.lit(0)
+    m = slice_movements(slices, day, as_of, move_type, sign)
+    return dense_ids(m, [F.col("demand_id"), F.col("seq")], start, "movement_id", partitions).select(*MOVEMENT_COLUMNS)
 
 
 COST_LINE_COLUMNS = ["receipt_id", "item", "sort", "biz_date", "goods_id", "qty", "sale_price", "amount", "discount",
@@ -406,10 +410,15 @@ def lot_audit_log(slices: DataFrame, lot_log: DataFrame, day, move_type: str = "
         .alias("record_no"), "tax", "bin_no")
 
 
-def stock_account_refresh(lots_after: DataFrame, sold: DataFrame) -> DataFrame:
-    """Stock quantity, value and average cost of the sold store and goods from lot balances."""
+def stock_account_refresh(lots_after: DataFrame, sold: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """Stock quantity, value and average cost of the sold store and goods from lot balances.
+
+    With ``accounts``, the stock accounts kept so far, only those change and none is opened.
+    """
     bal = F.col("available") + F.col("locked") - F.col("pending")
     keys = sold.select("store_no", "goods_id").distinct()
+    if accounts is not None:
+        keys = keys.join(accounts.select(code("store_no").alias("store_no"), "goods_id"), ["store_no", "goods_id"], "left_semi")
     l = lots_after.withColumn("store_no", code("store_no")).join(keys, ["store_no", "goods_id"], "left_semi")
     g = l.groupBy("store_no", "goods_id").agg(
         F.sum(bal).cast(QTY).alias("qty"), F.sum(r2(bal * F.col("price"))).cast("decimal(16,2)").alias("amount"),
@@ -517,15 +526,20 @@ def provisional_true_up(demand: DataFrame, lots: DataFrame, vendor_terms: DataFr
         "prov_vendor_id", "prov_contract_no", "prov_price", "prov_price2", "prov_bin_no")
 
 
-def true_up_movements(slices: DataFrame, movements: DataFrame | None, day, as_of) -> DataFrame:
-    """Kind-3 sale movements of true-up slices: real terms, with the provisional terms beside them."""
-    start = max_id(movements, "movement_id") if movements is not None else F.lit(0)
-    m = slices.select(
+def true_up_rows(slices: DataFrame, day, as_of) -> DataFrame:
+    """Kind-3 sale movements of true-up slices, still without an id: real terms, with the provisional terms beside them."""
+    return slices.select(
         F.lit(as_date(day)).alias("biz_date"), "demand_id", "seq", F.lit(3).alias("kind"), F.lit("3").alias("move_type"),
         "store_no", "goods_id", "lot_id", "vendor_id", "contract_no", "mode", "tax",
         (-F.col("qty")).cast(QTY).alias("qty"), F.lit(0).cast(MONEY).alias("amount"), "price", "price2",
         "prov_vendor_id", "prov_contract_no", "prov_price", "prov_price2", F.lit(None).cast("string").alias("route"),
         "bin_no", "prov_bin_no", F.lit(as_of).cast("timestamp").alias("created_at"))
+
+
+def true_up_movements(slices: DataFrame, movements: DataFrame | None, day, as_of) -> DataFrame:
+    """The movements of true-up slices, numbered after the journal's highest id."""
+    start = max_id(movements, "movement_id") if movements is not None else F.lit(0)
+    m = true_up_rows(slices, day, as_of)
     return dense_ids(m, [F.col("demand_id"), F.col("seq")], start, "movement_id").select(*MOVEMENT_COLUMNS)
 
 

@@ -55,7 +55,7 @@ def sale_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF, lines: DataFrame | None =
         "new_lots": opened,
         "lots": lots_after,
         "lot_log": C.lot_audit_log(slices, t.get("lot_log"), day),
-        "stock_accounts": C.stock_account_refresh(lots_after, slices),
+        "stock_accounts": C.stock_account_refresh(lots_after, slices, t.stock_accounts if t.has("stock_accounts") else None),
         # What could not be costed stays open (signed as stock) and is listed under "blocked".
         "closed_demand": costed.groupBy("demand_id").agg(*[
             F.sum(F.when(F.col("blocked"), -F.col(c)).otherwise(0)).cast(kind).alias(f"open_{c}")
@@ -95,7 +95,7 @@ def write_run(run: dict[str, DataFrame], out_dir: str, run_id: str) -> None:
     for name, df in run.items():
         (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{root}/{name}"))
-    t = run["movements"].sparkSession.createDataFrame([(run_id,)], "run_id string")
+    t = run["movements"].sparkSession.createDataFrame([(run_id, len(run))], "run_id string, outputs int")
     t.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
         f"{root}/_published")
 

@@ -48,13 +48,14 @@ class Tables:
         return self._has_file(name) or (name in PARTS and self.has(PARTS[name][0]))
 
     def _has_file(self, name: str) -> bool:
-        path = self.path(name)
+        return self.exists(self.path(name))
+
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder; what keeps a remote path from being looked up is raised."""
         if "://" in path:
-            try:
-                self.spark.read.parquet(path).schema
-                return True
-            except Exception:
-                return False
+            jvm = self.spark.sparkContext._jvm
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            return target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
         return os.path.exists(path)
 
     def __getattr__(self, name: str) -> DataFrame:
