@@ -307,6 +307,33 @@ def group_sale_entries(cost_lines: DataFrame, receipts: DataFrame, day, last=Non
         "sale_price", F.col("sale_price").cast(MONEY)))
 
 
+def due_rebates(rebates: DataFrame, day, last=None) -> DataFrame:
+    """Unposted rebates that the closes of a range of days take in, with the day (``biz_date``) that each posts on.
+
+    A close takes rebates updated in the ten days before it, or later; over a range, the first close that can.
+    """
+    first = L.as_date(day)
+    last = L.as_date(last) if last is not None else first
+    upd = F.to_date("updated_at")
+    post = F.least(F.greatest(upd, F.lit(first)), F.lit(last))
+    return rebates.filter(~bit_set("tag", REBATE_POSTED) & (upd >= F.date_sub(F.lit(first), 10))).withColumn("biz_date", post)
+
+
+def not_posted_elsewhere(rebates: DataFrame, log: DataFrame, day, last=None) -> DataFrame:
+    """Rebates without those that the log (``biz_date, rebate_id``) has on other days: each is posted by one close,
+    and a close that runs again takes its own ones again."""
+    first = L.as_date(day)
+    last = L.as_date(last) if last is not None else first
+    return rebates.join(log.filter(~_in_range(F.col("biz_date"), first, last)).select("rebate_id"), "rebate_id", "left_anti")
+
+
+def flagged_rebates(rebates: DataFrame, log: DataFrame) -> DataFrame:
+    """The rebates with the posted flag set on those that the log names."""
+    posted = log.select("rebate_id", F.lit(REBATE_POSTED).alias("_flag")).distinct()
+    return rebates.join(posted, "rebate_id", "left").withColumn(
+        "tag", F.col("tag").bitwiseOR(F.coalesce("_flag", F.lit(0))).cast("int")).select(*rebates.columns)
+
+
 def rebate_sums(rebates: DataFrame, goods: DataFrame, contracts: DataFrame, store_goods: DataFrame,
                 day, last=None) -> DataFrame:
     """Unposted promotion rebates, negated and summed per paper and key, at the goods' sales tax.
@@ -315,12 +342,8 @@ def rebate_sums(rebates: DataFrame, goods: DataFrame, contracts: DataFrame, stor
     over a range of days each posts on the first close that takes it. Rebates
     of unknown goods are left out; without a sales tax, tax and net are null.
     """
-    first = L.as_date(day)
-    last = L.as_date(last) if last is not None else first
-    upd = F.to_date("updated_at")
-    r = rebates.filter(~bit_set("tag", REBATE_POSTED) & (upd >= F.date_sub(F.lit(first), 10)))
-    post = F.least(F.greatest(upd, F.lit(first)), F.lit(last))
-    r = r.select(post.alias("biz_date"), code("paper_no").alias("paper_no"), code("store_no").alias("store_no"),
+    r = due_rebates(rebates, day, last)
+    r = r.select("biz_date", code("paper_no").alias("paper_no"), code("store_no").alias("store_no"),
                  "goods_id", "vendor_id", code("contract_no").alias("contract_no"), "qty", "fee")
     g = goods.select("goods_id", "sale_tax_pct", F.col("sale_price").alias("_gp")).dropDuplicates(["goods_id"])
     c = contracts.select(code("contract_no").alias("contract_no"), "mode").dropDuplicates(["contract_no"])
@@ -647,7 +670,8 @@ def close_range(t, first, last, closing: str = "auto", as_of: dt.datetime | None
     parts = [ent.filter(_in_range(F.col("biz_date"), first, last)), balances, memo]
     parts.append(concession_entries(t.cost_lines, t.receipts, t.get("settlements"), t.vendor_terms, first, last))
     parts.append(group_sale_entries(t.cost_lines, t.receipts, first, last))
-    parts.append(rebate_entries(rebate_sums(t.get("rebates"), t.goods, t.contracts, t.store_goods, first, last)))
+    rebates = not_posted_elsewhere(t.get("rebates"), t.get("rebate_log"), first, last)
+    parts.append(rebate_entries(rebate_sums(rebates, t.goods, t.contracts, t.store_goods, first, last)))
     entries = parts[0]
     for p in parts[1:]:
         entries = entries.unionByName(p)

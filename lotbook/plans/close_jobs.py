@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotbook.operators import close as C
 from lotbook.operators import ledger as L
+from lotbook.session import ensure_checkpoint_dir
 from lotbook.plans.sqltext import div_round, m2, net, q3
 from lotbook.sources.tables import Tables
 
@@ -97,6 +98,21 @@ def ledger_rebates(spark: SparkSession, tables_dir: str, day=CLOSE_DAY) -> DataF
         "sale_price")
 
 
+def post_rebates(spark: SparkSession, tables_dir: str, log_path: str, day=CLOSE_DAY) -> DataFrame:
+    """Log the rebates that the close of the day posts; returns all rebates with the posted ones flagged.
+
+    Kept as ``rebate_log.parquet`` in the table folder, the log keeps later closes from posting them again. Closing the
+    day again replaces its part of the log.
+    """
+    t = Tables(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    log = spark.read.parquet(log_path) if t.exists(log_path) else t.get("rebate_log")
+    due = C.due_rebates(C.not_posted_elsewhere(t.get("rebates"), log, day), day).join(t.goods.select("goods_id"), "goods_id", "left_semi")
+    # The other days of the log are read for this, so the day's rows are fixed before it is written.
+    C.publish(due.select("biz_date", "rebate_id").checkpoint(), log_path)
+    return C.flagged_rebates(t.get("rebates"), spark.read.parquet(log_path))
+
+
 LEDGER_REBATES_SQL = f"""
 WITH r AS (SELECT rtrim(paper_no) AS paper_no, rtrim(store_no) AS store_no, goods_id, vendor_id,
                   rtrim(contract_no) AS contract_no, {q3('-sum(qty)')} AS qty, {m2('-sum(fee)')} AS amount

@@ -84,6 +84,7 @@ SCHEMAS: dict[str, str] = {
     "settlements": _ddl("biz_date date", "store_no string", "contract_no string",
                         "vendor_id bigint", "goods_id bigint", f"tax {_T}", "mode string",
                         f"qty {_Q}", f"amount {_M}", f"cost {_M}"),
+    "rebate_log": "biz_date date, rebate_id bigint",
     "rebates": _ddl("rebate_id bigint", "paper_no string", "store_no string", "goods_id bigint",
                     "vendor_id bigint", "contract_no string", f"qty {_Q}", f"fee {_M}",
                     "tag int", "updated_at timestamp"),
