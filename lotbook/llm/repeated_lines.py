@@ -102,8 +102,15 @@ def joined_runs(found: list[dict]) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
+    """The batches in slices: every run or passage of a list becomes a Python object of several hundred bytes."""
     for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _few_rows(batches):
         rows = [(row, *run) for row, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                 for run in joined_runs(found)]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(5)],
@@ -121,7 +128,7 @@ def _worded(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The digest of every wanted stretch, and the words around it."""
-    for batch in batches:
+    for batch in _few_rows(batches):
         wanted, owners, rows = batch.column(1).to_pylist(), batch.column(2).to_pylist(), []
         for k, words, _, _ in _worded(batch.column(0)):
             words = words.view(np.int64)
@@ -169,7 +176,7 @@ def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.nd
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_rows(batches):
         texts, removed = batch.column(1), np.zeros(len(batch), np.int64)
         touched = np.flatnonzero(pc.is_valid(batch.column(2)).to_numpy(zero_copy_only=False))
         if len(touched):
