@@ -367,6 +367,7 @@ def intake_run(receipts: DataFrame, lines: DataFrame, goods: DataFrame, store_go
     if stamped is not None:
         earlier = stamped.filter(F.col("processed_date") != d).select("receipt_id")
         receipts = receipts.join(earlier, "receipt_id", "left_anti")
+    receipts = receipts.filter(F.coalesce(F.trim("processed_stamp") == "", F.lit(True)))
     sel = intake_selection(receipts, d).withColumn("book_date", d)
     ln = distinct_lines(lines)
     stock, conc = intake_lines(sel.drop("sent_at"), ln, goods, store_goods, vendor_terms)
