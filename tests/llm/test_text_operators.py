@@ -2,6 +2,7 @@
 
 import collections
 import os
+import math
 import random
 import re
 
@@ -157,16 +158,82 @@ def test_token_counts_and_packing_match_the_tokenizer(docs, rows):
 
 
 def test_mix_reaches_its_targets(docs, rows):
-    plan = mixing.copies_planned(docs.drop("_size")).collect()
-    assert len(plan) == len(rows) and all(0 <= r._copies <= 2 for r in plan)
+    plan = mixing.copies_planned(docs).collect()
+    assert len(plan) == len(rows) and all(0 <= r["copies"] <= 2 for r in plan)
     by_source = collections.defaultdict(lambda: [0, 0, 0])
     for r in plan:
-        by_source[r.source][0] += r._size * r._copies
-        by_source[r.source][1] = r._target
-    assert sum(t for _, t, _ in by_source.values()) == pytest.approx(1.5 * sum(r._size for r in plan))
+        assert r["size"] == len(WORD.findall(r.row.text or ""))
+        by_source[r.row.source][0] += r["size"] * r["copies"]
+        by_source[r.row.source][1] = r.target
+    assert sum(t for _, t, _ in by_source.values()) == pytest.approx(1.5 * sum(r["size"] for r in plan))
     assert all(abs(taken - target) <= 125 for taken, target, _ in by_source.values())     # one document
 
 
+def _balanced_rates(sizes, target):
+    """Step-by-step model: halve the interval of the multiplier until the words of the source meet the target."""
+    low, high = -50.0, 50.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        words = sum(n * min(2.0, math.exp(min(middle * n, 1))) for n in sizes)
+        low, high = (middle, high) if words < target else (low, middle)
+    return [min(2.0, math.exp(min(middle * n, 1))) for n in sizes]
+
+
+def test_mix_with_very_long_documents_and_odd_sources(spark):
+    """Made-up sources of 200 documents, in each of which one holds a quarter of the words or more."""
+    draw, rows = random.Random(5), []
+    for k in range(12):
+        sizes = [draw.randint(5, 60) for _ in range(199)]
+        sizes.append(sum(sizes) // 3 + k * 400)
+        rows += [(1000 * k + i, "w " * n, f"s{k:02d}", n, "x") for i, n in enumerate(sizes)]
+    rows += [(90_000, None, "s035", 0, None), (90_001, " ", None, 0, None)]      # sources without words
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long, _source string")
+    plan = mixing.copies_planned(docs).collect()
+    of = collections.defaultdict(list)
+    for r in plan:
+        of[r.row.source].append(r)
+    # Targets by the rule itself: weights by place among all sources, full sources taken out one round at a time.
+    size = {s: sum(r["size"] for r in found) for s, found in of.items()}
+    names = sorted(size, key=lambda s: (s is None, s or ""))
+    weight, full = {s: (5, 2, 1)[k % 3] for k, s in enumerate(names)}, set()
+    while True:
+        left = 1.5 * sum(size.values()) - sum(2 * size[s] for s in full)
+        target = {s: 2.0 * size[s] if s in full else left * weight[s] / sum(weight[x] for x in names if x not in full)
+                  for s in names}
+        over = {s for s in names if s not in full and target[s] > 2 * size[s]}
+        if not over:
+            break
+        full |= over
+    for s, found in of.items():
+        assert found[0].source_size == size[s] and found[0].target == pytest.approx(target[s])
+        taken = sum(r["size"] * r["copies"] for r in found)
+        assert abs(taken - target[s]) <= max(5, 0.001 * target[s]), (s, taken, target[s])
+    again = mixing.copies_planned(docs.repartition(5)).collect()
+    assert {r.row.doc_id: r["copies"] for r in again} == {r.row.doc_id: r["copies"] for r in plan}
+    out = mixing.mixed(docs)
+    assert out.columns == docs.columns and out.count() == sum(r["copies"] for r in plan)
+
+
+def test_rates_solve_the_balance_of_their_source(spark):
+    draw = random.Random(8)
+    sizes = {s: [draw.randint(1, 400) for _ in range(50)] + [9000] * (s == "b") for s in "abc"}
+    targets = {"a": 0.3 * sum(sizes["a"]), "b": 1.7 * sum(sizes["b"]), "c": 2.0 * sum(sizes["c"])}
+    counted = [(s, n, k) for s in sizes for n, k in collections.Counter(sizes[s]).items()]
+    found = mixing.multipliers(
+        spark.createDataFrame(counted, "_source string, size long, n long"),
+        spark.createDataFrame([(s, sum(sizes[s]), t) for s, t in targets.items()],
+                              "_source string, source_size long, target double")).collect()
+    assert len(found) == 3
+    for r in found:
+        rates = [min(2.0, math.exp(min(r.multiplier * n, 1))) for n in sizes[r["_of"]]]
+        assert rates == pytest.approx(_balanced_rates(sizes[r["_of"]], targets[r["_of"]]), abs=0.01)
+
+
+def test_mix_of_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert mixing.copies_planned(docs).count() == 0 and mixing.mixed(docs).columns == docs.columns
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     passage = "\n".join(_text(900 + k, 12) + "." for k in range(8))
     texts = [(k, f"{_text(k, 40)}.\n{passage}\n{_text(50 + k, 40)}.", "x") for k in range(3)] + [(9, None, "y")]
