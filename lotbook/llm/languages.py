@@ -22,16 +22,16 @@ from lotbook.llm.scratch import saved, small_side
 from lotbook.llm.words import text_chunks, word_hashes
 
 BUCKETS = 1 << 14        # hashed words
-MOST_LANGUAGES = 64      # the most declared ones, each declared by at least one text in 1,000
+TABLE = 1 << 23          # most numbers in a word model: beyond 512 languages, words share buckets
 SMOOTHING = 5.0          # texts' worth of trust in the wider group
 FULL_WORDS = 40          # words depend on each other: longer texts weigh as much as this many
 LEAST_CONFIDENCE = 0.6
 RARE_WORDS = 2000        # words' worth of trust in the overall share of a word
 
 
-def _word_counts(languages: list[str]):
+def _word_counts(languages: list[str], buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), BUCKETS), np.int64)
+        totals = np.zeros(len(languages) * buckets, np.int64)
         at = {name: k for k, name in enumerate(languages)}
         for batch in batches:
             texts = batch.column(0)
@@ -39,27 +39,33 @@ def _word_counts(languages: list[str]):
             for first, end in text_chunks(texts):
                 hashes, rows = word_hashes(texts.slice(first, end - first))
                 language = own[first:end][rows]
-                keys = (language * BUCKETS + (hashes % BUCKETS).astype(np.int64))[language >= 0]
-                totals += np.bincount(keys, minlength=totals.size).reshape(totals.shape)
-        language, bucket = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(bucket), pa.array(totals[language, bucket])],
+                keys, n = np.unique((language * buckets + (hashes % buckets).astype(np.int64))[language >= 0],
+                                    return_counts=True)
+                totals[keys] += n
+        keys = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(keys // buckets), pa.array(keys % buckets), pa.array(totals[keys])],
                                          names=["language", "bucket", "n"])
     return count
 
 
 def word_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-likelihood of every hashed word in each, from rows of ``_text, _declared``."""
-    named = rows.where(F.col("_declared").rlike("^[a-z]{2,3}$")).groupBy("_declared").count()
-    found = named.orderBy(F.desc("count"), "_declared").limit(MOST_LANGUAGES).collect()
-    total = sum(r["count"] for r in found)
-    languages = sorted(r["_declared"] for r in found if 1000 * r["count"] >= total)
-    counts = np.zeros((max(1, len(languages)), BUCKETS))
+    """Languages and the log-likelihood of every hashed word in each, from rows of ``_text, _declared``.
+
+    Every declared code of two or three letters has its own likelihoods, however rare it is.
+    """
+    named = rows.where(F.col("_declared").rlike("^[a-z]{2,3}$")).select("_declared").distinct()
+    languages = sorted(r["_declared"] for r in named.collect())      # at most 26^2 + 26^3
+    buckets = BUCKETS
+    while buckets * len(languages) > TABLE:
+        buckets //= 2
+    counts = np.zeros((max(1, len(languages)), buckets))
     summed = rows.select("_text", "_declared").mapInArrow(
-        _word_counts(languages), "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    for r in summed.toLocalIterator() if languages else ():      # at most MOST_LANGUAGES * BUCKETS numbers
+        _word_counts(languages, buckets), "language long, bucket long, n long").groupBy("language", "bucket").agg(
+        F.sum("n").alias("n"))
+    for r in summed.toLocalIterator() if languages else ():      # at most TABLE numbers
         counts[r["language"], r["bucket"]] += r["n"]
     # Rare words lean on their share in all languages, so that an unknown word favours none.
-    counts += RARE_WORDS * (counts.sum(0) + 1) / (counts.sum() + BUCKETS)
+    counts += RARE_WORDS * (counts.sum(0) + 1) / (counts.sum() + buckets)
     return languages or ["und"], np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
 
@@ -73,7 +79,7 @@ def _text_evidence(likelihood: np.ndarray):
                 n = end - first
                 hashes, rows = word_hashes(texts.slice(first, n))
                 words = np.bincount(rows, minlength=n) if len(rows) else np.zeros(n, np.int64)
-                each = table[(hashes % BUCKETS).astype(np.int64)]
+                each = table[(hashes % len(table)).astype(np.int64)]
                 sums = np.stack([np.bincount(rows, each[:, k], n) if len(rows) else np.zeros(n)
                                  for k in range(table.shape[1])], 1)
                 sums *= (np.minimum(words, FULL_WORDS) / np.maximum(words, 1))[:, None]
@@ -88,8 +94,12 @@ def _text_evidence(likelihood: np.ndarray):
 
 def _counted(rows: DataFrame, key: str, languages: int) -> DataFrame:
     """Per value of ``key``: how many of its texts read as each language."""
-    return rows.where(F.col(key).isNotNull() & (F.col("_n_words") > 0)).groupBy(F.col(key).alias(f"{key}_of")).agg(
-        F.array(*[F.count(F.when(F.col("_guess") == k, 1)).cast("double") for k in range(languages)]).alias(f"{key}_n"))
+    each = rows.where(F.col(key).isNotNull() & (F.col("_n_words") > 0)).groupBy(
+        F.col(key).alias(f"{key}_of"), "_guess").agg(F.count("*").cast("double").alias("n"))
+    found = each.groupBy(f"{key}_of").agg(F.map_from_entries(F.collect_list(F.struct("_guess", "n"))).alias("found"))
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(languages - 1)),
+                          lambda k: F.coalesce(F.try_element_at("found", k), F.lit(0.0)))
+    return found.select(f"{key}_of", numbers.alias(f"{key}_n"))
 
 
 def _total(numbers: Column) -> Column:

@@ -157,6 +157,27 @@ def test_token_counts_and_packing_match_the_tokenizer(docs, rows):
     assert max(ends) <= 64 and sum(e < 64 for e in ends) <= 1
 
 
+def _worded(draw: random.Random, vocabulary: list[str]) -> str:
+    """Made-up text in which the k-th word is about k times rarer than the first."""
+    return " ".join(vocabulary[min(len(vocabulary) - 1, int(len(vocabulary) ** draw.random()) - 1)] for _ in range(60))
+
+
+def test_rare_languages_come_back_as_themselves(spark):
+    """Eleven texts in one language among 12,000 in three others, and two texts with a mistyped code."""
+    draw = random.Random(3)
+    shared = [f"name{k}" for k in range(40)]
+    words = {c: [f"{c}{k}" if k % 9 else shared[k // 9 % 40] for k in range(3000)] for c in ("de", "en", "fr", "fi")}
+    rows = [(k, _worded(draw, words[c]), c, "s", c) for k, c in
+            enumerate(["de"] * 8000 + ["en"] * 3000 + ["fr"] * 1000 + ["fi"] * 11)]
+    rows += [(20_000, _worded(draw, words["de"]), "dr", "s", "de"), (20_001, _worded(draw, words["fr"]), "ft", "s", "fr"),
+             (20_002, _worded(draw, words["fi"]), None, "s", "fi")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, truth string")
+    found = languages.in_known_languages(docs).collect()
+    wrong = [(r.doc_id, r.truth, r.lang) for r in found if r.lang != r.truth and r.doc_id < 20_000]
+    assert len(found) >= len(rows) - 2 and wrong == []
+    assert {r.lang for r in found if r.doc_id == 20_002} == {"fi"}
+
+
 def test_mix_reaches_its_targets(docs, rows):
     plan = mixing.copies_planned(docs).collect()
     assert len(plan) == len(rows) and all(0 <= r["copies"] <= 2 for r in plan)
