@@ -131,7 +131,7 @@ def copy_plan(sized: DataFrame) -> tuple[DataFrame, DataFrame]:
     sources = saved(target_words(sizes.groupBy("_source").agg(
         F.sum(F.col("size") * F.col("n")).alias("source_size"))))
     sizes = sizes.where("size > 0")
-    found = saved(multipliers(sizes, sources))
+    found = multipliers(sizes, sources)
     rated = sizes.join(small_side(found), _same("_of")).select(
         "_source", "size", "n", _rate("multiplier", "size").alias("rate"), "target")
     copies = saved(rated.groupBy("_source").applyInPandas(
