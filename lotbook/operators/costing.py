@@ -585,12 +585,11 @@ def bom_assemble(requests: DataFrame, goods_parts: DataFrame, lots: DataFrame, d
     parts = (goods_parts.filter((F.col("part_kind") == "assembly") & (F.col("tag") == 0))
              .select("goods_id", F.col("part_id").alias("component_id"), F.col("part_qty").cast(QTY).alias("part_qty"))
              .dropDuplicates(["goods_id", "component_id"]))
-    r = requests.join(parts, "goods_id", "inner")
-    rank = F.dense_rank().over(Window.partitionBy("demand_id").orderBy("component_id"))
-    needs = r.withColumn("need_id", F.col("demand_id") * 1_000_000 + rank).select(
-        F.col("need_id").alias("demand_id"), "store_no", F.col("component_id").alias("goods_id"),
-        F.lit(None).cast("string").alias("bin_no"), (F.col("make_qty") * F.col("part_qty")).cast(QTY).alias("need"),
-        F.col("demand_id").alias("request_id"))
+    needs = requests.join(parts, "goods_id", "inner").select(
+        "store_no", F.col("component_id").alias("goods_id"), F.lit(None).cast("string").alias("bin_no"),
+        (F.col("make_qty") * F.col("part_qty")).cast(QTY).alias("need"), F.col("demand_id").alias("request_id"))
+    # Numbered from 1: demand ids may be as large as the type, so a need's id can't be made from its demand's.
+    needs = dense_ids(needs, [F.col("request_id"), F.col("goods_id")], 0, "demand_id", partitions)
     slices = A.allocate_needs(needs.drop("request_id"), lots, partitions)
     price = lots.select("lot_id", F.col("price").alias("_lp")).dropDuplicates(["lot_id"])
     # An agency default is a commission ratio, not a price.

@@ -227,3 +227,20 @@ def test_returns_restock_or_share_a_new_lot(spark):
         assert all(x.qty < 0 and x.cost <= 0 for x in r["cost_lines"].collect())
     finally:
         shutil.rmtree(root)
+
+
+def test_assembly_takes_demand_of_any_id(spark):
+    # Made-up assembly of goods 5 from 2 of goods 1 and 1 of goods 3, for demand with ids near the largest there is.
+    t = _tables()
+    last = (1 << 63) - 1
+    t["demand"] = [_sale(last - 1, "0001", 5, 1, "9.00"), _sale(last, "0001", 5, 2, "18.00")]
+    t["goods_parts"] = [{"goods_id": 5, "part_id": p, "part_kind": "assembly", "part_qty": D(q), "tag": 0}
+                        for p, q in ((1, 2), (3, 1))]
+    root = write_tables(spark, t)
+    try:
+        made = {r.request_id: r for r in run_jobs.bom_assemble(spark, root).collect()}
+        # The first takes 2 x 2.00 and 1 x 4.00, the second 4 x 2.00 and 2 at the default cost of 6.
+        assert {k: (r.lot_qty, r.amount) for k, r in made.items()} == {last - 1: (D(1), D(8)), last: (D(2), D(20))}
+        assert sorted(r.lot_id for r in made.values()) == [32, 33]
+    finally:
+        shutil.rmtree(root)
