@@ -104,7 +104,8 @@ def promotion_result(discounts: DataFrame, receipts: DataFrame, lines: DataFrame
     """Sales of each promotion's goods in its stores while it ran, against as many days before.
 
     Sales are summed per paper and receipt first, which counts receipts without
-    a distinct count and keeps a long promotion from filling one task.
+    a distinct count, and then per paper, which keeps a long promotion from
+    filling one task.
     """
     paper = ["paper_no", "begin_date", "end_date"]
     p = discounts.filter(F.col("tag").bitwiseAND(3) == 2).withColumn("paper_no", code("paper_no"))
@@ -112,24 +113,27 @@ def promotion_result(discounts: DataFrame, receipts: DataFrame, lines: DataFrame
     r = distinct_receipts(receipts, F.col("trade_type").isin(*SALE_TRADE_TYPES) & (F.col("trade_status") == COMPLETED))
     sales = distinct_lines(lines).select("receipt_id", "goods_id", "qty", "amount").join(
         r.select("receipt_id", code("store_no").alias("store_no"), "trade_date"), "receipt_id")
-    sales = sales.groupBy("receipt_id", "store_no", "trade_date", "goods_id").agg(
-        F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
     span = F.date_diff("end_date", "begin_date") + 1
-    x = sales.join(offers, ["store_no", "goods_id"]).filter(
+    # The size of offers is estimated without their lists of stores, so they would be taken for small enough to broadcast.
+    x = sales.join(offers.hint("merge"), ["store_no", "goods_id"]).filter(
         (F.col("trade_date") <= F.col("end_date")) & (F.col("trade_date") >= F.date_sub("begin_date", span)))
     during = F.col("trade_date") >= F.col("begin_date")
-    x = x.groupBy(*paper, "receipt_id", during.alias("_during")).agg(
-        F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
+    # Goods of one receipt come from different tasks of the join. Summing there would save no rows and hold
+    # every paper's receipts in memory, so rows are dealt by receipt before they are summed.
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    x = x.select(*paper, "receipt_id", during.alias("_during"), "qty", "amount").repartition(n, *paper, "receipt_id").groupBy(
+        *paper, "receipt_id", "_during").agg(F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
 
     def total(c: str, when: Column, kind) -> Column:
         return F.coalesce(F.sum(F.when(when, F.col(c))), F.lit(0)).cast(kind)
 
-    sums = p.select(*paper).distinct().join(x, paper, "left").groupBy(*paper).agg(
+    sold = x.groupBy(*paper).agg(
         total("qty", F.col("_during"), QTY).alias("during_qty"),
         total("amount", F.col("_during"), MONEY).alias("during_amount"),
         F.count(F.when(F.col("_during"), 1)).alias("during_receipts"),
         total("qty", ~F.col("_during"), QTY).alias("before_qty"),
         total("amount", ~F.col("_during"), MONEY).alias("before_amount"))
+    sums = p.select(*paper).distinct().join(sold, paper, "left").fillna(0, subset=sold.columns[len(paper):])
     uplift = F.col("during_amount").cast("double") / F.col("before_amount").cast("double") - 1
     return sums.withColumn("uplift", F.when(F.col("before_amount") > 0, uplift))
 

@@ -1,8 +1,10 @@
 """Promotions in force and rebates, on made-up discount papers and rebate rows."""
 
 import datetime as dt
+import re
 
 from lotbook.operators import close as C
+from lotbook.operators import sales as S
 from tests.rows import D, day, frame, ts
 
 DAY = day("2026-12-15")
@@ -54,3 +56,23 @@ def test_rebates_post_once_per_paper(spark):
     assert (r.entry_type, r.qty1, r.amount1, r.net1, r.mode, r.tax) == ("31", D(-3), D("-4.50"), D("-3.98"), "4",
                                                                        D("1.13"))
     assert r.biz_date == dt.date(2026, 12, 15)
+
+
+def test_promotion_sales_are_spread_by_receipt(spark):
+    # Made-up paper over two goods; receipt 1 holds both of them, receipt 2 came before it ran.
+    papers = frame(spark, "discounts", [
+        {"paper_no": p, "dis_type": "1", "begin_date": day("2026-12-10"), "end_date": day("2026-12-12"), "tag": 2,
+         "confirmed_date": day("2026-12-01"), "stores": ["0001", "0002"], "goods_id": g} for p, g in (("P1", 1), ("P1", 2), ("P2", 3))])
+    receipts = frame(spark, "receipts", [
+        {"receipt_id": r, "trade_date": day(d), "store_no": "0001", "pos_no": "001", "serial": r, "amount": D(0),
+         "trade_type": 0, "trade_status": 2, "sent_at": ts(f"{d} 10:00:00")} for r, d in ((1, "2026-12-11"), (2, "2026-12-08"))])
+    lines = frame(spark, "receipt_lines", [
+        {"receipt_id": r, "item": i, "goods_id": g, "qty": D(1), "amount": D(a), "sale_price": D(a), "sent_at": ts("2026-12-11 10:00:00")}
+        for r, i, g, a in ((1, 1, 1, 5), (1, 2, 2, 3), (1, 3, 1, 4), (2, 1, 1, 6))])
+    result = S.promotion_result(papers, receipts, lines)
+    got = {r.paper_no: tuple(r)[3:] for r in result.collect()}
+    assert got == {"P1": (D(3), D(12), 1, D(1), D(6), 1.0), "P2": (D(0), D(0), 0, D(0), D(0), None)}
+    # Offers, which grow with every store of a paper, are not held whole by each task, and no task of their join sums receipts.
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin.*\[store_no#\d+, goods_id#\d+L\]", plan)
+    assert re.search(r"hashpartitioning\(paper_no#\d+, begin_date#\d+, end_date#\d+, receipt_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
