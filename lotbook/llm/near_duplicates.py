@@ -8,19 +8,21 @@ further tokens. Inside a node, all signatures are compared; members already
 joined by pairs of high estimated likeness need no further pairs. The surviving
 pairs are confirmed on the full shingle sets, so no false link is reported.
 Nodes whose members are not all linked by then are compared again, large ones
-piece against piece, until every possible pair of members lies in one component
-or has been confirmed or refuted. A pair is possible if 56 % of its signature
-tokens are equal; by the binomial distribution, one link in 800,000 at exactly
-75 % likeness has fewer.
+piece against piece. In the end, the full sets of members that still have a
+possible pair between components are brought together node by node, so that
+every possible pair lies in one component or has been confirmed or refuted,
+while only members and joining links travel, never all pairs of a group. A pair
+is possible if 56 % of its signature tokens are equal; by the binomial
+distribution, one link in 800,000 at exactly 75 % likeness has fewer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.llm.components import connected_components
@@ -32,7 +34,7 @@ ROOT_TOKENS = 8          # four trees of two first branches each
 SIGNATURE_TOKENS = 128
 NODE_ROWS = 2048         # small enough to compare exhaustively; larger nodes branch
 LEVELS = 2               # of further branches; what is still larger is compared in pieces, then piece against piece
-SHARES = (64, 1)         # one in so many of the possible pairs left is confirmed in each further round; at last, all
+NODE_SHINGLES = 1 << 20  # of all full sets that are compared at a time; nodes with more are compared piece against piece
 BLOCK_ROWS = 256
 FORESTS = 4
 CERTAIN, POSSIBLE = 0.88, 0.56   # estimated likeness: joined without further comparison; worth confirming
@@ -155,22 +157,62 @@ def spanning_forests(group: np.ndarray, pairs: np.ndarray, forests: int) -> list
     return found
 
 
-def _compare_nodes(share: int | None = None):
-    """Compares node by node, for the first time or, with a share, between the components known so far.
+def few_open_pairs(keys: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, components: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Possible pairs between components, no more than about one and a half times the members."""
+    return open_pairs(keys, sizes, tokens, components, max(2, len(keys)))
+
+
+def open_members(keys: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, components: np.ndarray,
+                 nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The members of one node that have a possible pair with another component."""
+    pairs = open_pairs(keys, sizes, tokens, components, 1)
+    found = np.isin(keys, pairs[0]) | np.isin(keys, pairs[1])
+    return keys[found], sizes[found], components[found], nodes[found]
+
+
+def joining_links(keys: np.ndarray, components: np.ndarray, sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the components of one node, found on full sets: as many as it takes to join all that are linked."""
+    group, members = np.unique(components, return_inverse=True, return_counts=True)[1:]
+    # Members of the largest component come last: among themselves, there is nothing to find.
+    order = np.lexsort((keys, group, members[group]))
+    keys, group, sets = keys[order], group[order], sets.take(pa.array(order))
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    starts = np.append(0, np.cumsum(sizes))
+    values = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    own, found = np.zeros(len(values), bool), []
+    for i in range(len(keys) - 1):
+        apart = group[i + 1:] != group[i]
+        if not apart.any():
+            continue
+        own[values[starts[i]:starts[i + 1]]] = True
+        shared = np.add.reduceat(own[values[starts[i + 1]:]], starts[i + 1:-1] - starts[i + 1], dtype=np.int64)
+        own[values[starts[i]:starts[i + 1]]] = False
+        linked = np.flatnonzero(apart & (100 * shared >= SIMILARITY_PERCENT * (sizes[i] + sizes[i + 1:] - shared))) + i + 1
+        for other, k in zip(*np.unique(group[linked], return_index=True)):
+            found.append((i, linked[k]))
+            group[group == other] = group[i]
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return keys[pairs[:, 0]], keys[pairs[:, 1]]
+
+
+def _column(values: pa.ChunkedArray) -> np.ndarray | pa.ListArray:
+    if pa.types.is_binary(values.type):
+        return np.frombuffer(b"".join(values.to_pylist()), np.uint16).reshape(len(values), -1)
+    return values.combine_chunks() if pa.types.is_list(values.type) else values.to_numpy()
+
+
+def _by_node(find: Callable[..., tuple[np.ndarray, ...]], columns: list[str], names: list[str]):
+    """Calls ``find`` with the columns of one node after the other, and names what it finds.
 
     Rows come sorted by node; a node may go on in the next batch.
     """
     def compared(rows: pa.Table) -> pa.RecordBatch:
         node = rows.column("node").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(node)) + 1), len(node)]
-        columns = [rows.column("set_key").to_numpy(), rows.column("n_shingles").to_numpy(), np.frombuffer(
-            b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(node), -1)]
-        if share:
-            columns.append(rows.column("component").to_numpy())
-        found = [open_pairs(*[c[a:b] for c in columns], share) if share else node_pairs(*[c[a:b] for c in columns])
-                 for a, b in zip(cuts, cuts[1:]) if b - a > 1]
+        values = [_column(rows.column(c)) for c in columns]
+        found = [find(*[v[a:b] for v in values]) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([x[k] for x in found] or [np.zeros(0, np.int64)])) for k in (0, 1)], ["a", "b"])
+            [pa.array(np.concatenate([x[k] for x in found] or [np.zeros(0, np.int64)])) for k in range(len(names))], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -210,19 +252,28 @@ def _nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ready, large
 
 
-def _compared(nodes: DataFrame, classes: DataFrame, share: int | None = None) -> DataFrame:
-    rows = nodes.join(classes.select("set_key", "n_shingles", "signature"), "set_key")
-    columns = ["node", "set_key", "n_shingles", "signature", *(["component"] if share else [])]
-    return saved(rows.repartition("node").sortWithinPartitions("node").select(*columns)
-                 .mapInArrow(_compare_nodes(share), "a long, b long").distinct())
+def _compared(nodes: DataFrame, find: Callable[..., tuple[np.ndarray, ...]], columns: list[str], names: list[str]) -> DataFrame:
+    """What ``find`` gives for the columns of each node, every row once."""
+    return saved(nodes.select("node", *[c for c in columns if c != "node"]).repartition("node").sortWithinPartitions("node")
+                 .mapInArrow(_by_node(find, columns, names), ", ".join(f"{n} long" for n in names)).distinct())
 
 
-def _dealt(large: DataFrame) -> DataFrame:
-    """Adds the number of pieces of each large node, and the piece that a member is in."""
-    return large.withColumn("pieces", F.ceil(2 * F.col("count") / NODE_ROWS).cast("int")).withColumn(
+def _dealt(large: DataFrame, filled: Column | None = None) -> DataFrame:
+    """Adds the number of pieces of each large node, and the piece that a member is in; two pieces fit a task.
+
+    ``filled`` says how many tasks' worth a node holds; without it, its members are counted.
+    """
+    filled = F.col("count") / NODE_ROWS if filled is None else filled
+    return large.withColumn("pieces", F.ceil(2 * filled).cast("int")).withColumn(
         "piece", F.pmod(F.xxhash64("set_key", "node"), F.col("pieces")).cast("int"))
 
 
+def _every_two_pieces(dealt: DataFrame) -> DataFrame:
+    """Nodes of every two pieces of a large node."""
+    both = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).where("other <> piece")
+    return both.withColumn("node", F.xxhash64("node", F.least("piece", "other"), F.greatest("piece", "other")))
+
+
 def _still_apart(ready: DataFrame, large: DataFrame, components: DataFrame) -> DataFrame:
     """``set_key, node, component`` of nodes with several components; of large nodes, every two pieces make a node."""
     def labelled(nodes: DataFrame) -> DataFrame:
@@ -230,9 +281,7 @@ def _still_apart(ready: DataFrame, large: DataFrame, components: DataFrame) -> D
         mixed = x.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         return x.join(mixed.select("node"), "node", "left_semi")
 
-    both = _dealt(labelled(large)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).where(
-        "other <> piece").select("set_key", F.xxhash64("node", F.least("piece", "other"), F.greatest("piece", "other"))
-                                 .alias("node"), "component")
+    both = _every_two_pieces(_dealt(labelled(large))).select("set_key", "node", "component")
     return labelled(ready.where("count > 2")).select("set_key", "node", "component").unionByName(both)
 
 
@@ -246,35 +295,53 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ends, values.view(np.int64))], ["set_key", "shingles"])
 
 
-def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs that share enough of their full shingle sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+def _full_sets(texts: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_key, shingles`` of the wanted classes."""
     wanted = wanted.join(classes.select("set_key", "doc_id"), "set_key")
-    sets = saved(texts.join(wanted, "doc_id").select("set_key", "text").mapInArrow(
+    return saved(texts.join(wanted, "doc_id").select("set_key", "text").mapInArrow(
         _shingle_sets, "set_key long, shingles array<long>").dropDuplicates(["set_key"]))
+
+
+def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that share enough of their full shingle sets."""
+    sets = _full_sets(texts, classes, pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
     both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return saved(both.where(100 * shared >= SIMILARITY_PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
+def _links_between(texts: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Links that join the components of each node's members (``set_key, n_shingles, component, node``)."""
+    sets = _full_sets(texts, classes, members.select("set_key").distinct())
+    members = members.join(members.groupBy("node").agg(F.sum("n_shingles").alias("held")), "node")
+    large = _dealt(members.where(F.col("held") > NODE_SHINGLES), F.col("held") / NODE_SHINGLES)
+    columns = ["set_key", "component", "node"]
+    nodes = members.where(F.col("held") <= NODE_SHINGLES).select(*columns).unionByName(_every_two_pieces(large).select(*columns))
+    return _compared(nodes.join(sets, "set_key"), joining_links, ["set_key", "component", "shingles"], ["a", "b"])
+
+
 def _components(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """``set_key, component`` of all linked classes."""
-    def reached() -> DataFrame:
-        return connected_components(links).select(F.col("id").alias("set_key"), "component")
-
+    signed = classes.select("set_key", "n_shingles", "signature")
+    columns = ["set_key", "n_shingles", "signature"]
     ready, large = _nodes(classes)
     pieces = _dealt(large).select("set_key", F.xxhash64("node", "piece").alias("node"))
-    links = _links(texts, classes, _compared(ready.select("set_key", "node").unionByName(pieces), classes))
-    components = reached()
-    for share in SHARES:
-        pairs = _compared(_still_apart(ready, large, components), classes, share)
-        if pairs.isEmpty():
+    nodes = ready.select("set_key", "node").unionByName(pieces)
+    links = _links(texts, classes, _compared(nodes.join(signed, "set_key"), node_pairs, columns, ["a", "b"]))
+    components = connected_components(links).withColumnRenamed("id", "set_key")
+    for last in (False, True):
+        apart = _still_apart(ready, large, components).join(signed, "set_key")
+        if last:
+            left = _compared(apart, open_members, [*columns, "component", "node"], ["set_key", "n_shingles", "component", "node"])
+        else:
+            left = _compared(apart, few_open_pairs, [*columns, "component"], ["a", "b"])
+        if left.isEmpty():
             break
-        found = _links(texts, classes, pairs)
+        found = _links_between(texts, classes, left) if last else _links(texts, classes, left)
         if not found.isEmpty():
             links = links.unionByName(found)
-            components = reached()
+            components = connected_components(links).withColumnRenamed("id", "set_key")
     return components
 
 

@@ -87,6 +87,27 @@ def test_every_possible_pair_between_components_is_confirmed_at_last():
     assert met >= {(k, 40) for k in range(40)} and all(a < 40 <= b for a, b in met)
 
 
+def test_groups_of_half_alike_texts_are_not_paired_out(spark, monkeypatch):
+    """150 made-up texts share 64 % of their shingles with each other; two of them are near copies."""
+    base, paired, confirm = _text(3, 300), [], near_duplicates._links
+    texts = [f"{base} {_text(600 + k, 80)}" for k in range(149)]
+    texts.append(texts[70] + " more")
+    monkeypatch.setattr(near_duplicates, "NODE_SHINGLES", 20_000)     # full sets meet piece against piece
+    monkeypatch.setattr(near_duplicates, "_links", lambda docs, classes, pairs: (
+        paired.append(pairs.count()), confirm(docs, classes, pairs))[1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_components(docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: 70 if k == 149 else k for k in range(150)}
+    assert sum(paired[1:]) <= 1.5 * len(texts) * near_duplicates.ROOT_TOKENS
+
+
+def test_links_between_components_are_found_on_full_sets():
+    sets = pa.array([[1, 2, 3, 4], [1, 2, 3, 4, 5], [6, 7, 8], [6, 7, 8, 9], [1, 2, 6, 7], [6, 7, 8, 10]])
+    keys = np.array([10, 11, 12, 13, 14, 15])
+    links = near_duplicates.joining_links(keys, np.array([1, 2, 3, 4, 5, 4]), sets)
+    assert sorted(tuple(sorted(map(int, x))) for x in zip(*links)) in ([(10, 11), (12, 13)], [(10, 11), (12, 15)])
+
+
 def test_pairs_with_a_low_estimate_are_confirmed_too():
     tokens = np.zeros((2, 128), np.uint16)
     tokens[1, :54] = 1       # 58 % equal
