@@ -69,7 +69,8 @@ def word_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages or ["und"], np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
 
-def _text_evidence(likelihood: np.ndarray):
+def _text_evidence(likelihood: np.ndarray, keep_text: bool):
+    """Replaces the text, which is the last column, by its evidence, or adds this to it."""
     table = np.ascontiguousarray(likelihood.T)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,10 +86,11 @@ def _text_evidence(likelihood: np.ndarray):
                 sums *= (np.minimum(words, FULL_WORDS) / np.maximum(words, 1))[:, None]
                 sums -= sums.max(1, keepdims=True)
                 ends = np.arange(0, n * sums.shape[1] + 1, sums.shape[1], dtype=np.int32)
+                kept = batch.num_columns - (0 if keep_text else 1)
                 yield pa.RecordBatch.from_arrays(
-                    [*[c.slice(first, n) for c in batch.columns[:-1]], pa.array(words.astype(np.int64)),
+                    [*[c.slice(first, n) for c in batch.columns[:kept]], pa.array(words.astype(np.int64)),
                      pa.ListArray.from_arrays(ends, pa.array(sums.ravel()))],
-                    names=[*batch.schema.names[:-1], "_n_words", "_by_text"])
+                    names=[*batch.schema.names[:kept], "_n_words", "_by_text"])
     return score
 
 
@@ -106,19 +108,21 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
 
 
-def identified(rows: DataFrame) -> DataFrame:
+def identified(rows: DataFrame, keep_text: bool = False) -> DataFrame:
     """Adds ``language``, ``confidence`` and ``accepted``, and drops the evidence columns.
 
     Evidence: ``_text``, ``_declared`` (lower-case language code), ``_suffix`` (last part of the address),
     ``_host`` and ``_domain``; any of them may be null and then says nothing. A text without words, or
     with a confidence below 0.6, is not accepted; without any declared language in the corpus, all texts
-    are of the undetermined language ``und``. Repeated rows stay. Other columns are passed through.
+    are of the undetermined language ``und``. Repeated rows stay. Other columns are passed through,
+    and so is ``_text`` with ``keep_text``.
     """
     languages, likelihood = word_model(rows)
     n = len(languages)
     others = [c for c in rows.columns if c != "_text"]
-    schema = rows.select(*others).schema.add("_n_words", "long").add("_by_text", ArrayType(DoubleType()))
-    x = saved(rows.select(*others, "_text").mapInArrow(_text_evidence(likelihood), schema).withColumn(
+    passed = [*others, "_text"] if keep_text else others
+    schema = rows.select(*passed).schema.add("_n_words", "long").add("_by_text", ArrayType(DoubleType()))
+    x = saved(rows.select(*others, "_text").mapInArrow(_text_evidence(likelihood, keep_text), schema).withColumn(
         "_guess", F.array_position("_by_text", F.array_max("_by_text")).cast("int") - 1))
     overall = x.where("_n_words > 0").groupBy("_guess").count().collect()       # one row per language
     usual = np.ones(n)
@@ -144,7 +148,7 @@ def identified(rows: DataFrame) -> DataFrame:
     x = x.withColumn("confidence", 1 / _total(F.transform("_score", lambda s: F.exp(s - best))))
     x = x.withColumn("language", F.get(F.array(*[F.lit(v) for v in languages]), F.array_position("_score", best).cast("int") - 1))
     x = x.withColumn("accepted", (F.col("_n_words") > 0) & (F.col("confidence") >= LEAST_CONFIDENCE))
-    return x.select(*[c for c in others if not c.startswith("_")], "language", "confidence", "accepted")
+    return x.select(*[c for c in passed if not c.startswith("_") or c == "_text"], "language", "confidence", "accepted")
 
 
 def _code(value: Column) -> Column:
@@ -177,7 +181,9 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
     """The documents whose language could be told, with ``lang`` set to it and their other columns as they are."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    # The text travels once, as evidence; the row holds the other columns.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     evidence = document_evidence(docs.withColumn("doc_id", row)).withColumnRenamed("doc_id", "row")
-    found = identified(evidence).where("accepted")
-    return found.select(*[F.col("language").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
+    found = identified(evidence, keep_text=True).where("accepted")
+    own = {"lang": F.col("language"), "text": F.col("_text")}
+    return found.select(*[own[c].alias(c) if c in own else F.col(f"row.`{c}`") for c in docs.columns])

@@ -34,7 +34,6 @@ CACHED_WORDS = 1_000_000
 
 # A comma or full stop after a letter is a pre-token of its own, as it would be after a space.
 _STOP = r"([a-z])([.,])([ \n])"
-_words: dict[str, bytes] = {}
 
 
 def _split(texts: pa.Array) -> pa.Array:
@@ -47,17 +46,20 @@ def _split(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
 
 
-def _document_ids(texts: pa.Array, model) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, each with its end id, one after the other, and how many each has."""
+def _document_ids(texts: pa.Array, model, known_words: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each with its end id, one after the other, and how many each has.
+
+    New words are added to ``known_words``, which holds the ids of each.
+    """
     lists = _split(pc.fill_null(texts, ""))
     words = lists.flatten().dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(_words) > CACHED_WORDS:
-        _words.clear()
-    new = [w for w in distinct if w not in _words]
+    if len(known_words) > CACHED_WORDS:
+        known_words.clear()
+    new = [w for w in distinct if w not in known_words]
     for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-        _words[word] = array("I", found.ids).tobytes()
-    known = [*map(_words.__getitem__, distinct), array("I", [END_ID]).tobytes()]
+        known_words[word] = array("I", found.ids).tobytes()
+    known = [*map(known_words.__getitem__, distinct), array("I", [END_ID]).tobytes()]
     sizes, store = np.fromiter(map(len, known), np.int64, len(known)) // 4, np.frombuffer(b"".join(known), np.uint32)
     offsets = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
     at = np.insert(words.indices.to_numpy().astype(np.int64), offsets, len(distinct))
@@ -75,10 +77,11 @@ def _tokenised(tokenizer: str, window: int):
         model = Tokenizer.from_str(tokenizer)
         part = TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
+        known_words: dict[str, bytes] = {}       # of this task alone: Python workers outlive it
         names = ["doc_id", "start", "length", "part", "number", "doc_tokens", "ids"]
         for batch in batches:
             for first, end in text_chunks(batch.column(1)):
-                ids, totals = _document_ids(batch.column(1).slice(first, end - first), model)
+                ids, totals = _document_ids(batch.column(1).slice(first, end - first), model, known_words)
                 pieces = -(-totals // window)
                 row = np.repeat(np.arange(len(totals)), pieces)
                 start = (np.arange(len(row)) - (np.cumsum(pieces) - pieces)[row]) * window

@@ -178,6 +178,16 @@ def test_token_counts_and_packing_match_the_tokenizer(docs, rows):
     assert max(ends) <= 64 and sum(e < 64 for e in ends) <= 1
 
 
+def test_python_workers_keep_no_words_after_packing(spark, docs):
+    def held(batches):
+        for _ in batches:
+            kept = sum(len(v) for k, v in vars(packing).items() if isinstance(v, dict) and not k.startswith("__"))
+            yield pa.RecordBatch.from_arrays([pa.array([kept])], ["kept"])
+
+    packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), window=64).count()
+    assert {r.kept for r in spark.range(0, 8, 1, 8).mapInArrow(held, "kept long").collect()} == {0}
+
+
 def _worded(draw: random.Random, vocabulary: list[str]) -> str:
     """Made-up text in which the k-th word is about k times rarer than the first."""
     return " ".join(vocabulary[min(len(vocabulary) - 1, int(len(vocabulary) ** draw.random()) - 1)] for _ in range(60))
@@ -199,6 +209,17 @@ def test_rare_languages_come_back_as_themselves(spark):
     assert {r.lang for r in found if r.doc_id == 20_002} == {"fi"}
 
 
+def test_texts_travel_once_while_their_language_is_told(docs, monkeypatch):
+    given, identified = [], languages.identified
+    monkeypatch.setattr(languages, "identified", lambda rows, **how: (given.append(rows), identified(rows, **how))[1])
+    named = docs.selectExpr("text", "doc_id", "'en' as lang", "'a' as source", "doc_id + 1 as `next.id`")
+    found = languages.in_known_languages(named)
+    assert "_text" in given[0].columns and "text" not in given[0].schema["row"].dataType.names
+    assert found.columns == named.columns
+    kept = {r.doc_id: r for r in named.collect()}
+    assert found.count() > 0 and all(r == kept[r.doc_id] for r in found.collect())
+
+
 def test_mix_reaches_its_targets(docs, rows):
     plan = mixing.copies_planned(docs).collect()
     assert len(plan) == len(rows) and all(0 <= r["copies"] <= 2 for r in plan)
