@@ -12,9 +12,11 @@ from their length and their number among equals.
 
 from __future__ import annotations
 
+import json
 import os
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -32,56 +34,100 @@ GRID = 64                # of combinations of three lengths, two are multiples o
 STEPS = 2000             # of the least-squares solver
 CACHED_WORDS = 1_000_000
 
-# A comma or full stop after a letter is a pre-token of its own, as it would be after a space.
-_STOP = r"([a-z])([.,])([ \n])"
+JOINED_WORDS = 1000      # encoded as one text
+
+# Punctuation after a letter begins a new pre-token, as it would after a space.
+_MARK = r"([a-zà-öø-ÿ])([!-/:-@\[-`{-~])"
+_LETTERS = "^[a-zà-öø-ÿ]+$"
 
 
 def _split(texts: pa.Array) -> pa.Array:
     """Lists of words that the tokenizer gives the same ids alone as in the text.
 
-    Lower case and separate stops only make for fewer different words; texts that may hold special
+    Lower case and separate punctuation only make for fewer different words; texts that may hold special
     strings, which are told apart by case, keep theirs.
     """
-    plain = pc.replace_substring_regex(pc.ascii_lower(texts), _STOP, r"\1 \2\3")
+    plain = pc.replace_substring_regex(pc.ascii_lower(texts), _MARK, r"\1 \2")
     return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
 
 
-def _document_ids(texts: pa.Array, model, known_words: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, each with its end id, one after the other, and how many each has.
+def _flat_ids(found: list) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32)
+
 
-    New words are added to ``known_words``, which holds the ids of each.
+class WordIds:
+    """The ids of every word met so far, each word encoded once.
+
+    ``last`` tells of each id whether it ends a pre-token. A word of letters alone is one pre-token, so many of
+    them are encoded as one text and told apart by their last ids.
     """
+
+    def __init__(self, model, last: np.ndarray) -> None:
+        self.model, self.last = model, last
+        self._clear()
+
+    def _clear(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(count(1).__next__)      # 0 is the end of a document
+        self.ids, self.sizes = np.array([END_ID], np.uint32), np.ones(1, np.int64)
+
+    def numbered(self, words: pa.Array) -> np.ndarray:
+        """The number of each of these different words: its place in ``sizes``, and in order of ``ids``."""
+        if len(self.numbers) > CACHED_WORDS:
+            self._clear()
+        known = len(self.sizes)
+        letters = pc.match_substring_regex(words, _LETTERS)
+        # New words are numbered in the order in which they are encoded: those of letters first.
+        order = np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable")
+        found = np.empty(len(words), np.int64)
+        in_order = words.to_numpy(zero_copy_only=False)[order].tolist()
+        found[order] = np.fromiter(map(self.numbers.__getitem__, in_order), np.int64, len(words))
+        new = pa.array(found >= known)
+        joined, single = words.filter(pc.and_(new, letters)), words.filter(pc.and_(new, pc.invert(letters)))
+        bounds = pa.array([*range(0, len(joined), JOINED_WORDS), len(joined)], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, joined), " ").to_pylist()
+        ids = _flat_ids(self.model.encode_batch_fast(texts, add_special_tokens=False))
+        others = self.model.encode_batch_fast(single.to_pylist(), add_special_tokens=False)
+        self.sizes = np.concatenate([self.sizes, np.diff(np.flatnonzero(self.last[ids]), prepend=-1),
+                                     np.fromiter(map(len, others), np.int64, len(others))])
+        self.ids = np.concatenate([self.ids, ids, _flat_ids(others)])
+        return found
+
+
+def _document_ids(texts: pa.Array, known: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each with its end id, one after the other, and how many each has."""
     lists = _split(pc.fill_null(texts, ""))
     words = lists.flatten().dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(known_words) > CACHED_WORDS:
-        known_words.clear()
-    new = [w for w in distinct if w not in known_words]
-    for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-        known_words[word] = array("I", found.ids).tobytes()
-    known = [*map(known_words.__getitem__, distinct), array("I", [END_ID]).tobytes()]
-    sizes, store = np.fromiter(map(len, known), np.int64, len(known)) // 4, np.frombuffer(b"".join(known), np.uint32)
+    numbers = known.numbered(words.dictionary)
     offsets = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
-    at = np.insert(words.indices.to_numpy().astype(np.int64), offsets, len(distinct))
-    n = sizes[at]
+    at = np.insert(numbers[words.indices.to_numpy()], offsets, 0)
+    n = known.sizes[at]
     ends = np.cumsum(n)
-    ids = store[np.repeat((np.cumsum(sizes) - sizes)[at] - (ends - n), n) + np.arange(ends[-1])]
+    ids = known.ids[np.repeat((np.cumsum(known.sizes) - known.sizes)[at] - (ends - n), n) + np.arange(ends[-1])]
     return ids, np.diff(ends[offsets + np.arange(len(offsets))], prepend=0)
 
 
+def _last_ids(tokenizer: str) -> np.ndarray:
+    """Whether each id of a word tokenizer ends a pre-token."""
+    model = json.loads(tokenizer)["model"]
+    last = np.zeros(max(model["vocab"].values()) + 1, bool)
+    last[[i for token, i in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
+    return last
+
+
 def _tokenised(tokenizer: str, window: int):
+    last = _last_ids(tokenizer)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_str(tokenizer)
+        known = WordIds(Tokenizer.from_str(tokenizer), last)       # of this task alone: Python workers outlive it
         part = TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
-        known_words: dict[str, bytes] = {}       # of this task alone: Python workers outlive it
         names = ["doc_id", "start", "length", "part", "number", "doc_tokens", "ids"]
         for batch in batches:
             for first, end in text_chunks(batch.column(1)):
-                ids, totals = _document_ids(batch.column(1).slice(first, end - first), model, known_words)
+                ids, totals = _document_ids(batch.column(1).slice(first, end - first), known)
                 pieces = -(-totals // window)
                 row = np.repeat(np.arange(len(totals)), pieces)
                 start = (np.arange(len(row)) - (np.cumsum(pieces) - pieces)[row]) * window

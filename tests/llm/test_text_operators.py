@@ -178,6 +178,33 @@ def test_token_counts_and_packing_match_the_tokenizer(docs, rows):
     assert max(ends) <= 64 and sum(e < 64 for e in ends) <= 1
 
 
+def test_packing_encodes_each_new_word_once_and_words_of_letters_together():
+    """Made-up words, mixing letters, marks and digits, have the ids that the tokenizer gives whole texts."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    model, calls = Tokenizer.from_str(tokenizer), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return model.encode_batch_fast(texts, **options)
+
+    draw = random.Random(5)
+    bits = ["a", "the", "ing", "É", "é", "ß", "İ", "Σ", "\u0307", "\u0338", "字", "'", "'s", "'ll", "$", "=", "_", ",", ".", "7", "<", "|", "A"]
+    texts = ["", None, "<|endoftext|>it's", *[" ".join("".join(draw.choices(bits, k=draw.randint(1, 6))) for _ in range(40)) for _ in range(200)],
+             " ".join("".join(draw.choices("abcdeé", k=5)) for _ in range(3000))]
+    known = packing.WordIds(Counted(), packing._last_ids(tokenizer))
+    for _ in range(2):
+        ids, totals = packing._document_ids(pa.array(texts), known)
+        whole = [model.encode(t or "", add_special_tokens=False).ids + [packing.END_ID] for t in texts]
+        assert totals.tolist() == [len(w) for w in whole] and ids.tolist() == [i for w in whole for i in w]
+        encoded = len(calls)
+    assert encoded == len(set(calls)) < len(known.sizes) - 2000
+    assert packing._document_ids(pa.array([None, ""], pa.string()), known)[0].tolist() == [packing.END_ID] * 2
+
+
 def test_python_workers_keep_no_words_after_packing(spark, docs):
     def held(batches):
         for _ in batches:
