@@ -69,6 +69,7 @@ class BatchRun:
         self.stand(S.lots_converted(self.lots, used, made, self.day))
 
     def cut(self, requests: DataFrame, recipes: DataFrame, families: DataFrame, defaults: DataFrame, order: bool) -> None:
+        requests = fixed(requests)
         if requests.isEmpty():
             return
         rows = fixed(S.cuts(requests, recipes, families, self.lots, defaults))
@@ -156,7 +157,7 @@ def batch_run(t: Tables, day=RUN_DAY, as_of=RUN_AS_OF) -> dict[str, DataFrame]:
 
     # A bundle's discount stands on the line of its first component.
     first = ready.groupBy("of_demand").agg(F.min("demand_id").alias("_first"))
-    lines = C.demand_lines(t.demand, t.receipts, t.receipt_lines).withColumnRenamed("demand_id", "of_demand")
+    lines = C.demand_lines(queue, t.receipts, t.receipt_lines).withColumnRenamed("demand_id", "of_demand")
     lines = fixed(ready.select("demand_id", "of_demand").join(lines, "of_demand").join(first, "of_demand").withColumn(
         "discount", F.when(F.col("demand_id") == F.col("_first"), F.col("discount"))).drop("of_demand", "_first"))
     cost_lines = []
